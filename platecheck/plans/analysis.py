@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platecheck.operators import audits, clean, enrich, insights, reports
+from platecheck.operators import audits, clean, enrich, estimates, insights, reports
 from platecheck.plans.store import (
     VISIT_GRAIN,
     analysis_table,
@@ -253,3 +253,26 @@ def property_chart_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def violation_chart_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     return insights.violation_chart_data(_violation_counts(spark, tables_dir))
+
+
+# ------------------------------------------------------ estimates, statistics
+
+
+def approx_distinct_restaurants_by_borough(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return estimates.approx_distinct_restaurants(analysis_table(spark, tables_dir))
+
+
+def approx_median_score_by_borough(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return estimates.approx_median_score(analysis_table(spark, tables_dir))
+
+
+def approx_top_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return estimates.top_violation_texts(analysis_table(spark, tables_dir))
+
+
+def score_value_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return estimates.score_value_correlation(analysis_table(spark, tables_dir))
+
+
+def score_value_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return estimates.score_value_regression(analysis_table(spark, tables_dir, VISIT_GRAIN))

@@ -1,6 +1,8 @@
 """Reports over the analysis table.
 
-Every report is one aggregation.  Spark combines partial aggregates on the
+Every report is one aggregation.  Reports carry no global sort unless the
+order is part of the result (top-k lists); a sort would cost a sampling
+pass and a range shuffle for nothing.  Spark combines partial aggregates on the
 map side before the shuffle, so a group holding a large share of the rows
 (one chain name, one borough, one cuisine) reaches the exchange as one
 partial row per map task rather than as all of its rows.
@@ -43,7 +45,7 @@ def outcome_aggregates() -> list[Column]:
 
 def cuisine_performance(df: DataFrame, min_restaurants: int = 20) -> DataFrame:
     """Cuisines with at least ``min_restaurants`` restaurants: size, mean
-    score, critical rate, grade mix and score spread; worst mean first."""
+    score, critical rate, grade mix and score spread."""
     return (
         df.where(F.col("cuisine_description").isNotNull())
         .groupBy(F.col("cuisine_description").alias("cuisine"))
@@ -58,14 +60,13 @@ def cuisine_performance(df: DataFrame, min_restaurants: int = 20) -> DataFrame:
             F.stddev_samp("score").alias("score_std_dev"),
         )
         .where(F.col("num_restaurants") >= min_restaurants)
-        .orderBy(F.col("avg_score").desc_nulls_last(), F.col("cuisine").asc_nulls_last())
     )
 
 
 def borough_comparison(df: DataFrame) -> DataFrame:
     """Boroughs by size, mean and median score, critical rate, grade shares
-    and restaurants with at least one critical row; worst critical rate
-    first.  The exact median keeps one count per distinct score."""
+    and restaurants with at least one critical row.  The exact median keeps
+    one count per distinct score, which stays small for integer scores."""
     return (
         df.where(F.col("borough").isNotNull())
         .groupBy("borough")
@@ -82,7 +83,6 @@ def borough_comparison(df: DataFrame) -> DataFrame:
                 "restaurants_with_critical_violations"
             ),
         )
-        .orderBy(F.col("critical_violation_rate").desc(), F.col("borough").asc())
     )
 
 
@@ -97,7 +97,6 @@ def monthly_trends(df: DataFrame) -> DataFrame:
             rate(_critical()).alias("critical_rate"),
             F.count_distinct("camis").alias("num_restaurants_inspected"),
         )
-        .orderBy(*ascending(["inspection_year", "inspection_month"]))
     )
 
 
@@ -152,8 +151,8 @@ def anomaly_type_counts(stats: DataFrame) -> DataFrame:
 
 
 def property_value_report(df: DataFrame) -> DataFrame:
-    """Outcomes per assessed-value band over rows with a value, in value
-    order; the ``Unknown`` band therefore never appears."""
+    """Outcomes per assessed-value band over rows with a value; the
+    ``Unknown`` band therefore never appears."""
     return (
         df.where(F.col("property_value").isNotNull())
         .groupBy(value_band(F.col("property_value")).alias("property_value_range"))
@@ -165,7 +164,6 @@ def property_value_report(df: DataFrame) -> DataFrame:
             rate(_grade_is("A")).alias("grade_a_rate"),
             F.stddev_samp("score").alias("score_volatility"),
         )
-        .orderBy(value_band_position(F.col("property_value_range")))
     )
 
 

@@ -6,21 +6,25 @@ table is ever reported."""
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from platecheck import schemas
+from platecheck.functions.columns import value_band_position
 from platecheck.operators import reports
+from platecheck.operators.ordering import ascending
 from platecheck.plans.store import (
     DEFAULT_AS_OF_YEAR,
     VIOLATION_GRAIN,
+    analysis_table,
     build_analysis,
     write_analysis,
 )
-from platecheck.sources.csv_io import export_csv, read_csv, same_rows
+from platecheck.sources.csv_io import compare_rows, export_csv, read_csv
 from platecheck.sources.landing import new_location, replace_table
 
 
@@ -37,6 +41,22 @@ REPORTS: dict[str, tuple[Callable[[DataFrame], DataFrame], T.StructType]] = {
     "property_value_analysis": (reports.property_value_report, schemas.PROPERTY_REPORT),
     "violation_frequency": (reports.violation_frequency, schemas.VIOLATION_REPORT),
 }
+
+def export_order(name: str) -> list[Column]:
+    """Row order of an exported report file."""
+    orders = {
+        "cuisine_analysis": [F.col("avg_score").desc_nulls_last(), F.col("cuisine")],
+        "borough_analysis": [F.col("critical_violation_rate").desc_nulls_last(), F.col("borough")],
+        "temporal_trends": [F.col("inspection_year"), F.col("inspection_month")],
+        "anomalies_detected": [
+            F.col("critical_rate").desc_nulls_last(),
+            F.col("avg_score").desc_nulls_last(),
+            *ascending(reports.RESTAURANT_KEYS),
+        ],
+        "property_value_analysis": [value_band_position(F.col("property_value_range"))],
+        "violation_frequency": [F.col("frequency").desc(), F.col("violation_category")],
+    }
+    return orders[name]
 ANALYSIS_EXPORT = "analysis_data"
 
 
@@ -61,13 +81,26 @@ def run_analysis(
     root: str,
     grain: str = VIOLATION_GRAIN,
     as_of_year: int = DEFAULT_AS_OF_YEAR,
+    analysis: DataFrame | None = None,
 ) -> AnalysisRun:
+    """Write the analysis table (or the given, already stored one), the six
+    reports derived from the written table, and the CSV exports."""
     run = AnalysisRun(root)
-    analysis = write_analysis(build_analysis(spark, tables_dir, grain, as_of_year), run.analysis)
-    for name, (report, schema) in REPORTS.items():
+    source = analysis if analysis is not None else build_analysis(spark, tables_dir, grain, as_of_year)
+    analysis = write_analysis(source, run.analysis)
+
+    def store_and_export(name: str) -> None:
+        report, schema = REPORTS[name]
         stored = replace_table(report(analysis).select(*schema.fieldNames()), run.report(name))
-        export_csv(stored, run.csv(name), single_file=True)
-    export_csv(analysis, run.csv(ANALYSIS_EXPORT))
+        export_csv(stored, run.csv(name), single_file=True, order=export_order(name))
+
+    # The reports are independent small jobs over the stored table; running
+    # them from separate threads lets Spark schedule their tasks side by side.
+    with ThreadPoolExecutor(max_workers=len(REPORTS) + 1) as pool:
+        jobs = [pool.submit(store_and_export, name) for name in REPORTS]
+        jobs.append(pool.submit(export_csv, analysis, run.csv(ANALYSIS_EXPORT)))
+        for job in jobs:
+            job.result()
     return run
 
 
@@ -93,15 +126,19 @@ def run_complete_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
 def export_reports_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export the analysis table and the six reports, read each back with
     its declared schema and check that the rows survived."""
-    run = run_analysis(spark, tables_dir, new_location(spark, "exports"))
+    run = run_analysis(
+        spark, tables_dir, new_location(spark, "exports"), analysis=analysis_table(spark, tables_dir)
+    )
     exports = [(ANALYSIS_EXPORT, run.analysis, schemas.ANALYSIS)] + [
         (name, run.report(name), schema) for name, (_, schema) in REPORTS.items()
     ]
-    results = []
-    for name, stored_path, schema in exports:
-        written = spark.read.schema(schema).parquet(stored_path)
-        read_back = read_csv(spark, run.csv(name), schema)
-        results.append((name, written.count(), read_back.count(), same_rows(written, read_back)))
-    return spark.createDataFrame(
-        results, "export string, rows_written bigint, rows_read bigint, round_trip boolean"
-    )
+    checks = [
+        compare_rows(
+            spark.read.schema(schema).parquet(stored_path), read_csv(spark, run.csv(name), schema)
+        ).select(F.lit(name).alias("export"), "*")
+        for name, stored_path, schema in exports
+    ]
+    result = checks[0]
+    for check in checks[1:]:
+        result = result.unionByName(check)
+    return result

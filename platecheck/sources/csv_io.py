@@ -22,10 +22,15 @@ _WRITE_OPTIONS = {
 _READ_OPTIONS = {**_WRITE_OPTIONS, "multiLine": "true", "mode": "FAILFAST"}
 
 
-def export_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
+def export_csv(
+    df: DataFrame, path: str, single_file: bool = False, order: list | None = None
+) -> None:
     """Write ``df`` as headered CSV under ``path``.  ``single_file`` suits
-    small reports; large tables keep one file per partition."""
+    small reports (rows then sorted by ``order`` inside the one partition,
+    without a shuffle); large tables keep one file per partition."""
     out = df.coalesce(1) if single_file else df
+    if single_file and order:
+        out = out.sortWithinPartitions(*order)
     out.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
 
 
@@ -47,9 +52,28 @@ def empty_text_as_null(df: DataFrame) -> DataFrame:
     )
 
 
+def compare_rows(written: DataFrame, read_back: DataFrame) -> DataFrame:
+    """One row: rows written, rows read, and whether both hold the same
+    multiset of rows (empty text equal to NULL).
+
+    Both sides are tagged and grouped by every column in one aggregation,
+    so the comparison costs a single shuffle and only three numbers reach
+    the driver.
+    """
+    a = empty_text_as_null(written).withColumn("_side", F.lit(1))
+    b = empty_text_as_null(read_back).withColumn("_side", F.lit(-1))
+    columns = [c for c in a.columns if c != "_side"]
+    per_row = a.unionByName(b).groupBy(*columns).agg(
+        F.count_if(F.col("_side") == 1).alias("_written"),
+        F.count_if(F.col("_side") == -1).alias("_read"),
+    )
+    return per_row.agg(
+        F.coalesce(F.sum("_written"), F.lit(0)).cast("bigint").alias("rows_written"),
+        F.coalesce(F.sum("_read"), F.lit(0)).cast("bigint").alias("rows_read"),
+        (F.count_if(F.col("_written") != F.col("_read")) == 0).alias("round_trip"),
+    )
+
+
 def same_rows(left: DataFrame, right: DataFrame) -> bool:
-    """Whether two frames hold the same multiset of rows (empty text equal
-    to NULL).  Both differences are computed on the executors; only their
-    emptiness reaches the driver."""
-    a, b = empty_text_as_null(left), empty_text_as_null(right)
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+    """Whether two frames hold the same multiset of rows."""
+    return bool(compare_rows(left, right).first()["round_trip"])

@@ -12,7 +12,6 @@ from pyspark.sql.streaming import StreamingQuery
 from platecheck import schemas
 from platecheck.operators import clean, enrich, reports
 from platecheck.operators.messages import decode_inspections
-from platecheck.operators.ordering import first_per_group
 from platecheck.schemas import INSPECTION_FIELDS
 from platecheck.streaming.sinks import BATCH_COLUMN, latest_per_key, read_batches, write_batch
 
@@ -58,13 +57,6 @@ def _start(df: DataFrame, handler, location: ReportLocation, output_mode: str |
     return writer.trigger(availableNow=True).start()
 
 
-def _not_seen_before(new: DataFrame, seen: DataFrame, columns: list[str]) -> DataFrame:
-    """Rows of ``new`` equal (NULLs equal NULLs) to no row of ``seen``."""
-    n, s = new.alias("n"), seen.alias("s")
-    same = [F.col(f"n.{c}").eqNullSafe(F.col(f"s.{c}")) for c in columns]
-    return n.join(s, on=same, how="left_anti")
-
-
 # ---------------------------------------------------------- borough counts
 
 
@@ -91,37 +83,36 @@ def borough_counts(spark: SparkSession, location: ReportLocation) -> DataFrame:
 
 
 def start_deduplicated_landing(messages: DataFrame, location: ReportLocation) -> StreamingQuery:
-    """Land each distinct decoded record once, with the partition and offset
-    of its earliest message (by time, then partition, then offset) within
-    the batch that first delivered it."""
+    """Land each distinct decoded record with the partition and offset of
+    its earliest message (by time, then partition, then offset).
+
+    The earliest message per record is a stateful streaming aggregation:
+    Spark's checkpointed state store keeps one entry per distinct record,
+    so each micro-batch costs work in proportion to its own size.  A record
+    is written when first seen and rewritten only if a copy with an earlier
+    time arrives later, so the result is exact across batches.
+    """
+    decoded = decode_inspections(messages, keep=["timestamp", "partition", "offset"])
+    earliest = decoded.groupBy(*INSPECTION_FIELDS).agg(
+        F.min(F.struct("timestamp", "partition", "offset")).alias("_first")
+    )
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        decoded = decode_inspections(batch, keep=["timestamp", "partition", "offset"])
-        earliest = first_per_group(
-            decoded,
-            INSPECTION_FIELDS,
-            [F.col("timestamp").asc_nulls_last(), F.col("partition"), F.col("offset")],
-        )
-        seen = read_batches(spark, location.output, DEDUPLICATED).where(
-            F.col(BATCH_COLUMN) < batch_id
-        )
-        fresh = _not_seen_before(earliest, seen, INSPECTION_FIELDS)
         write_batch(
-            fresh.select(
-                *[F.col(f"n.{c}").alias(c) for c in INSPECTION_FIELDS],
-                F.col("n.partition").alias("first_partition"),
-                F.col("n.offset").alias("first_offset"),
+            batch.select(
+                *INSPECTION_FIELDS,
+                F.col("_first.partition").alias("first_partition"),
+                F.col("_first.offset").alias("first_offset"),
             ),
             location.output,
             batch_id,
         )
 
-    return _start(messages, land, location)
+    return _start(earliest, land, location, output_mode="update")
 
 
 def deduplicated(spark: SparkSession, location: ReportLocation) -> DataFrame:
-    return read_batches(spark, location.output, DEDUPLICATED).drop(BATCH_COLUMN)
+    return latest_per_key(read_batches(spark, location.output, DEDUPLICATED), INSPECTION_FIELDS)
 
 
 # ---------------------------------------------------------- monthly trends
@@ -132,36 +123,28 @@ def start_monthly_trends(
 ) -> StreamingQuery:
     """Keep the monthly trend report current.
 
-    Each micro-batch lands its distinct decoded records that were not seen
-    before, turns them into analysis rows (cleaning and the join to cleaned
-    ``lots``), stores those partitioned by month, and recomputes the report
-    rows of just the months the batch touched from all stored rows of those
-    months.  Distinct restaurant counts stay exact, which a streaming
-    aggregation could not give.
+    Spark's state store drops decoded records seen before, so each
+    micro-batch holds only new distinct records.  They become analysis rows
+    (cleaning and the join to cleaned ``lots``), stored partitioned by
+    month, and the report rows of just the months the batch touched are
+    recomputed from all stored rows of those months.  Distinct restaurant
+    counts stay exact, which a streaming aggregation could not give.
     """
     clean_lots = clean.clean_lots(clean.distinct_rows(lots))
-    decoded_rows = f"{location.rows}/decoded"
+    fresh_records = decode_inspections(messages, keep=[]).dropDuplicates(INSPECTION_FIELDS)
     analysis_rows = f"{location.rows}/analysis"
 
     def update(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        decoded = decode_inspections(batch, keep=[]).distinct()
-        seen = read_batches(spark, decoded_rows, schemas.INSPECTIONS).where(
-            F.col(BATCH_COLUMN) < batch_id
-        )
-        fresh = _not_seen_before(decoded, seen, INSPECTION_FIELDS).select("n.*")
-        write_batch(fresh, decoded_rows, batch_id)
-        landed = spark.read.schema(schemas.INSPECTIONS).parquet(
-            f"{decoded_rows}/{BATCH_COLUMN}={batch_id}"
-        )
-        analysis = enrich.analysis_dataset(clean.clean_inspections(landed), clean_lots)
+        analysis = enrich.analysis_dataset(clean.clean_inspections(batch), clean_lots)
+        stored = f"{analysis_rows}/{BATCH_COLUMN}={batch_id}"
         analysis.write.mode("overwrite").partitionBy("inspection_year", "inspection_month").parquet(
-            f"{analysis_rows}/{BATCH_COLUMN}={batch_id}"
+            stored
         )
         # The touched months are bounded by the calendar, not by the data.
         touched = [
             row.inspection_year * 100 + row.inspection_month
-            for row in spark.read.parquet(f"{analysis_rows}/{BATCH_COLUMN}={batch_id}")
+            for row in spark.read.parquet(stored)
             .select("inspection_year", "inspection_month")
             .distinct()
             .collect()
@@ -174,7 +157,7 @@ def start_monthly_trends(
         )
         write_batch(reports.monthly_trends(rows.drop(BATCH_COLUMN)), location.output, batch_id)
 
-    return _start(messages, update, location)
+    return _start(fresh_records, update, location)
 
 
 def monthly_trends(spark: SparkSession, location: ReportLocation) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platecheck.functions.columns import building_age, score_category
+from platecheck.operators.joins import broadcast_if_bounded
 from platecheck.operators.ordering import ascending, first_per_group
 from platecheck.schemas import ANALYSIS_FIELDS, INSPECTION_FIELDS
 
@@ -46,10 +47,15 @@ def analysis_dataset(
     clean_inspections: DataFrame,
     clean_lots: DataFrame,
     since: dt.date = dt.date(2015, 1, 1),
+    lot_row_bound: int | None = None,
 ) -> DataFrame:
     """The 20-column analysis table: recent cleaned inspections left-joined
     to cleaned lots on ``bbl`` (k matching lots give k rows, none gives NULL
-    lot columns), with calendar fields, score category and building age."""
+    lot columns), with calendar fields, score category and building age.
+
+    ``lot_row_bound`` is a proven upper bound of the lot rows; when it is
+    small enough the lots are broadcast and the inspections never shuffle
+    for the join."""
     inspections = recent_inspections(clean_inspections, since)
     inspections = inspections.withColumn(
         "_lot_key", lot_join_key(F.col("bbl"), F.col("camis"), F.col("inspection_date"))
@@ -61,6 +67,8 @@ def analysis_dataset(
         "retailarea",
         "policeprct",
     )
+    if lot_row_bound is not None:
+        lots = broadcast_if_bounded(lots, lot_row_bound)
     joined = inspections.join(lots, on="_lot_key", how="left")
     return joined.select(
         "camis",
@@ -88,7 +96,9 @@ def analysis_dataset(
     ).select(*ANALYSIS_FIELDS)
 
 
-def latest_joined_per_name(inspections: DataFrame, lots: DataFrame) -> DataFrame:
+def latest_joined_per_name(
+    inspections: DataFrame, lots: DataFrame, lot_row_bound: int | None = None
+) -> DataFrame:
     """Inspections inner-joined to lots that have an assessed value, reduced
     to the newest row per restaurant name (``dba``; NULL is one group).
 
@@ -103,6 +113,8 @@ def latest_joined_per_name(inspections: DataFrame, lots: DataFrame) -> DataFrame
         "bbl", F.col("zipcode").alias("lot_zipcode"), *JOINED_LOT_FIELDS[1:]
     )
     best_lot = first_per_group(assessed, ["bbl"], ascending(JOINED_LOT_FIELDS))
+    if lot_row_bound is not None:
+        best_lot = broadcast_if_bounded(best_lot, lot_row_bound)
     matched = inspections.join(best_lot.select("bbl"), on="bbl", how="left_semi")
     order = [
         F.col("inspection_date").desc_nulls_last(),

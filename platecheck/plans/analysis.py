@@ -16,6 +16,7 @@ from platecheck.plans.store import (
     analysis_table,
     cleaned_inspections,
     cleaned_lots,
+    lot_row_bound,
 )
 from platecheck.sources.landing import read_inspections, read_lots
 
@@ -150,7 +151,9 @@ def lot_bbl_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unmatched_lot_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     recent = enrich.recent_inspections(cleaned_inspections(spark, tables_dir))
-    return audits.unmatched_lot_coverage(recent, cleaned_lots(spark, tables_dir))
+    return audits.unmatched_lot_coverage(
+        recent, cleaned_lots(spark, tables_dir), lot_row_bound(spark, tables_dir)
+    )
 
 
 def violation_code_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

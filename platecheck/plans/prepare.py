@@ -42,7 +42,8 @@ def prepare(spark: SparkSession, tables_dir: str, root: str) -> Prepared:
     out = Prepared(root)
     inspections = replace_table(clean.distinct_rows(read_inspections(spark, tables_dir)), out.inspections)
     lots = replace_table(clean.distinct_rows(read_lots(spark, tables_dir)), out.lots)
-    replace_table(enrich.latest_joined_per_name(inspections, lots), out.joined_names)
+    joined = enrich.latest_joined_per_name(inspections, lots, lot_row_bound=lots.count())
+    replace_table(joined, out.joined_names)
     return out
 
 

@@ -34,6 +34,12 @@ def cleaned_lots(
     return clean.clean_lots(clean.distinct_rows(read_lots(spark, tables_dir)), as_of_year)
 
 
+def lot_row_bound(spark: SparkSession, tables_dir: str) -> int:
+    """Rows of the lots landing table, an upper bound of every lot table
+    derived from it; Parquet answers it from file footers."""
+    return read_lots(spark, tables_dir).count()
+
+
 def build_analysis(
     spark: SparkSession,
     tables_dir: str,
@@ -47,7 +53,11 @@ def build_analysis(
     inspections = cleaned_inspections(spark, tables_dir)
     if grain == VISIT_GRAIN:
         inspections = clean.latest_per_visit(inspections)
-    return enrich.analysis_dataset(inspections, cleaned_lots(spark, tables_dir, as_of_year))
+    return enrich.analysis_dataset(
+        inspections,
+        cleaned_lots(spark, tables_dir, as_of_year),
+        lot_row_bound=lot_row_bound(spark, tables_dir),
+    )
 
 
 def write_analysis(df: DataFrame, path: str) -> DataFrame:

@@ -131,12 +131,15 @@ def start_monthly_trends(
     counts stay exact, which a streaming aggregation could not give.
     """
     clean_lots = clean.clean_lots(clean.distinct_rows(lots))
+    lot_row_bound = lots.count()
     fresh_records = decode_inspections(messages, keep=[]).dropDuplicates(INSPECTION_FIELDS)
     analysis_rows = f"{location.rows}/analysis"
 
     def update(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        analysis = enrich.analysis_dataset(clean.clean_inspections(batch), clean_lots)
+        analysis = enrich.analysis_dataset(
+            clean.clean_inspections(batch), clean_lots, lot_row_bound=lot_row_bound
+        )
         stored = f"{analysis_rows}/{BATCH_COLUMN}={batch_id}"
         analysis.write.mode("overwrite").partitionBy("inspection_year", "inspection_month").parquet(
             stored

@@ -8,7 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platecheck.functions.columns import building_age, score_category
-from platecheck.operators.joins import broadcast_if_bounded
+from platecheck.operators.joins import (
+    MAX_BROADCAST_ROWS,
+    broadcast_if_bounded,
+    skew_split_left_join,
+)
 from platecheck.operators.ordering import ascending, first_per_group
 from platecheck.schemas import ANALYSIS_FIELDS, INSPECTION_FIELDS
 
@@ -48,14 +52,18 @@ def analysis_dataset(
     clean_lots: DataFrame,
     since: dt.date = dt.date(2015, 1, 1),
     lot_row_bound: int | None = None,
+    hot_lot_ids: DataFrame | None = None,
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """The 20-column analysis table: recent cleaned inspections left-joined
     to cleaned lots on ``bbl`` (k matching lots give k rows, none gives NULL
     lot columns), with calendar fields, score category and building age.
 
     ``lot_row_bound`` is a proven upper bound of the lot rows; when it is
-    small enough the lots are broadcast and the inspections never shuffle
-    for the join."""
+    within ``max_broadcast_rows`` the lots are broadcast and the inspections
+    never shuffle for the join.  Otherwise, given ``hot_lot_ids`` (lot ids
+    that hold a large share of inspection rows, such as a food hall), the
+    join splits those ids over many tasks."""
     inspections = recent_inspections(clean_inspections, since)
     inspections = inspections.withColumn(
         "_lot_key", lot_join_key(F.col("bbl"), F.col("camis"), F.col("inspection_date"))
@@ -67,9 +75,15 @@ def analysis_dataset(
         "retailarea",
         "policeprct",
     )
-    if lot_row_bound is not None:
-        lots = broadcast_if_bounded(lots, lot_row_bound)
-    joined = inspections.join(lots, on="_lot_key", how="left")
+    if lot_row_bound is not None and lot_row_bound <= max_broadcast_rows:
+        joined = inspections.join(F.broadcast(lots), on="_lot_key", how="left")
+    elif hot_lot_ids is not None:
+        hot = hot_lot_ids.select(F.col("bbl").alias("_lot_key"))
+        joined = skew_split_left_join(
+            inspections, lots, "_lot_key", hot, spread_by=["camis", "inspection_date", "score"]
+        )
+    else:
+        joined = inspections.join(lots, on="_lot_key", how="left")
     return joined.select(
         "camis",
         F.col("dba").alias("restaurant_name"),

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 # shipped to every executor; about 50 MB at this bound.
 MAX_BROADCAST_ROWS = 1_000_000
 
+# A join key holding more than this share of the rows counts as hot.
+HOT_KEY_SHARE = 0.001
+
 
 def broadcast_if_bounded(
     small: DataFrame, row_bound: int, max_rows: int = MAX_BROADCAST_ROWS
@@ -19,3 +22,52 @@ def broadcast_if_bounded(
     ``max_rows``.  Otherwise the join stays a shuffled join, which AQE can
     still convert or split for skew from measured sizes."""
     return F.broadcast(small) if row_bound <= max_rows else small
+
+
+def hot_keys(df: DataFrame, key: str, min_rows: int) -> DataFrame:
+    """Values of ``key`` held by more than ``min_rows`` rows of ``df`` (NULL
+    keys aside).  With ``min_rows`` set to a share of a known row total,
+    fewer than ``total / min_rows`` values can qualify, so the result has a
+    proven size bound and may be broadcast.  One aggregation with map-side
+    partial counts."""
+    return (
+        df.where(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .where(F.col("_rows") > min_rows)
+        .select(key)
+    )
+
+
+def skew_split_left_join(
+    big: DataFrame,
+    small: DataFrame,
+    key: str,
+    hot: DataFrame,
+    splits: int = 64,
+    spread_by: list[str] | None = None,
+) -> DataFrame:
+    """``big`` left-joined to ``small`` on ``key`` with hot keys split.
+
+    Rows of ``big`` whose key is in ``hot`` (a broadcastable list) are
+    spread over ``splits`` salt values by a hash of ``spread_by`` (so a
+    retried task salts the same way); the rows of ``small`` with a hot key
+    are copied once per salt.  Every other key joins with salt 0, so only
+    the hot keys' small-side rows are multiplied.  The result equals the
+    plain left join.
+    """
+    flags = F.broadcast(hot.select(key).distinct().withColumn("_hot", F.lit(True)))
+    spread = [F.col(c) for c in (spread_by or big.columns)]
+    salted_big = big.join(flags, on=key, how="left").withColumn(
+        "_salt",
+        F.when(F.col("_hot"), F.pmod(F.xxhash64(*spread), F.lit(splits))).otherwise(F.lit(0)),
+    ).drop("_hot")
+    salted_small = small.join(flags, on=key, how="left").withColumn(
+        "_salt",
+        F.explode(
+            F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(splits - 1))).otherwise(
+                F.array(F.lit(0))
+            )
+        ),
+    ).drop("_hot")
+    return salted_big.join(salted_small, on=[key, "_salt"], how="left").drop("_salt")

@@ -10,9 +10,11 @@ recompute it nor depend on executors that may since have been lost.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from platecheck import schemas
 from platecheck.operators import clean, enrich
+from platecheck.operators.joins import HOT_KEY_SHARE, MAX_BROADCAST_ROWS, hot_keys
 from platecheck.sources.landing import new_location, read_inspections, read_lots
 
 VIOLATION_GRAIN = "violation"
@@ -53,10 +55,17 @@ def build_analysis(
     inspections = cleaned_inspections(spark, tables_dir)
     if grain == VISIT_GRAIN:
         inspections = clean.latest_per_visit(inspections)
+    bound = lot_row_bound(spark, tables_dir)
+    hot = None
+    if bound > MAX_BROADCAST_ROWS:
+        raw = read_inspections(spark, tables_dir)
+        threshold = max(1, int(raw.count() * HOT_KEY_SHARE))
+        hot = hot_keys(raw.where(F.col("bbl") > 0), "bbl", threshold)
     return enrich.analysis_dataset(
         inspections,
         cleaned_lots(spark, tables_dir, as_of_year),
-        lot_row_bound=lot_row_bound(spark, tables_dir),
+        lot_row_bound=bound,
+        hot_lot_ids=hot,
     )
 
 

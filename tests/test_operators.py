@@ -288,3 +288,22 @@ def test_finding_guards(spark):
 def test_min_max_scaling_of_equal_values_is_null(spark):
     df = spark.createDataFrame([("a", 3.0), ("b", 3.0)], "label string, avg_score double")
     assert [r[0] for r in df.select(insights.min_max_scaled(F.col("avg_score"))).collect()] == [None, None]
+
+
+def test_skew_split_join_equals_plain_join(spark, data_dir):
+    from platecheck.operators.joins import hot_keys
+    from platecheck.sources.landing import read_inspections, read_lots
+
+    tables = f"{data_dir}/odd"
+    raw = read_inspections(spark, tables)
+    inspections = clean.clean_inspections(clean.distinct_rows(raw))
+    lots = clean.clean_lots(clean.distinct_rows(read_lots(spark, tables)))
+    hot = hot_keys(raw.where(F.col("bbl") > 0), "bbl", raw.count() // 200)
+    assert hot.count() >= 1  # the shared food-hall lot id
+    plain = enrich.analysis_dataset(inspections, lots)
+    split = enrich.analysis_dataset(
+        inspections, lots, lot_row_bound=10**9, hot_lot_ids=hot, max_broadcast_rows=0
+    )
+    plan = split._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin LeftOuter" not in plan or "_salt" in plan
+    assert_same_rows([tuple(r) for r in split.collect()], [tuple(r) for r in plain.collect()])

@@ -110,6 +110,20 @@ def analysis_dataset(
     ).select(*ANALYSIS_FIELDS)
 
 
+def join_assessed_lots(inspections: DataFrame, lots: DataFrame) -> DataFrame:
+    """Every inspection row joined to every lot row of its ``bbl`` that has
+    an assessed value (zero included; a NULL id never matches): the 14
+    inspection columns, then the lot's columns other than its address and
+    id, its zipcode as ``lot_zipcode``.  A lot id with k lot rows gives k
+    rows per inspection row."""
+    assessed = lots.where(F.col("assesstot").isNotNull()).select(
+        "bbl", F.col("zipcode").alias("lot_zipcode"), *JOINED_LOT_FIELDS[1:]
+    )
+    return inspections.join(assessed, on="bbl", how="inner").select(
+        *INSPECTION_FIELDS, *JOINED_LOT_FIELDS
+    )
+
+
 def latest_joined_per_name(
     inspections: DataFrame, lots: DataFrame, lot_row_bound: int | None = None
 ) -> DataFrame:

@@ -104,6 +104,20 @@ def run_analysis(
     return run
 
 
+def load_reports(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The seven CSV exports of a run read back with their declared schemas
+    (the analysis table under ``analysis_data``).  A missing export raises
+    here and a malformed record when read, so nothing downstream works from
+    a partial run."""
+    run = AnalysisRun(root)
+    loaded = {ANALYSIS_EXPORT: read_csv(spark, run.csv(ANALYSIS_EXPORT), schemas.ANALYSIS)}
+    for name, (_, schema) in REPORTS.items():
+        loaded[name] = read_csv(spark, run.csv(name), schema)
+    for name in loaded:
+        loaded[name].inputFiles()
+    return loaded
+
+
 def report_row_counts(spark: SparkSession, run: AnalysisRun) -> DataFrame:
     counts = [
         spark.read.parquet(run.report(name)).agg(

@@ -138,3 +138,13 @@ def test_analysis_table_is_written_once(spark, data_dir):
     assert analysis.analysis_data(spark, tables).where(
         F.col("inspection_date") < F.lit(dt.date(2015, 1, 1))
     ).count() == 0
+
+
+def test_load_reports_reads_every_export(spark, data_dir):
+    root = tempfile.mkdtemp(prefix="platecheck-run-") + "/run"
+    run = complete.run_analysis(spark, f"{data_dir}/sf0.001", root)
+    loaded = complete.load_reports(spark, run.root)
+    assert set(loaded) == {"analysis_data", *complete.REPORTS}
+    for name, df in loaded.items():
+        stored = spark.read.parquet(run.analysis if name == "analysis_data" else run.report(name))
+        assert same_rows(stored, df), name

@@ -307,3 +307,18 @@ def test_skew_split_join_equals_plain_join(spark, data_dir):
     plan = split._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin LeftOuter" not in plan or "_salt" in plan
     assert_same_rows([tuple(r) for r in split.collect()], [tuple(r) for r in plain.collect()])
+
+
+def test_fan_out_join_then_newest_per_name(spark, data_dir):
+    from platecheck.operators.ordering import ascending, first_per_group
+    from platecheck.sources.landing import read_inspections, read_lots
+
+    tables = f"{data_dir}/odd"
+    inspections = clean.distinct_rows(read_inspections(spark, tables))
+    lots = clean.distinct_rows(read_lots(spark, tables))
+    full = enrich.join_assessed_lots(inspections, lots)
+    order = [F.col("inspection_date").desc_nulls_last(),
+             *ascending([c for c in full.columns if c not in ("dba", "inspection_date")])]
+    slow = first_per_group(full, ["dba"], order)
+    fast = enrich.latest_joined_per_name(inspections, lots)
+    assert_same_rows([tuple(r) for r in fast.collect()], [tuple(r) for r in slow.collect()])

@@ -327,3 +327,37 @@ def visit_score_history(df: DataFrame) -> DataFrame:
             F.datediff("inspection_date", "previous_date").alias("days_since_previous"),
         )
     )
+
+
+def repeat_violations(df: DataFrame) -> DataFrame:
+    """Violations a restaurant was cited for again at its next visit.
+
+    Visits of a restaurant are numbered in date order (a window per
+    restaurant, whose visit count is small); each cited text at visit k is
+    matched with the same text at visit k + 1 by an equi-join on
+    ``(camis, text, k)``, which is unique on both sides, so no group ever
+    pairs its rows with each other.  One row per restaurant and text that
+    repeated: how many consecutive-visit repeats, and the visit dates of the
+    first and last repeat.
+    """
+    visits = df.select("camis", "inspection_date").distinct()
+    numbered = visits.withColumn(
+        "visit_no", F.row_number().over(Window.partitionBy("camis").orderBy("inspection_date"))
+    )
+    cited = (
+        df.where(F.col("violation_description").isNotNull())
+        .select("camis", "inspection_date", "violation_description")
+        .distinct()
+        .join(numbered, on=["camis", "inspection_date"], how="inner")
+    )
+    earlier = cited.select(
+        "camis",
+        "violation_description",
+        (F.col("visit_no") + 1).alias("visit_no"),
+    )
+    repeated = cited.join(earlier, on=["camis", "violation_description", "visit_no"], how="inner")
+    return repeated.groupBy("camis", "violation_description").agg(
+        F.count(F.lit(1)).alias("repeats"),
+        F.min("inspection_date").alias("first_repeat"),
+        F.max("inspection_date").alias("last_repeat"),
+    )

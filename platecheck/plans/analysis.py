@@ -279,3 +279,8 @@ def score_value_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def score_value_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     return estimates.score_value_regression(analysis_table(spark, tables_dir, VISIT_GRAIN))
+
+
+def repeat_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Violations cited again at a restaurant's next visit."""
+    return reports.repeat_violations(analysis_table(spark, tables_dir))

@@ -322,3 +322,16 @@ def test_fan_out_join_then_newest_per_name(spark, data_dir):
     slow = first_per_group(full, ["dba"], order)
     fast = enrich.latest_joined_per_name(inspections, lots)
     assert_same_rows([tuple(r) for r in fast.collect()], [tuple(r) for r in slow.collect()])
+
+
+def test_repeat_violations_need_consecutive_visits(spark):
+    d1, d2, d3 = D(2020, 1, 1), D(2020, 3, 1), D(2020, 6, 1)
+    rows = [
+        _analysis("r", 10, text="t", date=d1), _analysis("r", 10, text="t", date=d2),
+        _analysis("r", 10, text="t", date=d3), _analysis("r", 10, text="u", date=d1),
+        _analysis("r", 10, text="v", date=d2), _analysis("r", 10, text="u", date=d3),
+        _analysis("r", 10, text="t", date=d3),  # the same citation twice in one visit
+        _analysis("s", 10, text="t", date=d2),
+    ]
+    got = sorted(tuple(r) for r in reports.repeat_violations(_analysis_rows(spark, rows)).collect())
+    assert got == [("r", "t", 2, d2, d3)]

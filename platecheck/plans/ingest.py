@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from platecheck.operators import feed, messages
+from platecheck.operators.partitioning import spread_for_parsing
 from platecheck.sources.landing import new_location, read_table, replace_table
 from platecheck.sources.topics import publish_files
 
@@ -17,33 +19,39 @@ def message_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     both = read_table(spark, tables_dir, "inspection_messages").unionByName(
         read_table(spark, tables_dir, "lot_messages")
     )
-    return replace_table(messages.quarantine(both), new_location(spark, "quarantine"))
+    quarantined = messages.quarantine(spread_for_parsing(both))
+    return replace_table(quarantined, new_location(spark, "quarantine"))
 
 
 def decode_inspection_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted inspection messages as typed landing rows with their position."""
-    return messages.decode_inspections(read_table(spark, tables_dir, "inspection_messages"))
+    stored = read_table(spark, tables_dir, "inspection_messages")
+    return messages.decode_inspections(spread_for_parsing(stored))
 
 
 def decode_lot_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted lot messages as typed landing rows with their position."""
-    return messages.decode_lots(read_table(spark, tables_dir, "lot_messages"))
+    return messages.decode_lots(spread_for_parsing(read_table(spark, tables_dir, "lot_messages")))
+
+
+def _feed_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spread_for_parsing(read_table(spark, tables_dir, "feed_pages"))
 
 
 def paged_json_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every element of the stored feed pages with its feed position."""
-    elements = feed.feed_elements(read_table(spark, tables_dir, "feed_pages"), MAX_FEED_ROWS)
+    elements = feed.feed_elements(_feed_pages(spark, tables_dir), MAX_FEED_ROWS)
     return elements.select("dataset", "run_id", "position", "element")
 
 
 def feed_crawl_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feed.crawl_summary(read_table(spark, tables_dir, "feed_pages"), MAX_FEED_ROWS)
+    return feed.crawl_summary(_feed_pages(spark, tables_dir), MAX_FEED_ROWS)
 
 
 def _feed_to_topic(
     spark: SparkSession, tables_dir: str, dataset: str, key_field: str | None
 ) -> DataFrame:
-    pages = read_table(spark, tables_dir, "feed_pages").where(f"dataset = '{dataset}'")
+    pages = _feed_pages(spark, tables_dir).where(F.col("dataset") == dataset)
     records = feed.topic_records(feed.feed_elements(pages, MAX_FEED_ROWS), key_field)
     topic = new_location(spark, f"{dataset}_topic")
     publish_files(records, topic)

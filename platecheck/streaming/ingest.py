@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from platecheck.operators.messages import with_rejection_reason
+from platecheck.operators.partitioning import spread_for_parsing
 from platecheck.schemas import MESSAGE_POSITION, MESSAGES
 from platecheck.streaming.sinks import read_batches, write_batch
 
@@ -80,7 +81,9 @@ def start_ingest(
     """
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        classified = with_rejection_reason(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        classified = with_rejection_reason(spread_for_parsing(batch)).persist(
+            StorageLevel.MEMORY_AND_DISK
+        )
         try:
             if decoder is not None:
                 accepted = classified.where(F.col("reason").isNull()).drop("reason")

@@ -20,7 +20,7 @@ from platecheck.operators.ordering import ascending
 from platecheck.plans.store import (
     DEFAULT_AS_OF_YEAR,
     VIOLATION_GRAIN,
-    analysis_table,
+    analysis_table_path,
     build_analysis,
     write_analysis,
 )
@@ -62,11 +62,14 @@ ANALYSIS_EXPORT = "analysis_data"
 
 @dataclass(frozen=True)
 class AnalysisRun:
+    """Where one run keeps its analysis table, reports and CSV exports."""
+
     root: str
+    stored_analysis: str | None = None
 
     @property
     def analysis(self) -> str:
-        return f"{self.root}/{ANALYSIS_EXPORT}"
+        return self.stored_analysis or f"{self.root}/{ANALYSIS_EXPORT}"
 
     def report(self, name: str) -> str:
         return f"{self.root}/reports/{name}"
@@ -81,13 +84,16 @@ def run_analysis(
     root: str,
     grain: str = VIOLATION_GRAIN,
     as_of_year: int = DEFAULT_AS_OF_YEAR,
-    analysis: DataFrame | None = None,
+    stored_analysis: str | None = None,
 ) -> AnalysisRun:
-    """Write the analysis table (or the given, already stored one), the six
-    reports derived from the written table, and the CSV exports."""
-    run = AnalysisRun(root)
-    source = analysis if analysis is not None else build_analysis(spark, tables_dir, grain, as_of_year)
-    analysis = write_analysis(source, run.analysis)
+    """Write the analysis table (unless ``stored_analysis`` names one that
+    is already written), the six reports derived from the written table,
+    and the CSV exports."""
+    run = AnalysisRun(root, stored_analysis)
+    if stored_analysis is None:
+        analysis = write_analysis(build_analysis(spark, tables_dir, grain, as_of_year), run.analysis)
+    else:
+        analysis = spark.read.schema(schemas.ANALYSIS).parquet(stored_analysis)
 
     def store_and_export(name: str) -> None:
         report, schema = REPORTS[name]
@@ -141,7 +147,10 @@ def export_reports_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export the analysis table and the six reports, read each back with
     its declared schema and check that the rows survived."""
     run = run_analysis(
-        spark, tables_dir, new_location(spark, "exports"), analysis=analysis_table(spark, tables_dir)
+        spark,
+        tables_dir,
+        new_location(spark, "exports"),
+        stored_analysis=analysis_table_path(spark, tables_dir),
     )
     exports = [(ANALYSIS_EXPORT, run.analysis, schemas.ANALYSIS)] + [
         (name, run.report(name), schema) for name, (_, schema) in REPORTS.items()

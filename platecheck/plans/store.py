@@ -74,17 +74,29 @@ def write_analysis(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(schemas.ANALYSIS).parquet(path)
 
 
-def analysis_table(
+def analysis_table_path(
     spark: SparkSession,
     tables_dir: str,
     grain: str = VIOLATION_GRAIN,
     as_of_year: int = DEFAULT_AS_OF_YEAR,
-) -> DataFrame:
-    """The stored analysis table, written on first use in this session."""
+) -> str:
+    """Where the analysis table is stored, writing it on first use in this
+    session."""
     key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"), grain, as_of_year)
     path = _stored.get(key)
     if path is None:
         path = new_location(spark, f"analysis_data_{grain}")
         write_analysis(build_analysis(spark, tables_dir, grain, as_of_year), path)
         _stored[key] = path
+    return path
+
+
+def analysis_table(
+    spark: SparkSession,
+    tables_dir: str,
+    grain: str = VIOLATION_GRAIN,
+    as_of_year: int = DEFAULT_AS_OF_YEAR,
+) -> DataFrame:
+    """The stored analysis table, written on first use in this session."""
+    path = analysis_table_path(spark, tables_dir, grain, as_of_year)
     return spark.read.schema(schemas.ANALYSIS).parquet(path)

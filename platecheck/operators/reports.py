@@ -304,8 +304,9 @@ def restaurant_latest_grade(df: DataFrame) -> DataFrame:
 
 def visit_score_history(df: DataFrame) -> DataFrame:
     """Each visit's score (the highest of its rows) beside the restaurant's
-    previous visit.  The window partitions by restaurant, whose visit count
-    is small, so no partition grows with the table."""
+    previous visit.  The window partitions the visits by restaurant; a
+    restaurant has at most one visit per day, so no window partition holds
+    more rows than the calendar has days, however large the table grows."""
     visits = (
         df.where(F.col("score").isNotNull())
         .groupBy("camis", "inspection_date")
@@ -333,7 +334,7 @@ def repeat_violations(df: DataFrame) -> DataFrame:
     """Violations a restaurant was cited for again at its next visit.
 
     Visits of a restaurant are numbered in date order (a window per
-    restaurant, whose visit count is small); each cited text at visit k is
+    restaurant, bounded by one visit per day); each cited text at visit k is
     matched with the same text at visit k + 1 by an equi-join on
     ``(camis, text, k)``, which is unique on both sides, so no group ever
     pairs its rows with each other.  One row per restaurant and text that

@@ -22,15 +22,20 @@ def kafka_topic_stream(
     bootstrap_servers: str,
     starting_offsets: str = "earliest",
     max_offsets_per_trigger: int | None = 10_000,
+    min_partitions: int | None = None,
     **options: str,
 ) -> DataFrame:
     """A Kafka topic as a stream, from the earliest offset on first start;
-    later starts resume from the query's checkpoint."""
+    later starts resume from the query's checkpoint.  Each micro-batch is
+    split into at least ``min_partitions`` tasks (default: the cluster's
+    parallelism) even when the topic has few partitions, so message parsing
+    uses every core."""
     reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", topic)
         .option("startingOffsets", starting_offsets)
+        .option("minPartitions", str(min_partitions or spark.sparkContext.defaultParallelism))
     )
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
@@ -44,13 +49,17 @@ def file_topic_stream(
     folder: str,
     file_pattern: str = "*.parquet",
     max_files_per_trigger: int | None = None,
+    spread_to: int | None = None,
 ) -> DataFrame:
     """Message files in ``folder`` (names matching ``file_pattern``) as a
-    stream; each new file is read once, in arrival order."""
+    stream; each new file is read once, in arrival order.  A file that
+    cannot be split arrives as one task; ``spread_to`` deals its rows out
+    round-robin over that many partitions before any parsing."""
     reader = spark.readStream.schema(MESSAGES).option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder).select(*MESSAGE_COLUMNS)
+    stream = reader.parquet(folder).select(*MESSAGE_COLUMNS)
+    return stream.repartition(spread_to) if spread_to else stream
 
 
 def publish_kafka(records: DataFrame, topic: str, bootstrap_servers: str, **options: str) -> None:

@@ -28,12 +28,22 @@ INSPECTION_MESSAGES = "inspection_messages.parquet"
 LOT_MESSAGES = "lot_messages.parquet"
 
 
+def _message_stream(spark: SparkSession, tables_dir: str, file_name: str) -> DataFrame:
+    return file_topic_stream(
+        spark,
+        tables_dir,
+        file_name,
+        max_files_per_trigger=1,
+        spread_to=spark.sparkContext.defaultParallelism,
+    )
+
+
 def inspection_message_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return file_topic_stream(spark, tables_dir, INSPECTION_MESSAGES, max_files_per_trigger=1)
+    return _message_stream(spark, tables_dir, INSPECTION_MESSAGES)
 
 
 def lot_message_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return file_topic_stream(spark, tables_dir, LOT_MESSAGES, max_files_per_trigger=1)
+    return _message_stream(spark, tables_dir, LOT_MESSAGES)
 
 
 def landing_inspections(messages: DataFrame) -> DataFrame:

@@ -141,9 +141,10 @@ def start_monthly_trends(
             clean.clean_inspections(batch), clean_lots, lot_row_bound=lot_row_bound
         )
         stored = f"{analysis_rows}/{BATCH_COLUMN}={batch_id}"
-        analysis.write.mode("overwrite").partitionBy("inspection_year", "inspection_month").parquet(
-            stored
-        )
+        # Clustering by month first writes one file per month, not one per
+        # task and month.
+        months = ["inspection_year", "inspection_month"]
+        analysis.repartition(*months).write.mode("overwrite").partitionBy(*months).parquet(stored)
         # The touched months are bounded by the calendar, not by the data.
         touched = [
             row.inspection_year * 100 + row.inspection_month

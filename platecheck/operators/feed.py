@@ -12,23 +12,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from platecheck.operators.joins import broadcast_if_bounded
+
 PAGE_KEYS = ["dataset", "run_id", "page_offset"]
 RUN_KEYS = ["dataset", "run_id"]
 
 
+# An empty JSON array, possibly with white space around or inside it.
+_EMPTY_ARRAY = r"^[ \t\n\r]*\[[ \t\n\r]*\][ \t\n\r]*$"
+
+
 def pages_read(pages: DataFrame) -> DataFrame:
-    """One row per page a crawl read: its final attempt, status, element
-    count and earlier retries, up to and including the first empty page.
-    A final attempt that did not succeed fails the job in the task that
-    meets it."""
+    """One row per page a crawl read: its final attempt, status, whether it
+    was empty and earlier retries, up to and including the first empty
+    page.  A final attempt that did not succeed fails the job in the task
+    that meets it.  Emptiness is a text test, so bodies are not parsed
+    here."""
     final = pages.groupBy(*PAGE_KEYS).agg(
         F.max("attempt").alias("attempt"),
         F.max_by("status", "attempt").alias("status"),
-        F.max_by(F.json_array_length("body"), "attempt").alias("length"),
+        F.max_by(F.col("body").rlike(_EMPTY_ARRAY), "attempt").alias("empty"),
         F.count_if(F.col("attempt") > 1).alias("retries"),
     )
     ends = (
-        final.where(F.col("length") == 0)
+        final.where(F.col("empty"))
         .groupBy(*RUN_KEYS)
         .agg(F.min("page_offset").alias("end_offset"))
     )
@@ -51,21 +58,25 @@ def pages_read(pages: DataFrame) -> DataFrame:
     return joined.where(in_crawl & status_ok)
 
 
-def page_bodies(pages: DataFrame, read: DataFrame) -> DataFrame:
-    """The bodies of the pages read."""
-    return read.join(
-        pages.select(*PAGE_KEYS, "attempt", "body"),
-        on=[*PAGE_KEYS, "attempt"],
-        how="inner",
+def page_bodies(pages: DataFrame, read: DataFrame, page_row_bound: int | None = None) -> DataFrame:
+    """The bodies of the pages read.  ``page_row_bound`` (a proven bound of
+    the page rows, such as the row count of the stored pages) lets the small
+    per-page metadata be broadcast, so the bodies never cross a shuffle."""
+    if page_row_bound is not None:
+        read = broadcast_if_bounded(read, page_row_bound)
+    return pages.select(*PAGE_KEYS, "attempt", "body").join(
+        read, on=[*PAGE_KEYS, "attempt"], how="inner"
     )
 
 
-def feed_elements(pages: DataFrame, max_rows: int = 500_000) -> DataFrame:
+def feed_elements(
+    pages: DataFrame, max_rows: int = 500_000, page_row_bound: int | None = None
+) -> DataFrame:
     """One row per array element of the pages read, object or not, with its
     feed position (page offset + index); positions from ``max_rows`` on are
     dropped.  ``element`` is the element's JSON text and ``record`` the
     parsed value."""
-    bodies = page_bodies(pages, pages_read(pages))
+    bodies = page_bodies(pages, pages_read(pages), page_row_bound)
     # Objects and arrays keep their text as sent (number formatting
     # included); scalars are rendered from the parsed value so that a
     # string keeps its quotes and JSON null reads 'null'.
@@ -112,12 +123,14 @@ def topic_records(elements: DataFrame, key_field: str | None) -> DataFrame:
     )
 
 
-def crawl_summary(pages: DataFrame, max_rows: int = 500_000) -> DataFrame:
+def crawl_summary(
+    pages: DataFrame, max_rows: int = 500_000, page_row_bound: int | None = None
+) -> DataFrame:
     """Per crawl: pages read, elements kept under the cap, object elements,
     retries, and how it ended (empty page, cap, or short page)."""
-    read = pages_read(pages)
-    bodies = page_bodies(pages, read)
+    bodies = page_bodies(pages, pages_read(pages), page_row_bound)
     elements = F.from_json("body", "array<variant>")
+    length = F.size(elements)
     room = F.greatest(F.lit(0), F.lit(max_rows) - F.col("page_offset"))
     kept_objects = F.size(
         F.filter(
@@ -130,8 +143,8 @@ def crawl_summary(pages: DataFrame, max_rows: int = 500_000) -> DataFrame:
         *RUN_KEYS,
         "retries",
         "end_offset",
-        F.least(F.col("length"), room).alias("kept"),
-        (F.col("length") - F.least(F.col("length"), room)).alias("dropped"),
+        F.least(length, room).alias("kept"),
+        (length - F.least(length, room)).alias("dropped"),
         kept_objects.alias("objects"),
     )
     return per_page.groupBy(*RUN_KEYS).agg(

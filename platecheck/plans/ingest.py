@@ -34,25 +34,31 @@ def decode_lot_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return messages.decode_lots(spread_for_parsing(read_table(spark, tables_dir, "lot_messages")))
 
 
-def _feed_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread_for_parsing(read_table(spark, tables_dir, "feed_pages"))
+def _feed_pages(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, int]:
+    """The stored pages spread for parsing, and their row count (answered
+    from Parquet footers) as a bound on every per-page table."""
+    stored = read_table(spark, tables_dir, "feed_pages")
+    return spread_for_parsing(stored), stored.count()
 
 
 def paged_json_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every element of the stored feed pages with its feed position."""
-    elements = feed.feed_elements(_feed_pages(spark, tables_dir), MAX_FEED_ROWS)
+    pages, bound = _feed_pages(spark, tables_dir)
+    elements = feed.feed_elements(pages, MAX_FEED_ROWS, bound)
     return elements.select("dataset", "run_id", "position", "element")
 
 
 def feed_crawl_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feed.crawl_summary(_feed_pages(spark, tables_dir), MAX_FEED_ROWS)
+    pages, bound = _feed_pages(spark, tables_dir)
+    return feed.crawl_summary(pages, MAX_FEED_ROWS, bound)
 
 
 def _feed_to_topic(
     spark: SparkSession, tables_dir: str, dataset: str, key_field: str | None
 ) -> DataFrame:
-    pages = _feed_pages(spark, tables_dir).where(F.col("dataset") == dataset)
-    records = feed.topic_records(feed.feed_elements(pages, MAX_FEED_ROWS), key_field)
+    pages, bound = _feed_pages(spark, tables_dir)
+    pages = pages.where(F.col("dataset") == dataset)
+    records = feed.topic_records(feed.feed_elements(pages, MAX_FEED_ROWS, bound), key_field)
     topic = new_location(spark, f"{dataset}_topic")
     publish_files(records, topic)
     return spark.read.parquet(topic)

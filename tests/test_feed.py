@@ -103,7 +103,7 @@ def test_empty_page_ends_crawl_and_cap_applies(spark):
         ("lots", 1, 0, 2, 1, 503, None, '{"code": "throttled"}'),
         ("lots", 1, 0, 2, 2, 200, None, '[{"a": 1}, 7]'),
         ("lots", 1, 2, 2, 1, 200, None, '[null, "s"]'),
-        ("lots", 1, 4, 2, 1, 200, None, "[]"),
+        ("lots", 1, 4, 2, 1, 200, None, "[ \n ]"),
         ("lots", 1, 6, 2, 1, 200, None, '[{"late": true}]'),
     ]
     pages = _made_up_pages(spark, rows)

@@ -16,6 +16,7 @@ from platecheck.plans.store import (
     analysis_table,
     cleaned_inspections,
     cleaned_lots,
+    distinct_table,
     lot_row_bound,
 )
 from platecheck.sources.landing import read_inspections, read_lots
@@ -25,12 +26,12 @@ from platecheck.sources.landing import read_inspections, read_lots
 
 def distinct_inspections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Inspection landing rows without whole-row duplicates."""
-    return clean.distinct_rows(read_inspections(spark, tables_dir))
+    return distinct_table(spark, tables_dir, "inspections")
 
 
 def distinct_lots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lot landing rows without whole-row duplicates."""
-    return clean.distinct_rows(read_lots(spark, tables_dir))
+    return distinct_table(spark, tables_dir, "lots")
 
 
 def clean_inspections(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 
 from platecheck.operators import clean, enrich
 from platecheck.operators.ordering import ascending
-from platecheck.plans.store import analysis_table, cleaned_inspections, cleaned_lots
+from platecheck.plans.store import (
+    analysis_table,
+    cleaned_inspections,
+    cleaned_lots,
+    distinct_table,
+)
 from platecheck.sources.landing import new_location, read_inspections, read_lots, replace_table
 
 _prepared: dict[tuple, "Prepared"] = {}
@@ -42,16 +47,27 @@ def prepare(spark: SparkSession, tables_dir: str, root: str) -> Prepared:
     out = Prepared(root)
     inspections = replace_table(clean.distinct_rows(read_inspections(spark, tables_dir)), out.inspections)
     lots = replace_table(clean.distinct_rows(read_lots(spark, tables_dir)), out.lots)
-    joined = enrich.latest_joined_per_name(inspections, lots, lot_row_bound=lots.count())
-    replace_table(joined, out.joined_names)
+    join_names(inspections, lots, out.joined_names)
     return out
 
 
+def join_names(distinct_inspections: DataFrame, distinct_lots: DataFrame, path: str) -> None:
+    joined = enrich.latest_joined_per_name(
+        distinct_inspections, distinct_lots, lot_row_bound=distinct_lots.count()
+    )
+    replace_table(joined, path)
+
+
 def prepared(spark: SparkSession, tables_dir: str) -> Prepared:
-    """The prepare job's output for this session, run on first use."""
+    """The prepare job's output for this session, run on first use; it
+    shares the session's stored distinct landing tables."""
     key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"))
     if key not in _prepared:
-        _prepared[key] = prepare(spark, tables_dir, new_location(spark, "prepared"))
+        out = Prepared(new_location(spark, "prepared"))
+        inspections = distinct_table(spark, tables_dir, "inspections")
+        lots = distinct_table(spark, tables_dir, "lots")
+        join_names(inspections, lots, out.joined_names)
+        _prepared[key] = out
     return _prepared[key]
 
 
@@ -89,8 +105,8 @@ def table_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     derived tables, each counted on the executors."""
     out = prepared(spark, tables_dir)
     tables = [
-        ("inspections", spark.read.parquet(out.inspections)),
-        ("lots", spark.read.parquet(out.lots)),
+        ("inspections", distinct_table(spark, tables_dir, "inspections")),
+        ("lots", distinct_table(spark, tables_dir, "lots")),
         ("joined_names", spark.read.parquet(out.joined_names)),
         ("inspections_cleaned", cleaned_inspections(spark, tables_dir)),
         ("lots_cleaned", cleaned_lots(spark, tables_dir)),

@@ -1,8 +1,9 @@
 """Cleaned and joined tables that many reports reuse.
 
-The analysis table is built from the landing tables once per session, per
-tables folder, grain and reference year, written under the shared working
-folder, and every report then scans the stored copy.  Writing it cuts the
+The distinct landing tables and the analysis table are built once per
+session (per tables folder, and for the analysis table per grain and
+reference year), written under the shared working folder, and every report
+then scans the stored copy.  Writing it cuts the
 lineage (deduplication, cleaning, join) so that later reports neither
 recompute it nor depend on executors that may since have been lost.
 """
@@ -24,16 +25,36 @@ DEFAULT_AS_OF_YEAR = 2025
 _stored: dict[tuple, str] = {}
 
 
+_LANDING = {
+    "inspections": (read_inspections, schemas.INSPECTIONS),
+    "lots": (read_lots, schemas.LOTS),
+}
+
+
+def distinct_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A landing table without whole-row duplicates, written on first use in
+    this session; every later step scans the stored rows instead of
+    repeating the deduplication shuffle."""
+    read, schema = _LANDING[name]
+    key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"), "distinct", name)
+    path = _stored.get(key)
+    if path is None:
+        path = new_location(spark, f"distinct_{name}")
+        clean.distinct_rows(read(spark, tables_dir)).write.mode("overwrite").parquet(path)
+        _stored[key] = path
+    return spark.read.schema(schema).parquet(path)
+
+
 def cleaned_inspections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``clean_inspections`` over distinct landing rows."""
-    return clean.clean_inspections(clean.distinct_rows(read_inspections(spark, tables_dir)))
+    return clean.clean_inspections(distinct_table(spark, tables_dir, "inspections"))
 
 
 def cleaned_lots(
     spark: SparkSession, tables_dir: str, as_of_year: int = DEFAULT_AS_OF_YEAR
 ) -> DataFrame:
     """``clean_lots`` over distinct landing rows."""
-    return clean.clean_lots(clean.distinct_rows(read_lots(spark, tables_dir)), as_of_year)
+    return clean.clean_lots(distinct_table(spark, tables_dir, "lots"), as_of_year)
 
 
 def lot_row_bound(spark: SparkSession, tables_dir: str) -> int:

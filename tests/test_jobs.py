@@ -52,9 +52,11 @@ def test_csv_keeps_awkward_values(spark):
 
 def test_prepare_writes_distinct_tables(spark, data_dir):
     tables = f"{data_dir}/odd"
-    out = prepare.prepared(spark, tables)
+    out = prepare.prepare(spark, tables, tempfile.mkdtemp(prefix="platecheck-prepare-") + "/out")
     written = spark.read.parquet(out.inspections)
     assert written.count() == written.distinct().count() == analysis.distinct_inspections(spark, tables).count()
+    assert same_rows(spark.read.parquet(out.lots), analysis.distinct_lots(spark, tables))
+    assert same_rows(spark.read.parquet(out.joined_names), prepare.prepare_joined_names(spark, tables))
     assert prepare.preview_joined(spark, tables).count() == 5
 
 

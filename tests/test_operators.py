@@ -335,3 +335,29 @@ def test_repeat_violations_need_consecutive_visits(spark):
     ]
     got = sorted(tuple(r) for r in reports.repeat_violations(_analysis_rows(spark, rows)).collect())
     assert got == [("r", "t", 2, d2, d3)]
+
+
+def test_invariants_on_odd_tables(spark, data_dir):
+    from platecheck.plans import analysis as plans
+    from platecheck.sources.landing import read_inspections, read_lots
+
+    tables = f"{data_dir}/odd"
+    table = plans.analysis_data(spark, tables)
+    monthly = plans.monthly_trends(spark, tables)
+    assert monthly.agg(F.sum("num_inspections")).first()[0] == table.count()
+    yearly = plans.yearly_trends(spark, tables)
+    assert yearly.agg(F.sum("num_inspections")).first()[0] == table.count()
+
+    distinct = clean.distinct_rows(read_inspections(spark, tables))
+    assert clean.distinct_rows(distinct).count() == distinct.count()
+    lots = clean.distinct_rows(read_lots(spark, tables))
+    once = enrich.latest_joined_per_name(distinct, lots)
+    twice = enrich.latest_joined_per_name(once.select(*schemas.INSPECTION_FIELDS), lots)
+    assert_same_rows([tuple(r) for r in twice.collect()], [tuple(r) for r in once.collect()])
+
+    reordered = read_inspections(spark, tables).orderBy(F.rand(7)).repartition(5)
+    a = reports.restaurant_stats(
+        enrich.analysis_dataset(clean.clean_inspections(clean.distinct_rows(reordered)), clean.clean_lots(lots))
+    )
+    assert_same_rows([tuple(r) for r in a.collect()],
+                     [tuple(r) for r in plans.restaurant_stats(spark, tables).collect()])

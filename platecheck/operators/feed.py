@@ -2,9 +2,9 @@
 
 A crawl requests pages at offsets 0, page_size, 2 * page_size, ... and ends
 at the first empty page.  Per page offset only the last attempt counts.
-The page metadata (final attempt, status, length, end of crawl) is worked
-out first on small rows; page bodies are joined back once and exploded in
-parallel, one task per group of pages.
+The page metadata (final attempt, status, emptiness, end of crawl) is
+worked out first on small rows; page bodies are joined back once and
+exploded in parallel, one task per group of pages.
 """
 
 from __future__ import annotations

@@ -333,24 +333,22 @@ def visit_score_history(df: DataFrame) -> DataFrame:
 def repeat_violations(df: DataFrame) -> DataFrame:
     """Violations a restaurant was cited for again at its next visit.
 
-    Visits of a restaurant are numbered in date order (a window per
-    restaurant, bounded by one visit per day); each cited text at visit k is
-    matched with the same text at visit k + 1 by an equi-join on
-    ``(camis, text, k)``, which is unique on both sides, so no group ever
-    pairs its rows with each other.  One row per restaurant and text that
-    repeated: how many consecutive-visit repeats, and the visit dates of the
-    first and last repeat.
+    The rows are partitioned once by restaurant; every later step keys on
+    the restaurant too, so the deduplication, the visit numbering (a
+    window per restaurant), the match of each text at visit k with the same
+    text at visit k + 1, and the final count all reuse that one shuffle.
+    A restaurant has at most one visit per day, so its partition is bounded
+    by the calendar.  The match is an equi-join on ``(camis, text, k)``,
+    unique on both sides, so no group pairs its rows with each other.  One
+    row per restaurant and text that repeated: how many consecutive-visit
+    repeats, and the visit dates of the first and last repeat.
     """
-    visits = df.select("camis", "inspection_date").distinct()
-    numbered = visits.withColumn(
-        "visit_no", F.row_number().over(Window.partitionBy("camis").orderBy("inspection_date"))
-    )
-    cited = (
-        df.where(F.col("violation_description").isNotNull())
-        .select("camis", "inspection_date", "violation_description")
-        .distinct()
-        .join(numbered, on=["camis", "inspection_date"], how="inner")
+    by_restaurant = df.select("camis", "inspection_date", "violation_description").repartition(
+        "camis"
     )
+    visits = Window.partitionBy("camis").orderBy("inspection_date")
+    numbered = by_restaurant.distinct().withColumn("visit_no", F.dense_rank().over(visits))
+    cited = numbered.where(F.col("violation_description").isNotNull())
     earlier = cited.select(
         "camis",
         "violation_description",

@@ -5,8 +5,9 @@ records.  The reader plans ``concurrency`` partitions; partition ``k``
 requests pages ``k, k + concurrency, ...`` in turn on an executor, pausing
 between requests so that the feed's rate limit holds, and stops at its
 first empty page (every later page is empty too) or at the row cap.  A
-request that fails, or returns anything but a JSON array, fails the task,
-so Spark retries it.  Rows are ``(position, element)``: the feed position
+throttled request is retried in place after a growing pause; any other
+failed request, or a page that is not a JSON array, fails the task, so
+Spark retries it.  Rows are ``(position, element)``: the feed position
 and the element's JSON text, objects and non-objects alike.
 
 The URL either contains ``{limit}`` and ``{offset}`` placeholders or gets
@@ -18,6 +19,7 @@ from __future__ import annotations
 
 import json
 import time
+import urllib.error
 import urllib.parse
 import urllib.request
 
@@ -26,6 +28,9 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 FORMAT = "paged_json_feed"
 
+# HTTP statuses that mean "slow down": the page is asked for again.
+THROTTLED = (429, 503)
+
 
 def page_url(url: str, limit: int, offset: int, order: str | None) -> str:
     if "{offset}" in url:
@@ -51,18 +56,29 @@ class _PagedReader(DataSourceReader):
         self.pause = float(options.get("pause_seconds", 1.0))
         self.timeout = float(options.get("timeout_seconds", 60))
         self.order = options.get("order")
+        self.retries = int(options.get("retries", 3))
+        self.backoff = float(options.get("backoff_seconds", 2.0))
 
     def partitions(self):
         pages = -(-self.max_rows // self.page_size)
         return [_Slice(k) for k in range(min(self.concurrency, max(pages, 1)))]
 
     def _fetch(self, offset: int) -> list:
+        """One page; a throttled request (HTTP 429 or 503) is retried after
+        a growing pause, any other failure fails the task."""
         request = page_url(self.url, self.page_size, offset, self.order)
-        with urllib.request.urlopen(request, timeout=self.timeout) as response:
-            status = getattr(response, "status", 200) or 200
-            if status != 200:
-                raise RuntimeError(f"feed page at offset {offset} returned HTTP {status}")
-            page = json.loads(response.read().decode("utf-8"))
+        for attempt in range(self.retries + 1):
+            try:
+                with urllib.request.urlopen(request, timeout=self.timeout) as response:
+                    status = getattr(response, "status", 200) or 200
+                    if status != 200:
+                        raise RuntimeError(f"feed page at offset {offset} returned HTTP {status}")
+                    page = json.loads(response.read().decode("utf-8"))
+                break
+            except urllib.error.HTTPError as error:
+                if error.code not in THROTTLED or attempt == self.retries:
+                    raise
+                time.sleep(self.backoff * (2**attempt))
         if not isinstance(page, list):
             raise RuntimeError(f"feed page at offset {offset} is not a JSON array")
         return page

@@ -18,6 +18,7 @@ def _write_pages(records: list, page_size: int, pages: int) -> str:
 
 
 def test_page_urls():
+    # Made-up feed addresses; only the URL text is built.
     assert page_url("https://feed/x.json", 5, 10, ":id") == "https://feed/x.json?%24limit=5&%24offset=10&%24order=%3Aid"
     assert page_url("file:///p/{offset}.json", 5, 10, None) == "file:///p/10.json"
 
@@ -41,3 +42,52 @@ def test_cap_inside_a_page(spark):
 def test_empty_first_page(spark):
     url = _write_pages([], page_size=4, pages=3)
     assert read_paged_feed(spark, url, page_size=4, max_rows=8, concurrency=2, pause_seconds=0).count() == 0
+
+
+def test_throttled_page_is_retried(monkeypatch):
+    import io
+    import urllib.error
+    import urllib.request
+
+    from platecheck.sources import feed_reader
+
+    calls = []
+
+    class Response(io.BytesIO):
+        status = 200
+
+        def __enter__(self):
+            return self
+
+        def __exit__(self, *exc):
+            return False
+
+    def fake_urlopen(url, timeout):
+        calls.append(url)
+        if len(calls) == 1:
+            raise urllib.error.HTTPError(url, 503, "throttled", {}, None)
+        return Response(b'[{"camis": "1"}]')
+
+    monkeypatch.setattr(urllib.request, "urlopen", fake_urlopen)
+    # A made-up feed address; no request leaves the process.
+    reader = feed_reader._PagedReader({"url": "https://feed/x", "backoff_seconds": "0"})
+    assert reader._fetch(0) == [{"camis": "1"}]
+    assert len(calls) == 2
+
+
+def test_other_http_errors_fail(monkeypatch):
+    import urllib.error
+    import urllib.request
+
+    import pytest
+
+    from platecheck.sources import feed_reader
+
+    def fake_urlopen(url, timeout):
+        raise urllib.error.HTTPError(url, 404, "missing", {}, None)
+
+    monkeypatch.setattr(urllib.request, "urlopen", fake_urlopen)
+    # A made-up feed address; no request leaves the process.
+    reader = feed_reader._PagedReader({"url": "https://feed/x", "backoff_seconds": "0"})
+    with pytest.raises(urllib.error.HTTPError):
+        reader._fetch(0)

@@ -16,6 +16,7 @@ from platecheck.plans.store import (
     cleaned_inspections,
     cleaned_lots,
     distinct_table,
+    source_version,
 )
 from platecheck.sources.landing import new_location, read_inspections, read_lots, replace_table
 
@@ -61,7 +62,11 @@ def join_names(distinct_inspections: DataFrame, distinct_lots: DataFrame, path:
 def prepared(spark: SparkSession, tables_dir: str) -> Prepared:
     """The prepare job's output for this session, run on first use; it
     shares the session's stored distinct landing tables."""
-    key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"))
+    key = (
+        spark.sparkContext.applicationId,
+        tables_dir.rstrip("/"),
+        source_version(spark, tables_dir, ("inspections", "lots")),
+    )
     if key not in _prepared:
         out = Prepared(new_location(spark, "prepared"))
         inspections = distinct_table(spark, tables_dir, "inspections")

@@ -10,6 +10,8 @@ recompute it nor depend on executors that may since have been lost.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,28 @@ DEFAULT_AS_OF_YEAR = 2025
 _stored: dict[tuple, str] = {}
 
 
+def source_version(spark: SparkSession, tables_dir: str, names: tuple[str, ...]) -> str:
+    """A digest of the files that currently make up the named landing
+    tables.  Appending to a table adds files with new names, so a stored
+    result keyed by this digest is rebuilt once its inputs have changed."""
+    digest = hashlib.sha256()
+    for name in names:
+        read, _ = _LANDING[name]
+        for path in sorted(read(spark, tables_dir).inputFiles()):
+            digest.update(path.encode("utf-8"))
+            digest.update(b"\0")
+    return digest.hexdigest()
+
+
+def _key(spark: SparkSession, tables_dir: str, names: tuple[str, ...], *rest) -> tuple:
+    return (
+        spark.sparkContext.applicationId,
+        tables_dir.rstrip("/"),
+        source_version(spark, tables_dir, names),
+        *rest,
+    )
+
+
 _LANDING = {
     "inspections": (read_inspections, schemas.INSPECTIONS),
     "lots": (read_lots, schemas.LOTS),
@@ -36,7 +60,7 @@ def distinct_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame
     this session; every later step scans the stored rows instead of
     repeating the deduplication shuffle."""
     read, schema = _LANDING[name]
-    key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"), "distinct", name)
+    key = _key(spark, tables_dir, (name,), "distinct", name)
     path = _stored.get(key)
     if path is None:
         path = new_location(spark, f"distinct_{name}")
@@ -103,7 +127,7 @@ def analysis_table_path(
 ) -> str:
     """Where the analysis table is stored, writing it on first use in this
     session."""
-    key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"), grain, as_of_year)
+    key = _key(spark, tables_dir, ("inspections", "lots"), grain, as_of_year)
     path = _stored.get(key)
     if path is None:
         path = new_location(spark, f"analysis_data_{grain}")

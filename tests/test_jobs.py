@@ -150,3 +150,19 @@ def test_load_reports_reads_every_export(spark, data_dir):
     for name, df in loaded.items():
         stored = spark.read.parquet(run.analysis if name == "analysis_data" else run.report(name))
         assert same_rows(stored, df), name
+
+
+def test_stored_tables_follow_appended_input(spark, data_dir):
+    source = f"{data_dir}/sf0.001"
+    tables = tempfile.mkdtemp(prefix="platecheck-tables-")
+    for name in ("inspections", "lots"):
+        spark.read.parquet(f"{source}/{name}.parquet").write.parquet(f"{tables}/{name}.parquet")
+    before = analysis.analysis_data(spark, tables).count()
+    # Rows appended under new restaurant ids must show up: the stored
+    # tables are rebuilt from the changed input, not reused.
+    extra = spark.read.parquet(f"{source}/inspections.parquet").limit(50)
+    changed = extra.withColumn("camis", F.concat(F.col("camis"), F.lit("x")))
+    changed.write.mode("append").parquet(f"{tables}/inspections.parquet")
+    after = analysis.analysis_data(spark, tables)
+    assert after.where(F.col("camis").endswith("x")).count() > 0
+    assert after.count() > before

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from platecheck.functions.columns import trim_spaces
 from platecheck.operators.enrich import lot_join_key
-from platecheck.operators.joins import broadcast_if_bounded
+from platecheck.operators.joins import left_join_small_side
 
 
 def lot_bbl_conflicts(distinct_lots: DataFrame) -> DataFrame:
@@ -27,19 +27,27 @@ def lot_bbl_conflicts(distinct_lots: DataFrame) -> DataFrame:
 
 
 def unmatched_lot_coverage(
-    recent_clean_inspections: DataFrame, clean_lots: DataFrame, lot_row_bound: int | None = None
+    recent_clean_inspections: DataFrame,
+    clean_lots: DataFrame,
+    lot_row_bound: int | None = None,
+    hot_lot_ids: DataFrame | None = None,
 ) -> DataFrame:
     """Per borough value: rows, rows with a lot id, and rows whose lot id
     matches some cleaned lot (each inspection row counted once however many
     lots share its id)."""
     lot_ids = clean_lots.select(F.col("bbl").alias("_lot_key")).distinct()
     lot_ids = lot_ids.withColumn("_matched", F.lit(1))
-    if lot_row_bound is not None:
-        lot_ids = broadcast_if_bounded(lot_ids, lot_row_bound)
     keyed = recent_clean_inspections.withColumn(
         "_lot_key", lot_join_key(F.col("bbl"), F.col("camis"), F.col("inspection_date"))
     )
-    flagged = keyed.join(lot_ids, on="_lot_key", how="left")
+    flagged = left_join_small_side(
+        keyed,
+        lot_ids,
+        "_lot_key",
+        row_bound=lot_row_bound,
+        hot=None if hot_lot_ids is None else hot_lot_ids.select(F.col("bbl").alias("_lot_key")),
+        spread_by=["camis", "inspection_date", "score"],
+    )
     return (
         flagged.groupBy("boro")
         .agg(

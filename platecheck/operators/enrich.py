@@ -11,7 +11,7 @@ from platecheck.functions.columns import building_age, score_category
 from platecheck.operators.joins import (
     MAX_BROADCAST_ROWS,
     broadcast_if_bounded,
-    skew_split_left_join,
+    left_join_small_side,
 )
 from platecheck.operators.ordering import ascending, first_per_group
 from platecheck.schemas import ANALYSIS_FIELDS, INSPECTION_FIELDS
@@ -75,15 +75,15 @@ def analysis_dataset(
         "retailarea",
         "policeprct",
     )
-    if lot_row_bound is not None and lot_row_bound <= max_broadcast_rows:
-        joined = inspections.join(F.broadcast(lots), on="_lot_key", how="left")
-    elif hot_lot_ids is not None:
-        hot = hot_lot_ids.select(F.col("bbl").alias("_lot_key"))
-        joined = skew_split_left_join(
-            inspections, lots, "_lot_key", hot, spread_by=["camis", "inspection_date", "score"]
-        )
-    else:
-        joined = inspections.join(lots, on="_lot_key", how="left")
+    joined = left_join_small_side(
+        inspections,
+        lots,
+        "_lot_key",
+        row_bound=lot_row_bound,
+        hot=None if hot_lot_ids is None else hot_lot_ids.select(F.col("bbl").alias("_lot_key")),
+        spread_by=["camis", "inspection_date", "score"],
+        max_broadcast_rows=max_broadcast_rows,
+    )
     return joined.select(
         "camis",
         F.col("dba").alias("restaurant_name"),
@@ -125,7 +125,10 @@ def join_assessed_lots(inspections: DataFrame, lots: DataFrame) -> DataFrame:
 
 
 def latest_joined_per_name(
-    inspections: DataFrame, lots: DataFrame, lot_row_bound: int | None = None
+    inspections: DataFrame,
+    lots: DataFrame,
+    lot_row_bound: int | None = None,
+    hot_lot_ids: DataFrame | None = None,
 ) -> DataFrame:
     """Inspections inner-joined to lots that have an assessed value, reduced
     to the newest row per restaurant name (``dba``; NULL is one group).
@@ -141,9 +144,19 @@ def latest_joined_per_name(
         "bbl", F.col("zipcode").alias("lot_zipcode"), *JOINED_LOT_FIELDS[1:]
     )
     best_lot = first_per_group(assessed, ["bbl"], ascending(JOINED_LOT_FIELDS))
+    # One lot per id, so a left join that keeps the marked rows is the
+    # semi join; it lets a hot lot id be split like the analysis join.
+    marked = best_lot.select("bbl", F.lit(True).alias("_has_lot"))
+    matched = left_join_small_side(
+        inspections.where(F.col("bbl").isNotNull()),
+        marked,
+        "bbl",
+        row_bound=lot_row_bound,
+        hot=hot_lot_ids,
+        spread_by=INSPECTION_FIELDS,
+    ).where(F.col("_has_lot")).drop("_has_lot")
     if lot_row_bound is not None:
         best_lot = broadcast_if_bounded(best_lot, lot_row_bound)
-    matched = inspections.join(best_lot.select("bbl"), on="bbl", how="left_semi")
     order = [
         F.col("inspection_date").desc_nulls_last(),
         *ascending(c for c in INSPECTION_FIELDS if c not in ("dba", "inspection_date")),

@@ -71,3 +71,24 @@ def skew_split_left_join(
         ),
     ).drop("_hot")
     return salted_big.join(salted_small, on=[key, "_salt"], how="left").drop("_salt")
+
+
+def left_join_small_side(
+    big: DataFrame,
+    small: DataFrame,
+    key: str,
+    row_bound: int | None = None,
+    hot: DataFrame | None = None,
+    spread_by: list[str] | None = None,
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+) -> DataFrame:
+    """``big`` left-joined to a smaller side on ``key``, choosing the plan
+    from what is proven: a broadcast when ``row_bound`` bounds the small
+    side within ``max_broadcast_rows``; else, given the ``hot`` keys of
+    ``big``, a join that splits them over salts; else a plain shuffled join
+    left to AQE."""
+    if row_bound is not None and row_bound <= max_broadcast_rows:
+        return big.join(F.broadcast(small), on=key, how="left")
+    if hot is not None:
+        return skew_split_left_join(big, small, key, hot, spread_by=spread_by)
+    return big.join(small, on=key, how="left")

@@ -17,6 +17,7 @@ from platecheck.plans.store import (
     cleaned_inspections,
     cleaned_lots,
     distinct_table,
+    hot_lot_ids,
     lot_row_bound,
 )
 from platecheck.sources.landing import read_inspections, read_lots
@@ -152,8 +153,9 @@ def lot_bbl_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unmatched_lot_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     recent = enrich.recent_inspections(cleaned_inspections(spark, tables_dir))
+    bound = lot_row_bound(spark, tables_dir)
     return audits.unmatched_lot_coverage(
-        recent, cleaned_lots(spark, tables_dir), lot_row_bound(spark, tables_dir)
+        recent, cleaned_lots(spark, tables_dir), bound, hot_lot_ids(spark, tables_dir, bound)
     )
 
 

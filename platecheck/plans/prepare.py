@@ -16,6 +16,7 @@ from platecheck.plans.store import (
     cleaned_inspections,
     cleaned_lots,
     distinct_table,
+    hot_lot_ids,
     source_version,
 )
 from platecheck.sources.landing import new_location, read_inspections, read_lots, replace_table
@@ -52,9 +53,17 @@ def prepare(spark: SparkSession, tables_dir: str, root: str) -> Prepared:
     return out
 
 
-def join_names(distinct_inspections: DataFrame, distinct_lots: DataFrame, path: str) -> None:
+def join_names(
+    distinct_inspections: DataFrame,
+    distinct_lots: DataFrame,
+    path: str,
+    hot_lot_ids: DataFrame | None = None,
+) -> None:
     joined = enrich.latest_joined_per_name(
-        distinct_inspections, distinct_lots, lot_row_bound=distinct_lots.count()
+        distinct_inspections,
+        distinct_lots,
+        lot_row_bound=distinct_lots.count(),
+        hot_lot_ids=hot_lot_ids,
     )
     replace_table(joined, path)
 
@@ -71,7 +80,8 @@ def prepared(spark: SparkSession, tables_dir: str) -> Prepared:
         out = Prepared(new_location(spark, "prepared"))
         inspections = distinct_table(spark, tables_dir, "inspections")
         lots = distinct_table(spark, tables_dir, "lots")
-        join_names(inspections, lots, out.joined_names)
+        hot = hot_lot_ids(spark, tables_dir, lots.count())
+        join_names(inspections, lots, out.joined_names, hot)
         _prepared[key] = out
     return _prepared[key]
 

@@ -87,6 +87,18 @@ def lot_row_bound(spark: SparkSession, tables_dir: str) -> int:
     return read_lots(spark, tables_dir).count()
 
 
+def hot_lot_ids(spark: SparkSession, tables_dir: str, row_bound: int) -> DataFrame | None:
+    """Lot ids held by more than a small share of the inspection rows, for
+    joins whose lot side is too large to broadcast; ``None`` when the lots
+    fit a broadcast and no split is needed.  Counted on the raw table, whose
+    counts bound those of every cleaned subset."""
+    if row_bound <= MAX_BROADCAST_ROWS:
+        return None
+    raw = read_inspections(spark, tables_dir)
+    threshold = max(1, int(raw.count() * HOT_KEY_SHARE))
+    return hot_keys(raw.where(F.col("bbl") > 0), "bbl", threshold)
+
+
 def build_analysis(
     spark: SparkSession,
     tables_dir: str,
@@ -101,16 +113,11 @@ def build_analysis(
     if grain == VISIT_GRAIN:
         inspections = clean.latest_per_visit(inspections)
     bound = lot_row_bound(spark, tables_dir)
-    hot = None
-    if bound > MAX_BROADCAST_ROWS:
-        raw = read_inspections(spark, tables_dir)
-        threshold = max(1, int(raw.count() * HOT_KEY_SHARE))
-        hot = hot_keys(raw.where(F.col("bbl") > 0), "bbl", threshold)
     return enrich.analysis_dataset(
         inspections,
         cleaned_lots(spark, tables_dir, as_of_year),
         lot_row_bound=bound,
-        hot_lot_ids=hot,
+        hot_lot_ids=hot_lot_ids(spark, tables_dir, bound),
     )
 
 

@@ -361,3 +361,23 @@ def test_invariants_on_odd_tables(spark, data_dir):
     )
     assert_same_rows([tuple(r) for r in a.collect()],
                      [tuple(r) for r in plans.restaurant_stats(spark, tables).collect()])
+
+
+def test_split_paths_of_name_join_and_coverage_equal_plain(spark, data_dir):
+    from platecheck.operators import audits
+    from platecheck.operators.joins import hot_keys
+    from platecheck.sources.landing import read_inspections, read_lots
+
+    tables = f"{data_dir}/odd"
+    raw = read_inspections(spark, tables)
+    hot = hot_keys(raw.where(F.col("bbl") > 0), "bbl", raw.count() // 200)
+    distinct = clean.distinct_rows(raw)
+    lots = clean.distinct_rows(read_lots(spark, tables))
+    plain = enrich.latest_joined_per_name(distinct, lots)
+    split = enrich.latest_joined_per_name(distinct, lots, lot_row_bound=10**9, hot_lot_ids=hot)
+    assert_same_rows([tuple(r) for r in split.collect()], [tuple(r) for r in plain.collect()])
+    recent = enrich.recent_inspections(clean.clean_inspections(distinct))
+    cleaned = clean.clean_lots(lots)
+    a = audits.unmatched_lot_coverage(recent, cleaned)
+    b = audits.unmatched_lot_coverage(recent, cleaned, lot_row_bound=10**9, hot_lot_ids=hot)
+    assert_same_rows([tuple(r) for r in b.collect()], [tuple(r) for r in a.collect()])

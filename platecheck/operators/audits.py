@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from platecheck.functions.columns import trim_spaces
 from platecheck.operators.enrich import lot_join_key
-from platecheck.operators.joins import left_join_small_side
+from platecheck.operators.joins import MAX_BROADCAST_ROWS, left_join_small_side
 
 
 def lot_bbl_conflicts(distinct_lots: DataFrame) -> DataFrame:
@@ -31,6 +31,7 @@ def unmatched_lot_coverage(
     clean_lots: DataFrame,
     lot_row_bound: int | None = None,
     hot_lot_ids: DataFrame | None = None,
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """Per borough value: rows, rows with a lot id, and rows whose lot id
     matches some cleaned lot (each inspection row counted once however many
@@ -47,6 +48,7 @@ def unmatched_lot_coverage(
         row_bound=lot_row_bound,
         hot=None if hot_lot_ids is None else hot_lot_ids.select(F.col("bbl").alias("_lot_key")),
         spread_by=["camis", "inspection_date", "score"],
+        max_broadcast_rows=max_broadcast_rows,
     )
     return (
         flagged.groupBy("boro")

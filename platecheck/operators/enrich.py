@@ -129,6 +129,7 @@ def latest_joined_per_name(
     lots: DataFrame,
     lot_row_bound: int | None = None,
     hot_lot_ids: DataFrame | None = None,
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """Inspections inner-joined to lots that have an assessed value, reduced
     to the newest row per restaurant name (``dba``; NULL is one group).
@@ -154,9 +155,10 @@ def latest_joined_per_name(
         row_bound=lot_row_bound,
         hot=hot_lot_ids,
         spread_by=INSPECTION_FIELDS,
+        max_broadcast_rows=max_broadcast_rows,
     ).where(F.col("_has_lot")).drop("_has_lot")
     if lot_row_bound is not None:
-        best_lot = broadcast_if_bounded(best_lot, lot_row_bound)
+        best_lot = broadcast_if_bounded(best_lot, lot_row_bound, max_broadcast_rows)
     order = [
         F.col("inspection_date").desc_nulls_last(),
         *ascending(c for c in INSPECTION_FIELDS if c not in ("dba", "inspection_date")),

@@ -19,6 +19,7 @@ from platecheck.plans.store import (
     distinct_table,
     hot_lot_ids,
     lot_row_bound,
+    max_broadcast_rows,
 )
 from platecheck.sources.landing import read_inspections, read_lots
 
@@ -155,7 +156,11 @@ def unmatched_lot_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     recent = enrich.recent_inspections(cleaned_inspections(spark, tables_dir))
     bound = lot_row_bound(spark, tables_dir)
     return audits.unmatched_lot_coverage(
-        recent, cleaned_lots(spark, tables_dir), bound, hot_lot_ids(spark, tables_dir, bound)
+        recent,
+        cleaned_lots(spark, tables_dir),
+        bound,
+        hot_lot_ids(spark, tables_dir, bound),
+        max_broadcast_rows(spark),
     )
 
 

@@ -17,6 +17,7 @@ from platecheck.plans.store import (
     cleaned_lots,
     distinct_table,
     hot_lot_ids,
+    max_broadcast_rows,
     source_version,
 )
 from platecheck.sources.landing import new_location, read_inspections, read_lots, replace_table
@@ -64,6 +65,7 @@ def join_names(
         distinct_lots,
         lot_row_bound=distinct_lots.count(),
         hot_lot_ids=hot_lot_ids,
+        max_broadcast_rows=max_broadcast_rows(distinct_lots.sparkSession),
     )
     replace_table(joined, path)
 

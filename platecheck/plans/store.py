@@ -87,12 +87,22 @@ def lot_row_bound(spark: SparkSession, tables_dir: str) -> int:
     return read_lots(spark, tables_dir).count()
 
 
+# Session setting that overrides how many lot rows may be broadcast.
+MAX_BROADCAST_ROWS_SETTING = "platecheck.join.maxBroadcastRows"
+
+
+def max_broadcast_rows(spark: SparkSession) -> int:
+    """The broadcast bound for lot-side joins: the session setting
+    ``platecheck.join.maxBroadcastRows`` when given, else the default."""
+    return int(spark.conf.get(MAX_BROADCAST_ROWS_SETTING, str(MAX_BROADCAST_ROWS)))
+
+
 def hot_lot_ids(spark: SparkSession, tables_dir: str, row_bound: int) -> DataFrame | None:
     """Lot ids held by more than a small share of the inspection rows, for
     joins whose lot side is too large to broadcast; ``None`` when the lots
     fit a broadcast and no split is needed.  Counted on the raw table, whose
     counts bound those of every cleaned subset."""
-    if row_bound <= MAX_BROADCAST_ROWS:
+    if row_bound <= max_broadcast_rows(spark):
         return None
     raw = read_inspections(spark, tables_dir)
     threshold = max(1, int(raw.count() * HOT_KEY_SHARE))
@@ -118,6 +128,7 @@ def build_analysis(
         cleaned_lots(spark, tables_dir, as_of_year),
         lot_row_bound=bound,
         hot_lot_ids=hot_lot_ids(spark, tables_dir, bound),
+        max_broadcast_rows=max_broadcast_rows(spark),
     )
 
 

@@ -360,3 +360,32 @@ def repeat_violations(df: DataFrame) -> DataFrame:
         F.min("inspection_date").alias("first_repeat"),
         F.max("inspection_date").alias("last_repeat"),
     )
+
+
+def grade_change_after_reinspection(visits: DataFrame) -> DataFrame:
+    """How often a restaurant's letter grade improved, worsened or stayed
+    the same from its previous graded visit, per borough and year of the
+    later visit.
+
+    Input is the visit-grain analysis table (one row per visit, repeated
+    only by the lot join), so each visit's grade is its latest graded row.
+    Grades compare as letters, ``A`` best.  The previous graded visit comes
+    from a window per restaurant, bounded by one visit per day.
+    """
+    graded = (
+        visits.where(F.col("grade").isin("A", "B", "C"))
+        .select("camis", "borough", "inspection_date", "inspection_year", "grade")
+        .distinct()
+    )
+    previous = F.lag("grade").over(Window.partitionBy("camis").orderBy("inspection_date"))
+    paired = graded.withColumn("previous_grade", previous).where(
+        F.col("previous_grade").isNotNull()
+    )
+    change = (
+        F.when(F.col("grade") < F.col("previous_grade"), F.lit("improved"))
+        .when(F.col("grade") > F.col("previous_grade"), F.lit("worsened"))
+        .otherwise(F.lit("same"))
+    )
+    return paired.groupBy("borough", "inspection_year", change.alias("change")).agg(
+        F.count(F.lit(1)).alias("num_visits")
+    )

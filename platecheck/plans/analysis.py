@@ -292,3 +292,8 @@ def score_value_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeat_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Violations cited again at a restaurant's next visit."""
     return reports.repeat_violations(analysis_table(spark, tables_dir))
+
+
+def grade_change_after_reinspection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Grade changes from one graded visit to the next, per borough and year."""
+    return reports.grade_change_after_reinspection(analysis_table(spark, tables_dir, VISIT_GRAIN))

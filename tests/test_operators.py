@@ -381,3 +381,16 @@ def test_split_paths_of_name_join_and_coverage_equal_plain(spark, data_dir):
     a = audits.unmatched_lot_coverage(recent, cleaned)
     b = audits.unmatched_lot_coverage(recent, cleaned, lot_row_bound=10**9, hot_lot_ids=hot)
     assert_same_rows([tuple(r) for r in b.collect()], [tuple(r) for r in a.collect()])
+
+
+def test_grade_changes_between_graded_visits(spark):
+    rows = [
+        _analysis("r", 10, grade="B", date=D(2019, 5, 1)),
+        _analysis("r", 10, grade="A", date=D(2020, 1, 1)),
+        _analysis("r", 10, grade="A", date=D(2020, 1, 1)),  # the same visit joined to two lots
+        _analysis("r", 10, grade=None, date=D(2020, 3, 1)),
+        _analysis("r", 10, grade="C", date=D(2020, 6, 1)),
+        _analysis("s", 10, grade="A", date=D(2020, 2, 1)),
+    ]
+    got = sorted(tuple(r) for r in reports.grade_change_after_reinspection(_analysis_rows(spark, rows)).collect())
+    assert got == [("Queens", 2020, "improved", 1), ("Queens", 2020, "worsened", 1)]

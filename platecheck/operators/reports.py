@@ -18,7 +18,6 @@ from platecheck.functions.columns import (
     anomaly_type,
     rate,
     value_band,
-    value_band_position,
 )
 from platecheck.operators.ordering import ascending, first_per_group
 

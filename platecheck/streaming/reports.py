@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -117,51 +118,80 @@ def deduplicated(spark: SparkSession, location: ReportLocation) -> DataFrame:
 
 # ---------------------------------------------------------- monthly trends
 
+_MONTH_COLUMNS = ["inspection_year", "inspection_month"]
+RECORDS = T.StructType(
+    [
+        *schemas.INSPECTIONS.fields,
+        T.StructField("inspection_year", T.IntegerType(), True),
+        T.StructField("inspection_month", T.IntegerType(), True),
+    ]
+)
+
+
+def _month_code(year: str = "inspection_year", month: str = "inspection_month"):
+    return F.col(year) * 100 + F.col(month)
+
 
 def start_monthly_trends(
-    messages: DataFrame, lots: DataFrame, location: ReportLocation
+    messages: DataFrame,
+    lots: DataFrame,
+    location: ReportLocation,
+    since: dt.date = dt.date(2015, 1, 1),
 ) -> StreamingQuery:
     """Keep the monthly trend report current.
 
-    Spark's state store drops decoded records seen before, so each
-    micro-batch holds only new distinct records.  They become analysis rows
-    (cleaning and the join to cleaned ``lots``), stored partitioned by
-    month, and the report rows of just the months the batch touched are
-    recomputed from all stored rows of those months.  Distinct restaurant
-    counts stay exact, which a streaming aggregation could not give.
+    Only decoded records from ``since`` on can reach the report.  Each
+    micro-batch first collapses its own copies (a distinct, combined
+    map-side), then keeps the records not stored by an earlier batch --
+    compared only with the stored records of the months the batch touches,
+    which are stored partitioned by month -- and stores them.  The report
+    rows of the touched months are then recomputed from all stored records
+    of those months (cleaning, the join to cleaned ``lots``, the monthly
+    aggregation), so distinct restaurant counts stay exact.  Work per batch
+    grows with the touched months, not with the history.
     """
     clean_lots = clean.clean_lots(clean.distinct_rows(lots))
     lot_row_bound = lots.count()
-    fresh_records = decode_inspections(messages, keep=[]).dropDuplicates(INSPECTION_FIELDS)
-    analysis_rows = f"{location.rows}/analysis"
+    records = f"{location.rows}/records"
+    decoded = decode_inspections(messages, keep=[])
 
     def update(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        analysis = enrich.analysis_dataset(
-            clean.clean_inspections(batch), clean_lots, lot_row_bound=lot_row_bound
+        fresh = (
+            batch.where(F.col("inspection_date") >= F.lit(since))
+            .distinct()
+            .withColumn("inspection_year", F.year("inspection_date"))
+            .withColumn("inspection_month", F.month("inspection_date"))
         )
-        stored = f"{analysis_rows}/{BATCH_COLUMN}={batch_id}"
-        # Clustering by month first writes one file per month, not one per
-        # task and month.
-        months = ["inspection_year", "inspection_month"]
-        analysis.repartition(*months).write.mode("overwrite").partitionBy(*months).parquet(stored)
         # The touched months are bounded by the calendar, not by the data.
         touched = [
             row.inspection_year * 100 + row.inspection_month
-            for row in spark.read.parquet(stored)
-            .select("inspection_year", "inspection_month")
-            .distinct()
-            .collect()
+            for row in fresh.select(*_MONTH_COLUMNS).distinct().collect()
         ]
         if not touched:
             return
-        month_code = F.col("inspection_year") * 100 + F.col("inspection_month")
-        rows = read_batches(spark, analysis_rows, schemas.ANALYSIS).where(
-            (F.col(BATCH_COLUMN) <= batch_id) & month_code.isin(touched)
+        stored = read_batches(spark, records, RECORDS).where(_month_code().isin(touched))
+        seen = stored.where(F.col(BATCH_COLUMN) < batch_id).drop(BATCH_COLUMN, *_MONTH_COLUMNS)
+        new = fresh.alias("n").join(
+            seen.alias("s"),
+            on=[F.col(f"n.{c}").eqNullSafe(F.col(f"s.{c}")) for c in INSPECTION_FIELDS],
+            how="left_anti",
+        )
+        new.repartition(*_MONTH_COLUMNS).write.mode("overwrite").partitionBy(*_MONTH_COLUMNS).parquet(
+            f"{records}/{BATCH_COLUMN}={batch_id}"
+        )
+        current = read_batches(spark, records, RECORDS).where(
+            (F.col(BATCH_COLUMN) <= batch_id) & _month_code().isin(touched)
+        )
+        analysis = enrich.analysis_dataset(
+            clean.clean_inspections(current.select(*INSPECTION_FIELDS)),
+            clean_lots,
+            since=since,
+            lot_row_bound=lot_row_bound,
         )
-        write_batch(reports.monthly_trends(rows.drop(BATCH_COLUMN)), location.output, batch_id)
+        write_batch(reports.monthly_trends(analysis), location.output, batch_id)
 
-    return _start(fresh_records, update, location)
+    return _start(decoded, update, location)
 
 
 def monthly_trends(spark: SparkSession, location: ReportLocation) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -162,7 +163,14 @@ def start_monthly_trends(
             .distinct()
             .withColumn("inspection_year", F.year("inspection_date"))
             .withColumn("inspection_month", F.month("inspection_date"))
+            .persist(StorageLevel.MEMORY_AND_DISK)
         )
+        try:
+            _update_months(spark, fresh, batch_id)
+        finally:
+            fresh.unpersist()
+
+    def _update_months(spark: SparkSession, fresh: DataFrame, batch_id: int) -> None:
         # The touched months are bounded by the calendar, not by the data.
         touched = [
             row.inspection_year * 100 + row.inspection_month

@@ -64,7 +64,7 @@ def distinct_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame
     path = _stored.get(key)
     if path is None:
         path = new_location(spark, f"distinct_{name}")
-        clean.distinct_rows(read(spark, tables_dir)).write.mode("overwrite").parquet(path)
+        clean.distinct_rows(read(spark, tables_dir)).write.parquet(path)
         _stored[key] = path
     return spark.read.schema(schema).parquet(path)
 
@@ -133,7 +133,7 @@ def build_analysis(
 
 
 def write_analysis(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return df.sparkSession.read.schema(schemas.ANALYSIS).parquet(path)
 
 

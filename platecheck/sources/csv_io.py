@@ -31,7 +31,7 @@ def export_csv(
     out = df.coalesce(1) if single_file else df
     if single_file and order:
         out = out.sortWithinPartitions(*order)
-    out.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
+    out.write.options(**_WRITE_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

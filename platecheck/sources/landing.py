@@ -75,10 +75,12 @@ def new_location(spark: SparkSession, name: str) -> str:
 
 def replace_table(df: DataFrame, path: str) -> DataFrame:
     """Store a result under ``path`` and return a DataFrame that scans it,
-    so that later steps reuse the stored rows instead of the lineage."""
-    df.write.mode("overwrite").parquet(path)
+    so that later steps reuse the stored rows instead of the lineage.  The
+    path must be new: an existing folder is never written over."""
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
 def append_table(df: DataFrame, path: str) -> None:
+    """Add rows to a landing table; existing files are left as they are."""
     df.write.mode("append").parquet(path)

@@ -1,7 +1,8 @@
 """Structured Streaming ingestion and continuously updated reports.
 
 Every streaming query here is checkpointed.  Sinks written from
-``foreachBatch`` put each micro-batch in its own ``batch_id=N`` folder in
-overwrite mode: if a batch is replayed after a failure it rewrites the same
-folder, so a restart neither loses nor repeats rows.
+``foreachBatch`` are append-only: each attempt at a micro-batch writes a
+fresh folder and then records itself in a commit log, readers keep only
+committed attempts, and a replayed batch that was already committed writes
+nothing, so a restart neither loses nor repeats rows.
 """

@@ -185,9 +185,7 @@ def start_monthly_trends(
             on=[F.col(f"n.{c}").eqNullSafe(F.col(f"s.{c}")) for c in INSPECTION_FIELDS],
             how="left_anti",
         )
-        new.repartition(*_MONTH_COLUMNS).write.mode("overwrite").partitionBy(*_MONTH_COLUMNS).parquet(
-            f"{records}/{BATCH_COLUMN}={batch_id}"
-        )
+        write_batch(new.repartition(*_MONTH_COLUMNS), records, batch_id, partition_by=_MONTH_COLUMNS)
         current = read_batches(spark, records, RECORDS).where(
             (F.col(BATCH_COLUMN) <= batch_id) & _month_code().isin(touched)
         )

@@ -1,7 +1,18 @@
-"""Batch-keyed sinks for ``foreachBatch`` and readers for what they wrote."""
+"""Exactly-once, append-only sinks for ``foreachBatch`` and readers for
+what they wrote.
+
+Each attempt at a micro-batch writes its rows to a fresh folder
+``batch_id=N/attempt=<id>`` and then records ``(batch_id, attempt)`` in the
+folder's ``_commits`` log.  Readers keep only committed attempts, so rows of
+an attempt that died half-way are never seen, and a replay of a batch that
+was already committed writes nothing.  Nothing is ever overwritten or
+deleted.
+"""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -10,21 +21,69 @@ from pyspark.sql.utils import AnalysisException
 from platecheck.operators.ordering import first_per_group
 
 BATCH_COLUMN = "batch_id"
+ATTEMPT_COLUMN = "attempt"
+COMMITS = "_commits"
+_COMMIT_SCHEMA = T.StructType(
+    [
+        T.StructField(BATCH_COLUMN, T.LongType(), False),
+        T.StructField(ATTEMPT_COLUMN, T.StringType(), False),
+    ]
+)
+
+
+def _commits(spark: SparkSession, folder: str) -> DataFrame:
+    try:
+        return spark.read.schema(_COMMIT_SCHEMA).parquet(f"{folder}/{COMMITS}")
+    except AnalysisException:
+        return spark.createDataFrame([], _COMMIT_SCHEMA)
+
+
+def is_committed(spark: SparkSession, folder: str, batch_id: int) -> bool:
+    return not _commits(spark, folder).where(F.col(BATCH_COLUMN) == batch_id).isEmpty()
+
+
+def attempt_path(folder: str, batch_id: int) -> tuple[str, str]:
+    """A fresh folder for one attempt at a batch, and the attempt's id."""
+    attempt = uuid.uuid4().hex
+    return f"{folder}/{BATCH_COLUMN}={batch_id}/{ATTEMPT_COLUMN}={attempt}", attempt
+
+
+def commit(spark: SparkSession, folder: str, batch_id: int, attempt: str) -> None:
+    marker = spark.createDataFrame([(batch_id, attempt)], _COMMIT_SCHEMA)
+    marker.write.mode("append").parquet(f"{folder}/{COMMITS}")
 
 
-def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
-    """Write one micro-batch's rows idempotently under ``folder``."""
-    df.write.mode("overwrite").parquet(f"{folder}/{BATCH_COLUMN}={batch_id}")
+def write_batch(df: DataFrame, folder: str, batch_id: int, partition_by: list[str] | None = None) -> None:
+    """Write one micro-batch's rows under ``folder`` exactly once."""
+    spark = df.sparkSession
+    if is_committed(spark, folder, batch_id):
+        return
+    path, attempt = attempt_path(folder, batch_id)
+    writer = df.write
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    commit(spark, folder, batch_id, attempt)
 
 
 def read_batches(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
-    """All batches written under ``folder``, with a ``batch_id`` column; an
-    empty frame of ``schema`` when nothing has been written yet."""
-    full = T.StructType([*schema.fields, T.StructField(BATCH_COLUMN, T.LongType(), True)])
+    """All committed batches under ``folder``, with a ``batch_id`` column;
+    an empty frame of ``schema`` when nothing has been committed yet."""
+    full = T.StructType(
+        [
+            *schema.fields,
+            T.StructField(BATCH_COLUMN, T.LongType(), True),
+            T.StructField(ATTEMPT_COLUMN, T.StringType(), True),
+        ]
+    )
     try:
-        return spark.read.schema(full).parquet(folder)
+        rows = spark.read.schema(full).parquet(folder)
     except AnalysisException:
-        return spark.createDataFrame([], full)
+        return spark.createDataFrame([], full).drop(ATTEMPT_COLUMN)
+    committed = _commits(spark, folder).dropDuplicates([BATCH_COLUMN])
+    return rows.join(committed, on=[BATCH_COLUMN, ATTEMPT_COLUMN], how="left_semi").drop(
+        ATTEMPT_COLUMN
+    )
 
 
 def latest_per_key(updates: DataFrame, keys: list[str]) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from platecheck.operators.messages import with_rejection_reason
 from platecheck.operators.partitioning import spread_for_parsing
 from platecheck.schemas import MESSAGE_POSITION, MESSAGES
-from platecheck.streaming.sinks import read_batches, write_batch
+from platecheck.streaming.sinks import read_batches, write_batches
 
 BATCH_COUNTS = T.StructType(
     [
@@ -85,20 +85,19 @@ def start_ingest(
             StorageLevel.MEMORY_AND_DISK
         )
         try:
-            if decoder is not None:
-                accepted = classified.where(F.col("reason").isNull()).drop("reason")
-                write_batch(decoder(accepted), location.table, batch_id)
             rejected = classified.where(F.col("reason").isNotNull())
-            write_batch(
-                rejected.select(*MESSAGE_POSITION, "reason", "value"),
-                location.quarantine,
-                batch_id,
-            )
             counts = classified.groupBy("topic").agg(
                 F.count_if(F.col("reason").isNull()).alias("accepted"),
                 F.count_if(F.col("reason").isNotNull()).alias("rejected"),
             )
-            write_batch(counts, location.batches, batch_id)
+            outputs = [
+                (rejected.select(*MESSAGE_POSITION, "reason", "value"), location.quarantine, None),
+                (counts, location.batches, None),
+            ]
+            if decoder is not None:
+                accepted = classified.where(F.col("reason").isNull()).drop("reason")
+                outputs.insert(0, (decoder(accepted), location.table, None))
+            write_batches(location.root, batch_id, outputs)
         finally:
             classified.unpersist()
 
@@ -125,16 +124,16 @@ def run_to_completion(query: StreamingQuery) -> StreamingQuery:
 
 def landed_rows(spark: SparkSession, location: IngestLocation, schema: T.StructType) -> DataFrame:
     """Rows landed so far (the ``batch_id`` column dropped)."""
-    return read_batches(spark, location.table, schema).drop("batch_id")
+    return read_batches(spark, location.table, schema, location.root).drop("batch_id")
 
 
 def quarantined(spark: SparkSession, location: IngestLocation) -> DataFrame:
-    return read_batches(spark, location.quarantine, QUARANTINE).drop("batch_id")
+    return read_batches(spark, location.quarantine, QUARANTINE, location.root).drop("batch_id")
 
 
 def batch_sizes(spark: SparkSession, location: IngestLocation) -> DataFrame:
     """Accepted and rejected messages per micro-batch and topic."""
-    return read_batches(spark, location.batches, BATCH_COUNTS)
+    return read_batches(spark, location.batches, BATCH_COUNTS, location.root)
 
 
 def running_counts(spark: SparkSession, location: IngestLocation) -> DataFrame:

@@ -1,12 +1,13 @@
 """Exactly-once, append-only sinks for ``foreachBatch`` and readers for
 what they wrote.
 
-Each attempt at a micro-batch writes its rows to a fresh folder
-``batch_id=N/attempt=<id>`` and then records ``(batch_id, attempt)`` in the
-folder's ``_commits`` log.  Readers keep only committed attempts, so rows of
-an attempt that died half-way are never seen, and a replay of a batch that
-was already committed writes nothing.  Nothing is ever overwritten or
-deleted.
+Each attempt at a micro-batch writes its rows to fresh folders
+``batch_id=N/attempt=<id>`` (one per output) and then records
+``(batch_id, attempt)`` in a ``_commits`` log.  Readers keep only committed
+attempts, and of a batch committed more than once (a replay after a
+failure, which recomputes the same rows from the same input) exactly one
+attempt.  Rows of an attempt that died half-way are never seen, and nothing
+is ever overwritten or deleted.
 """
 
 from __future__ import annotations
@@ -38,37 +39,35 @@ def _commits(spark: SparkSession, folder: str) -> DataFrame:
         return spark.createDataFrame([], _COMMIT_SCHEMA)
 
 
-def is_committed(spark: SparkSession, folder: str, batch_id: int) -> bool:
-    return not _commits(spark, folder).where(F.col(BATCH_COLUMN) == batch_id).isEmpty()
-
-
-def attempt_path(folder: str, batch_id: int) -> tuple[str, str]:
-    """A fresh folder for one attempt at a batch, and the attempt's id."""
+def write_batches(
+    commit_root: str,
+    batch_id: int,
+    outputs: list[tuple[DataFrame, str, list[str] | None]],
+) -> None:
+    """Write one micro-batch's outputs, each ``(rows, folder, partition
+    columns)``, as one attempt committed once under ``commit_root``."""
     attempt = uuid.uuid4().hex
-    return f"{folder}/{BATCH_COLUMN}={batch_id}/{ATTEMPT_COLUMN}={attempt}", attempt
-
-
-def commit(spark: SparkSession, folder: str, batch_id: int, attempt: str) -> None:
+    for df, folder, partition_by in outputs:
+        writer = df.write
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(f"{folder}/{BATCH_COLUMN}={batch_id}/{ATTEMPT_COLUMN}={attempt}")
+    spark = outputs[0][0].sparkSession
     marker = spark.createDataFrame([(batch_id, attempt)], _COMMIT_SCHEMA)
-    marker.write.mode("append").parquet(f"{folder}/{COMMITS}")
+    marker.write.mode("append").parquet(f"{commit_root}/{COMMITS}")
 
 
 def write_batch(df: DataFrame, folder: str, batch_id: int, partition_by: list[str] | None = None) -> None:
-    """Write one micro-batch's rows under ``folder`` exactly once."""
-    spark = df.sparkSession
-    if is_committed(spark, folder, batch_id):
-        return
-    path, attempt = attempt_path(folder, batch_id)
-    writer = df.write
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    commit(spark, folder, batch_id, attempt)
-
-
-def read_batches(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
-    """All committed batches under ``folder``, with a ``batch_id`` column;
-    an empty frame of ``schema`` when nothing has been committed yet."""
+    """Write one micro-batch's rows under ``folder``, committed there."""
+    write_batches(folder, batch_id, [(df, folder, partition_by)])
+
+
+def read_batches(
+    spark: SparkSession, folder: str, schema: T.StructType, commit_root: str | None = None
+) -> DataFrame:
+    """All committed batches under ``folder`` (committed in
+    ``commit_root``, by default the folder itself), with a ``batch_id``
+    column; an empty frame of ``schema`` when nothing is committed yet."""
     full = T.StructType(
         [
             *schema.fields,
@@ -80,7 +79,7 @@ def read_batches(spark: SparkSession, folder: str, schema: T.StructType) -> Data
         rows = spark.read.schema(full).parquet(folder)
     except AnalysisException:
         return spark.createDataFrame([], full).drop(ATTEMPT_COLUMN)
-    committed = _commits(spark, folder).dropDuplicates([BATCH_COLUMN])
+    committed = _commits(spark, commit_root or folder).dropDuplicates([BATCH_COLUMN])
     return rows.join(committed, on=[BATCH_COLUMN, ATTEMPT_COLUMN], how="left_semi").drop(
         ATTEMPT_COLUMN
     )

@@ -71,6 +71,7 @@ def worst_cuisines(cuisine_report: DataFrame, n: int = 15) -> DataFrame:
 
 
 def cuisine_chart_data(cuisine_report: DataFrame, n: int = 15) -> DataFrame:
+    """The worst cuisines with min-max scaled mean scores."""
     return worst_cuisines(cuisine_report, n).select(
         "position",
         "cuisine",
@@ -98,6 +99,7 @@ def _numbered_violations(violation_counts: DataFrame, n: int) -> DataFrame:
 
 
 def top_violations(violation_counts: DataFrame, n: int = 10) -> DataFrame:
+    """The ten most frequent violation texts, numbered, with restaurants affected."""
     return _numbered_violations(violation_counts, n).drop("is_critical_rate")
 
 
@@ -131,6 +133,7 @@ def borough_rankings(borough_report: DataFrame) -> DataFrame:
 
 
 def borough_chart_data(borough_report: DataFrame) -> DataFrame:
+    """Title-cased boroughs with scaled means, critical percentage, grade shares and three ranks."""
     by_name = F.col("borough").asc()
     return borough_report.select(
         "borough",
@@ -191,6 +194,7 @@ def above_median_bands(property_report: DataFrame) -> DataFrame:
 
 
 def property_chart_data(property_report: DataFrame) -> DataFrame:
+    """Value bands in value order with scaled means and the above-median flag."""
     return property_report.select(
         value_band_position(F.col("property_value_range")).alias("position"),
         "property_value_range",
@@ -238,6 +242,7 @@ def temporal_chart_data(yearly: DataFrame) -> DataFrame:
 
 
 def violation_chart_data(violation_counts: DataFrame, n: int = 10) -> DataFrame:
+    """The ten most frequent violation texts with all their counts."""
     return _numbered_violations(violation_counts, n)
 
 
@@ -262,6 +267,7 @@ def _extremes(report: DataFrame, label: str, value: str):
 
 
 def borough_disparity(borough_report: DataFrame) -> DataFrame:
+    """Upper-cased boroughs with the highest and lowest critical rate, and the gap in points."""
     highest, lowest = _extremes(borough_report, "borough", "critical_violation_rate")
     rate = F.col("critical_violation_rate")
     return (
@@ -277,6 +283,7 @@ def borough_disparity(borough_report: DataFrame) -> DataFrame:
 
 
 def cuisine_spread(cuisine_report: DataFrame) -> DataFrame:
+    """Upper-cased cuisines with the highest and lowest mean score, and the gap."""
     scored = cuisine_report.where(F.col("avg_score").isNotNull())
     highest, lowest = _extremes(scored, "cuisine", "avg_score")
     return (

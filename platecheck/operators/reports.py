@@ -190,6 +190,7 @@ def violation_frequency(df: DataFrame, n: int = 30, label_length: int = 100) ->
 
 
 def violation_label(counts: DataFrame, label_length: int = 100) -> DataFrame:
+    """Violation counts labelled by the first ``label_length`` characters of their text."""
     return counts.select(
         "violation_text",
         F.substr(F.col("violation_text"), F.lit(1), F.lit(label_length)).alias(
@@ -207,6 +208,7 @@ def grouped_outcomes(df: DataFrame, keys: list[str | Column]) -> DataFrame:
 
 
 def borough_monthly_trends(df: DataFrame) -> DataFrame:
+    """Outcomes per borough and calendar month."""
     return grouped_outcomes(
         df.where(F.col("borough").isNotNull()),
         ["borough", "inspection_year", "inspection_month"],
@@ -222,6 +224,7 @@ def borough_monthly_trends(df: DataFrame) -> DataFrame:
 
 
 def zipcode_report(df: DataFrame) -> DataFrame:
+    """Outcomes and grade A share per postal code, with no minimum size."""
     return (
         df.where(F.col("zipcode").isNotNull())
         .groupBy("zipcode")
@@ -230,6 +233,7 @@ def zipcode_report(df: DataFrame) -> DataFrame:
 
 
 def cuisine_borough_matrix(df: DataFrame) -> DataFrame:
+    """Outcomes per cuisine and borough pair."""
     return grouped_outcomes(
         df.where(F.col("cuisine_description").isNotNull() & F.col("borough").isNotNull()),
         ["cuisine_description", "borough"],
@@ -244,6 +248,7 @@ def building_age_report(df: DataFrame, step: int = 10) -> DataFrame:
 
 
 def precinct_report(df: DataFrame) -> DataFrame:
+    """Outcomes and mean retail area per police precinct."""
     return (
         df.where(F.col("policeprct").isNotNull())
         .groupBy("policeprct")
@@ -267,6 +272,7 @@ def chain_report(df: DataFrame, min_locations: int = 2) -> DataFrame:
 
 
 def inspection_type_report(df: DataFrame) -> DataFrame:
+    """Rows, visits, mean score and critical rate per kind of visit."""
     return df.groupBy("inspection_type").agg(
         F.count(F.lit(1)).alias("num_rows"),
         F.count_distinct("camis", "inspection_date").alias("visits"),

@@ -65,83 +65,104 @@ def analysis_data_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cuisine_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cuisines with at least twenty restaurants: mean score, critical rate, grade mix and
+    spread."""
     return reports.cuisine_performance(analysis_table(spark, tables_dir))
 
 
 def borough_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Boroughs by restaurants, rows, mean and median score, critical rate and grade shares."""
     return reports.borough_comparison(analysis_table(spark, tables_dir))
 
 
 def borough_comparison_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The borough comparison with each visit counted once."""
     return reports.borough_comparison(analysis_table(spark, tables_dir, VISIT_GRAIN))
 
 
 def monthly_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, mean score, critical rate and restaurants per calendar month."""
     return reports.monthly_trends(analysis_table(spark, tables_dir))
 
 
 def restaurant_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Restaurants with at least five rows: score statistics and anomaly type."""
     return reports.restaurant_stats(analysis_table(spark, tables_dir))
 
 
 def top_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 500 most critical restaurants whose scores meet an anomaly rule."""
     return reports.top_anomalies(reports.restaurant_stats(analysis_table(spark, tables_dir)))
 
 
 def top_anomalies_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The anomaly list with each visit counted once."""
     stats = reports.restaurant_stats(analysis_table(spark, tables_dir, VISIT_GRAIN))
     return reports.top_anomalies(stats)
 
 
 def anomaly_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Restaurants and mean critical rate per anomaly type, Normal included."""
     return reports.anomaly_type_counts(reports.restaurant_stats(analysis_table(spark, tables_dir)))
 
 
 def property_value_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inspection outcomes per assessed property value band."""
     return reports.property_value_report(analysis_table(spark, tables_dir))
 
 
 def violation_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The thirty most frequent violation texts, labelled by their first 100 characters."""
     return reports.violation_frequency(analysis_table(spark, tables_dir))
 
 
 def borough_monthly_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outcomes per borough and calendar month."""
     return reports.borough_monthly_trends(analysis_table(spark, tables_dir))
 
 
 def zipcode_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outcomes per postal code."""
     return reports.zipcode_report(analysis_table(spark, tables_dir))
 
 
 def cuisine_borough_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outcomes per cuisine and borough."""
     return reports.cuisine_borough_matrix(analysis_table(spark, tables_dir))
 
 
 def building_age_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outcomes per ten-year step of building age at the visit."""
     return reports.building_age_report(analysis_table(spark, tables_dir))
 
 
 def precinct_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outcomes per police precinct of the building's lot."""
     return reports.precinct_report(analysis_table(spark, tables_dir))
 
 
 def chain_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Names shared by several restaurant ids, with their outcomes."""
     return reports.chain_report(analysis_table(spark, tables_dir))
 
 
 def inspection_type_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outcomes per kind of visit."""
     return reports.inspection_type_report(analysis_table(spark, tables_dir))
 
 
 def grade_score_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recorded letter grades against the grade the score implies."""
     return reports.grade_score_mismatch(analysis_table(spark, tables_dir))
 
 
 def restaurant_latest_grade(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each restaurant's most recent letter grade."""
     return reports.restaurant_latest_grade(analysis_table(spark, tables_dir))
 
 
 def visit_score_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each visit's score beside the restaurant's previous visit."""
     return reports.visit_score_history(analysis_table(spark, tables_dir))
 
 
@@ -149,10 +170,12 @@ def visit_score_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def lot_bbl_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lot ids with more than one distinct lot record."""
     return audits.lot_bbl_conflicts(distinct_lots(spark, tables_dir))
 
 
 def unmatched_lot_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per borough, inspection rows without a lot id or a matching lot."""
     recent = enrich.recent_inspections(cleaned_inspections(spark, tables_dir))
     bound = lot_row_bound(spark, tables_dir)
     return audits.unmatched_lot_coverage(
@@ -165,6 +188,7 @@ def unmatched_lot_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def violation_code_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Violation codes audited against the texts they carry."""
     return audits.violation_code_texts(distinct_inspections(spark, tables_dir))
 
 
@@ -180,26 +204,32 @@ def _yearly(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def yearly_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly trends rolled up to years with unweighted monthly means."""
     return _yearly(spark, tables_dir)
 
 
 def borough_grade_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each borough's A, B and C shares as rows."""
     return insights.borough_grade_mix(borough_comparison(spark, tables_dir))
 
 
 def worst_cuisines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fifteen cuisines with the highest (worst) mean score."""
     return insights.worst_cuisines(cuisine_performance(spark, tables_dir))
 
 
 def top_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most frequent violation texts, numbered."""
     return insights.top_violations(_violation_counts(spark, tables_dir))
 
 
 def borough_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Boroughs ranked by mean score, critical rate and restaurant count."""
     return insights.borough_rankings(borough_comparison(spark, tables_dir))
 
 
 def scaled_mean_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Min-max scaled mean scores per chart dimension."""
     return insights.scaled_mean_scores(
         worst_cuisines(spark, tables_dir),
         borough_comparison(spark, tables_dir),
@@ -208,34 +238,42 @@ def scaled_mean_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def above_median_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Value bands whose critical rate is above the bands' median."""
     return insights.above_median_bands(property_value_report(spark, tables_dir))
 
 
 def property_score_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean score of the cheapest value band minus that of the most valuable."""
     return insights.property_score_gap(property_value_report(spark, tables_dir))
 
 
 def borough_disparity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Boroughs with the highest and lowest critical rate and the gap in points."""
     return insights.borough_disparity(borough_comparison(spark, tables_dir))
 
 
 def cuisine_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cuisines with the highest and lowest mean score and the gap."""
     return insights.cuisine_spread(cuisine_performance(spark, tables_dir))
 
 
 def trend_direction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether mean scores improved from the first to the last year, and by how much."""
     return insights.trend_direction(_yearly(spark, tables_dir))
 
 
 def volatile_restaurant_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """High-volatility restaurants within the capped anomaly list."""
     return insights.volatile_restaurant_count(top_anomalies(spark, tables_dir))
 
 
 def most_common_violation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The single most frequent violation text."""
     return insights.most_common_violation(_violation_counts(spark, tables_dir))
 
 
 def key_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The six headline findings as one table of numbers."""
     return insights.key_findings(
         property_score_gap(spark, tables_dir),
         borough_disparity(spark, tables_dir),
@@ -247,22 +285,27 @@ def key_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cuisine_chart_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chart table of the fifteen worst cuisines."""
     return insights.cuisine_chart_data(cuisine_performance(spark, tables_dir))
 
 
 def borough_chart_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chart table of the boroughs."""
     return insights.borough_chart_data(borough_comparison(spark, tables_dir))
 
 
 def temporal_chart_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chart table of the yearly trend with its direction."""
     return insights.temporal_chart_data(_yearly(spark, tables_dir))
 
 
 def property_chart_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chart table of the value bands."""
     return insights.property_chart_data(property_value_report(spark, tables_dir))
 
 
 def violation_chart_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chart table of the ten most frequent violation texts."""
     return insights.violation_chart_data(_violation_counts(spark, tables_dir))
 
 
@@ -270,22 +313,27 @@ def violation_chart_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_restaurants_by_borough(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and estimated distinct restaurants per borough."""
     return estimates.approx_distinct_restaurants(analysis_table(spark, tables_dir))
 
 
 def approx_median_score_by_borough(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """An approximate median score per borough."""
     return estimates.approx_median_score(analysis_table(spark, tables_dir))
 
 
 def approx_top_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The thirty most frequent violation texts with their frequencies, in one scan."""
     return estimates.top_violation_texts(analysis_table(spark, tables_dir))
 
 
 def score_value_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Correlation of score with log10 of assessed value, per borough and overall."""
     return estimates.score_value_correlation(analysis_table(spark, tables_dir))
 
 
 def score_value_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Least-squares line of visit score on log10 of assessed value, per borough."""
     return estimates.score_value_regression(analysis_table(spark, tables_dir, VISIT_GRAIN))
 
 

@@ -125,6 +125,7 @@ def load_reports(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def report_row_counts(spark: SparkSession, run: AnalysisRun) -> DataFrame:
+    """Row counts of a run's six stored reports."""
     counts = [
         spark.read.parquet(run.report(name)).agg(
             F.lit(name).alias("report"), F.count(F.lit(1)).alias("row_count")

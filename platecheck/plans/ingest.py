@@ -49,6 +49,7 @@ def paged_json_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_crawl_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per crawl of the stored feed: pages, records, objects, retries and how it ended."""
     pages, bound = _feed_pages(spark, tables_dir)
     return feed.crawl_summary(pages, MAX_FEED_ROWS, bound)
 

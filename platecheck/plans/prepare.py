@@ -60,6 +60,7 @@ def join_names(
     path: str,
     hot_lot_ids: DataFrame | None = None,
 ) -> None:
+    """Write the newest assessed-lot join row per restaurant name to ``path``."""
     joined = enrich.latest_joined_per_name(
         distinct_inspections,
         distinct_lots,
@@ -103,10 +104,12 @@ def join_coverage(df: DataFrame, column: str, table_name: str) -> DataFrame:
 
 
 def prepare_joined_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest assessed-lot join row per restaurant name."""
     return spark.read.parquet(prepared(spark, tables_dir).joined_names)
 
 
 def preview_joined(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five rows of the joined table, smallest names first."""
     return preview(prepare_joined_names(spark, tables_dir))
 
 

@@ -128,6 +128,7 @@ def landed_rows(spark: SparkSession, location: IngestLocation, schema: T.StructT
 
 
 def quarantined(spark: SparkSession, location: IngestLocation) -> DataFrame:
+    """Rejected messages landed so far, with their reasons."""
     return read_batches(spark, location.quarantine, QUARANTINE, location.root).drop("batch_id")
 
 

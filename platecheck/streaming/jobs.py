@@ -39,18 +39,22 @@ def _message_stream(spark: SparkSession, tables_dir: str, file_name: str) -> Dat
 
 
 def inspection_message_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored inspection messages as a file stream, spread over all cores."""
     return _message_stream(spark, tables_dir, INSPECTION_MESSAGES)
 
 
 def lot_message_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored lot messages as a file stream, spread over all cores."""
     return _message_stream(spark, tables_dir, LOT_MESSAGES)
 
 
 def landing_inspections(messages: DataFrame) -> DataFrame:
+    """Accepted inspection messages as typed landing rows."""
     return decode_inspections(messages, keep=[])
 
 
 def landing_lots(messages: DataFrame) -> DataFrame:
+    """Accepted lot messages as typed landing rows."""
     return decode_lots(messages, keep=[])
 
 
@@ -82,6 +86,7 @@ def ingest_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def streaming_borough_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running decoded-row counts per borough while the inspections topic is consumed."""
     location = reports.ReportLocation(new_location(spark, "borough_counts"))
     stream = inspection_message_stream(spark, tables_dir)
     run_to_completion(reports.start_borough_counts(stream, location))
@@ -89,6 +94,7 @@ def streaming_borough_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def streaming_dedup_inspections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct decoded inspection record once, with its earliest message."""
     location = reports.ReportLocation(new_location(spark, "dedup_inspections"))
     stream = inspection_message_stream(spark, tables_dir)
     run_to_completion(reports.start_deduplicated_landing(stream, location))
@@ -96,6 +102,7 @@ def streaming_dedup_inspections(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def streaming_monthly_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The monthly trend report kept current while inspection messages arrive."""
     location = reports.ReportLocation(new_location(spark, "monthly_trends"))
     stream = inspection_message_stream(spark, tables_dir)
     lots = read_lots(spark, tables_dir)

@@ -78,6 +78,7 @@ def start_borough_counts(messages: DataFrame, location: ReportLocation) -> Strea
 
 
 def borough_counts(spark: SparkSession, location: ReportLocation) -> DataFrame:
+    """The latest count of every borough."""
     return latest_per_key(read_batches(spark, location.output, BOROUGH_COUNTS), ["boro"])
 
 
@@ -114,6 +115,7 @@ def start_deduplicated_landing(messages: DataFrame, location: ReportLocation) ->
 
 
 def deduplicated(spark: SparkSession, location: ReportLocation) -> DataFrame:
+    """The latest version of every landed record."""
     return latest_per_key(read_batches(spark, location.output, DEDUPLICATED), INSPECTION_FIELDS)
 
 
@@ -201,5 +203,6 @@ def start_monthly_trends(
 
 
 def monthly_trends(spark: SparkSession, location: ReportLocation) -> DataFrame:
+    """The latest report row of every month."""
     updates = read_batches(spark, location.output, schemas.MONTHLY_REPORT)
     return latest_per_key(updates, ["inspection_year", "inspection_month"])

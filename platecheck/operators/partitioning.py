@@ -11,7 +11,12 @@ def spread_for_parsing(df: DataFrame, min_partitions: int | None = None) -> Data
     parsing runs on every core instead of on the few tasks a handful of
     large files give.  Input already split at least that finely is returned
     as it is, without a shuffle."""
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the input as it is.
+        return df
+    if current >= target:
         return df
     return df.repartition(target)

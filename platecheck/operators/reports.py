@@ -394,3 +394,32 @@ def grade_change_after_reinspection(visits: DataFrame) -> DataFrame:
     return paired.groupBy("borough", "inspection_year", change.alias("change")).agg(
         F.count(F.lit(1)).alias("num_visits")
     )
+
+
+def reinspection_interval_report(visits: DataFrame, poor_score: int = 28) -> DataFrame:
+    """How quickly a poor visit (score ``poor_score`` or more) is followed by
+    the restaurant's next visit, per borough and year of the poor visit:
+    poor visits, those followed by another visit, and the mean and median
+    days until it.
+
+    Input is the visit-grain analysis table (one row per visit, repeated
+    only by the lot join).  The next visit comes from a window per
+    restaurant, bounded by one visit per day.
+    """
+    distinct_visits = visits.select(
+        "camis", "borough", "inspection_date", "inspection_year", "score"
+    ).distinct()
+    following = F.lead("inspection_date").over(
+        Window.partitionBy("camis").orderBy("inspection_date")
+    )
+    poor = (
+        distinct_visits.withColumn("next_visit", following)
+        .where(F.col("score") >= poor_score)
+        .withColumn("days_to_next", F.datediff("next_visit", "inspection_date"))
+    )
+    return poor.groupBy("borough", "inspection_year").agg(
+        F.count(F.lit(1)).alias("poor_visits"),
+        F.count("next_visit").alias("followed_up"),
+        F.avg("days_to_next").alias("avg_days_to_next"),
+        F.median("days_to_next").alias("median_days_to_next"),
+    )

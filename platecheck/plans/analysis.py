@@ -345,3 +345,8 @@ def repeat_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
 def grade_change_after_reinspection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Grade changes from one graded visit to the next, per borough and year."""
     return reports.grade_change_after_reinspection(analysis_table(spark, tables_dir, VISIT_GRAIN))
+
+
+def reinspection_interval_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days from a visit scored 28 or more to the restaurant's next visit."""
+    return reports.reinspection_interval_report(analysis_table(spark, tables_dir, VISIT_GRAIN))

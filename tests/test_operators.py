@@ -394,3 +394,16 @@ def test_grade_changes_between_graded_visits(spark):
     ]
     got = sorted(tuple(r) for r in reports.grade_change_after_reinspection(_analysis_rows(spark, rows)).collect())
     assert got == [("Queens", 2020, "improved", 1), ("Queens", 2020, "worsened", 1)]
+
+
+def test_reinspection_intervals(spark):
+    rows = [
+        _analysis("r", 30, date=D(2020, 1, 1)),
+        _analysis("r", 30, date=D(2020, 1, 1)),  # the same visit joined to two lots
+        _analysis("r", None, date=D(2020, 1, 11)),
+        _analysis("r", 40, date=D(2020, 2, 1)),
+        _analysis("s", 28, date=D(2020, 5, 1)),
+        _analysis("s", 27, date=D(2020, 5, 5)),
+    ]
+    got = reports.reinspection_interval_report(_analysis_rows(spark, rows)).collect()
+    assert [tuple(r) for r in got] == [("Queens", 2020, 3, 2, 7.0, 7.0)]

@@ -69,51 +69,95 @@ def page_bodies(pages: DataFrame, read: DataFrame, page_row_bound: int | None =
     )
 
 
-def feed_elements(
-    pages: DataFrame, max_rows: int = 500_000, page_row_bound: int | None = None
-) -> DataFrame:
-    """One row per array element of the pages read, object or not, with its
-    feed position (page offset + index); positions from ``max_rows`` on are
-    dropped.  ``element`` is the element's JSON text and ``record`` the
-    parsed value."""
+def _page_elements(pages: DataFrame, page_row_bound: int | None) -> DataFrame:
+    """Every array element of the pages read, with its feed position, JSON
+    text and whether it is an object.
+
+    A page is parsed twice: as ``array<variant>``, which types every
+    element exactly, and as ``array<string>``, which keeps objects and
+    arrays as the text sent.  The typed parse of a whole page fails when
+    one of its objects repeats a key; the elements of such a page are then
+    classified from their text (valid JSON starting with ``{`` is an
+    object), so the page is never lost.  A string element whose content is
+    itself valid JSON is the one case that text alone cannot tell apart.
+    """
     bodies = page_bodies(pages, pages_read(pages), page_row_bound)
-    # Objects and arrays keep their text as sent (number formatting
-    # included); scalars are rendered from the parsed value so that a
-    # string keeps its quotes and JSON null reads 'null'.
-    texts = F.from_json("body", "array<string>").alias("text")
-    values = F.from_json("body", "array<variant>").alias("record")
-    exploded = bodies.select(
+    parsed = bodies.select(
+        "dataset",
+        "run_id",
+        "page_offset",
+        F.from_json("body", "array<string>").alias("texts"),
+        F.from_json("body", "array<variant>").alias("typed"),
+    )
+    # Page-level values are settled before the explode, so the exploded
+    # rows carry only small columns and never the page itself.
+    zipped = parsed.select(
+        "dataset",
+        "run_id",
+        "page_offset",
+        F.col("typed").isNotNull().alias("_typed"),
+        F.arrays_zip(
+            F.col("texts").alias("text"),
+            F.coalesce(
+                F.col("typed"),
+                F.array_repeat(F.lit(None).cast("variant"), F.size("texts")),
+            ).alias("record"),
+        ).alias("_elements"),
+    )
+    exploded = zipped.select(
         "dataset",
         "run_id",
         "page_offset",
-        F.posexplode(F.arrays_zip(texts, values)).alias("index", "element"),
+        "_typed",
+        F.posexplode("_elements").alias("index", "element"),
     )
+    text = F.col("element.text")
     record = F.col("element.record")
-    container = F.schema_of_variant(record).rlike("^(OBJECT|ARRAY)")
+    kind = F.schema_of_variant(record)
+    valid_text = F.coalesce(
+        F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False)
+    )
+    raw_json = valid_text & ~F.startswith(text, F.lit('"'))
+    quoted = F.regexp_extract(F.to_json(F.array(text)), r"^\[(.*)\]$", 1)
+    exact_text = F.when(kind.rlike("^(OBJECT|ARRAY)"), text).otherwise(F.to_json(record))
+    text_only = F.when(text.isNull(), F.lit("null")).when(raw_json, text).otherwise(quoted)
     return exploded.select(
         "dataset",
         "run_id",
+        "page_offset",
         (F.col("page_offset") + F.col("index")).alias("position"),
-        F.when(container, F.col("element.text")).otherwise(F.to_json(record)).alias("element"),
-        record.alias("record"),
-    ).where(F.col("position") < max_rows)
+        F.when(F.col("_typed"), exact_text).otherwise(text_only).alias("element"),
+        F.when(F.col("_typed"), F.startswith(kind, F.lit("OBJECT")))
+        .otherwise(raw_json & F.startswith(text, F.lit("{")))
+        .alias("is_object"),
+    )
 
 
-def is_object(record) -> F.Column:
-    return F.startswith(F.schema_of_variant(record), F.lit("OBJECT"))
+def feed_elements(
+    pages: DataFrame, max_rows: int = 500_000, page_row_bound: int | None = None
+) -> DataFrame:
+    """One row per array element of the pages read, object or not, with its
+    feed position (page offset + index); positions from ``max_rows`` on are
+    dropped.  ``element`` is the element's JSON text (objects and arrays as
+    sent) and ``is_object`` tells objects apart."""
+    return _page_elements(pages, page_row_bound).where(F.col("position") < max_rows).drop(
+        "page_offset"
+    )
 
 
 def topic_records(elements: DataFrame, key_field: str | None) -> DataFrame:
     """Object elements as messages: ``value`` is the object as UTF-8 JSON;
     ``key`` is the UTF-8 of the ``key_field`` string (empty bytes when it
     is missing or not a string), or NULL for an unkeyed topic."""
-    objects = elements.where(is_object(F.col("record")))
+    objects = elements.where(F.col("is_object"))
     if key_field is None:
         key = F.lit(None).cast("binary")
     else:
-        field = F.variant_get(F.col("record"), f"$.{key_field}", "variant")
+        # A struct parse takes the last value of a repeated field and types
+        # just this one field.
+        field = F.from_json(F.col("element"), f"`{key_field}` variant").getField(key_field)
         is_text = F.schema_of_variant(field) == "STRING"
-        text = F.variant_get(F.col("record"), f"$.{key_field}", "string")
+        text = F.variant_get(field, "$", "string")
         key = F.when(is_text, F.encode(text, "UTF-8")).otherwise(F.encode(F.lit(""), "UTF-8"))
     return objects.select(
         "run_id",
@@ -128,29 +172,22 @@ def crawl_summary(
 ) -> DataFrame:
     """Per crawl: pages read, elements kept under the cap, object elements,
     retries, and how it ended (empty page, cap, or short page)."""
-    bodies = page_bodies(pages, pages_read(pages), page_row_bound)
-    elements = F.from_json("body", "array<variant>")
-    length = F.size(elements)
-    room = F.greatest(F.lit(0), F.lit(max_rows) - F.col("page_offset"))
-    kept_objects = F.size(
-        F.filter(
-            elements,
-            lambda element, index: (index < room)
-            & F.startswith(F.schema_of_variant(element), F.lit("OBJECT")),
+    read = pages_read(pages)
+    kept = F.col("position") < max_rows
+    per_page = (
+        _page_elements(pages, page_row_bound)
+        .groupBy(*PAGE_KEYS)
+        .agg(
+            F.count_if(kept).alias("kept"),
+            F.count_if(~kept).alias("dropped"),
+            F.count_if(kept & F.col("is_object")).alias("objects"),
         )
     )
-    per_page = bodies.select(
-        *RUN_KEYS,
-        "retries",
-        "end_offset",
-        F.least(length, room).alias("kept"),
-        (length - F.least(length, room)).alias("dropped"),
-        kept_objects.alias("objects"),
-    )
-    return per_page.groupBy(*RUN_KEYS).agg(
+    pages_with_counts = read.join(per_page, on=PAGE_KEYS, how="left")
+    return pages_with_counts.groupBy(*RUN_KEYS).agg(
         F.count(F.lit(1)).alias("pages"),
-        F.sum("kept").cast("bigint").alias("records"),
-        F.sum("objects").cast("bigint").alias("objects"),
+        F.coalesce(F.sum("kept"), F.lit(0)).cast("bigint").alias("records"),
+        F.coalesce(F.sum("objects"), F.lit(0)).cast("bigint").alias("objects"),
         F.sum("retries").cast("bigint").alias("retries"),
         F.when(F.max("end_offset").isNotNull(), F.lit("empty_page"))
         .when(F.sum("dropped") > 0, F.lit("cap"))

@@ -135,3 +135,21 @@ def test_failed_page_after_the_end_is_never_read(spark):
         ("lots", 1, 4, 2, 1, 500, None, '{"code": "error"}'),
     ]
     assert feed.feed_elements(_made_up_pages(spark, rows)).count() == 1
+
+
+def test_page_with_a_repeated_key_is_kept_whole(spark):
+    # Made-up feed page: one object repeats a key, beside other element kinds.
+    body = '[{"camis": "1", "camis": "2", "n": 1.50}, {"camis": 7}, "text", "{not json", 7, null, [1]]'
+    rows = [("inspections", 3, 0, 10, 1, 200, None, body), ("inspections", 3, 10, 10, 1, 200, None, "[]")]
+    pages = _made_up_pages(spark, rows)
+    got = sorted(
+        (r.position, json.loads(r.element), r.is_object) for r in feed.feed_elements(pages).collect()
+    )
+    assert [g[1] for g in got] == [
+        {"camis": "2", "n": 1.5}, {"camis": 7}, "text", "{not json", 7, None, [1]
+    ]
+    assert [g[2] for g in got] == [True, True, False, False, False, False, False]
+    records = feed.topic_records(feed.feed_elements(pages), "camis").orderBy("position").collect()
+    assert [bytes(r.key) for r in records] == [b"2", b""]
+    summary = feed.crawl_summary(pages).collect()[0]
+    assert (summary.pages, summary.records, summary.objects, summary.ended_by) == (2, 7, 2, "empty_page")

@@ -67,3 +67,35 @@ def test_decoding_matches_rules(spark, objects):
                 assert float(a) == float(b)
             else:
                 assert a == b, (obj, j, a, b)
+
+
+plain_strings = st.text(alphabet=st.sampled_from(list("xyzXYZé -/")), min_size=0, max_size=6)
+elements = st.recursive(
+    st.one_of(st.none(), st.booleans(), st.integers(-1000, 1000), plain_strings),
+    lambda inner: st.one_of(
+        st.lists(inner, max_size=3),
+        st.dictionaries(st.sampled_from(["camis", "a", "b"]), inner, max_size=3),
+    ),
+    max_leaves=6,
+)
+
+
+@SETTINGS
+@given(st.lists(elements, min_size=0, max_size=25), st.booleans())
+def test_feed_elements_match_python_with_and_without_repeated_keys(spark, items, repeat_key):
+    from platecheck.operators import feed
+    from platecheck.schemas import FEED_PAGES
+
+    body = json.dumps(items)
+    expected = list(items)
+    if repeat_key:
+        # A made-up record that repeats a key; the last value wins.
+        body = '[{"camis": "1", "camis": "2"}' + ("," if items else "") + body[1:]
+        expected = [{"camis": "2"}, *items]
+    pages = spark.createDataFrame(
+        [("inspections", 1, 0, 100, 1, 200, None, body), ("inspections", 1, 100, 100, 1, 200, None, "[]")],
+        FEED_PAGES,
+    )
+    got = sorted((r.position, r.element, r.is_object) for r in feed.feed_elements(pages).collect())
+    assert [json.loads(e) for _, e, _ in got] == expected
+    assert [o for _, _, o in got] == [isinstance(x, dict) for x in expected]

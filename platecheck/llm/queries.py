@@ -9,7 +9,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platecheck.llm import decontamination, language_model, packing, token_counts
+from platecheck.llm import (
+    decontamination,
+    embeddings,
+    language_model,
+    line_dedup,
+    near_duplicates,
+    packing,
+    quality,
+    token_counts,
+    toxicity,
+)
 from platecheck.sources.landing import read_table
 
 CONTEXT_TOKENS = 1024
@@ -45,3 +55,48 @@ def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = language_model.score_documents(docs.withColumn("train", ~held_out))
     columns = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
     return scored.select("doc_id", (~F.col("train")).alias("held_out"), *columns)
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's group of near duplicates."""
+    return near_duplicates.near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding's near duplicates of the same label, and which vector
+    represents their group."""
+    return embeddings.near_duplicate_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def documents_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that many sources share."""
+    docs = read_table(spark, tables_dir, "documents")
+    return line_dedup.remove_boilerplate(docs, removed="n_removed").select("doc_id", "text", "n_removed")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's quality, and whether it is good enough to keep."""
+    docs = read_table(spark, tables_dir, "documents")
+    scored = quality.score_quality(docs, quality.fit_quality(docs))
+    return scored.withColumn("keep", F.col("quality") >= 0.5)
+
+
+#: Words that mark the kinds of abuse in documents labelled toxic.
+INSULTS = ["clown", "idiot", "loser", "moron", "stupid"]
+CONTEMPT = ["disgusting", "pathetic", "scum", "trash", "worthless"]
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's probabilities of insults, contempt and toxicity,
+    learnt from a bounded sample of the labelled documents."""
+    docs, labels = (read_table(spark, tables_dir, name) for name in ("documents", "labels"))
+    labels = labels.where("toxic is not null").select("doc_id", "toxic")
+    share = min(1.0, toxicity.SAMPLE_ROWS / max(1, labels.count()))
+    chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000) + 1)
+    chosen = F.broadcast(chosen.limit(toxicity.SAMPLE_ROWS))
+    examples = docs.select("doc_id", "text").join(chosen, "doc_id")
+    for name, words in (("insult", INSULTS), ("contempt", CONTEMPT)):
+        examples = examples.withColumn(name, (F.col("toxic") == 1) & F.col("text").rlike(rf"(?i)\b({'|'.join(words)})\b"))
+    examples = examples.withColumn("toxicity", F.col("toxic") == 1)
+    chain = toxicity.fit_chain(examples, ["insult", "contempt", "toxicity"])
+    return toxicity.score_chain(docs, chain).withColumn("toxic", F.col("toxicity") >= 0.5)

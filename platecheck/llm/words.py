@@ -82,8 +82,8 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[ends[0] : ends[-1]], ends - ends[0]
 
 
-def hash_words(texts: pa.Array, separators: bytes = WHITESPACE) -> Words:
-    """Hash every word of every text.  Memory beyond the result is bounded
+def hash_words(texts: pa.Array, separators: bytes = WHITESPACE, prefix: int | None = None) -> Words:
+    """Hash every word of every text, or its first ``prefix`` bytes.  Memory beyond the result is bounded
     by a slice of the bytes, however long a text is."""
     data, ends = text_bytes(texts)
     codes = _codes(separators)
@@ -107,6 +107,8 @@ def hash_words(texts: pa.Array, separators: bytes = WHITESPACE) -> Words:
         sums = np.zeros(size + 1, np.uint64)
         np.cumsum(codes[data[low : low + size]] * powers[:size], out=sums[1:])
         a, b = starts[done:upto] - low, lasts[done:upto] - low + 1
+        if prefix:
+            b = np.minimum(b, a + prefix)
         hashes[done:upto] = (sums[b] - sums[a]) * inverses[a]
         done = upto
     return Words(mix(hashes), np.searchsorted(starts, ends).astype(np.int64))

@@ -165,7 +165,8 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     groups = connected_components(keyed.join(shared, "key").select("a", F.col("id").alias("b")))
     sizes = groups.groupBy(F.col("component").alias("tile")).agg(F.count("*").alias("members"))
     groups = groups.withColumnRenamed("component", "tile").join(sizes, "tile")
-    members = texts.join(groups.withColumnRenamed("id", "doc_id"), "doc_id")
+    # The grouped documents grow with the corpus, so they are never broadcast.
+    members = texts.join(groups.withColumnRenamed("id", "doc_id").hint("merge"), "doc_id")
     members = members.mapInArrow(_with_shingles, "doc_id long, tile long, members long, shingles binary")
     tiles = _tiles(members.where(F.octet_length("shingles") > 0), percent)
 

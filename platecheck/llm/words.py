@@ -87,7 +87,7 @@ def hash_words(texts: pa.Array, separators: bytes = WHITESPACE, prefix: int | No
     by a slice of the bytes, however long a text is."""
     data, ends = text_bytes(texts)
     codes = _codes(separators)
-    inside = codes[data] != 0
+    inside = (codes != 0)[data]
     first = inside.copy()
     first[1:] &= ~inside[:-1]
     begins = ends[:-1][ends[:-1] < len(data)]

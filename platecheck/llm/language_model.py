@@ -35,6 +35,7 @@ from platecheck.llm.ngram_trie import ABSENT, NgramTrie, probability, quantise
 from platecheck.llm.storage import stored
 from platecheck.llm.words import by_size, hash_words
 
+BLOCK_BYTES = 8 << 20
 _END = np.uint64(1)
 _BASE = 1 << 20  # n-grams are numbers in this base; common words are fewer
 
@@ -51,7 +52,7 @@ def _from_planes(data: bytes, kind: str) -> np.ndarray:
 
 
 def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in by_size(batches):
+    for batch in by_size(batches, most=BLOCK_BYTES):
         words = hash_words(batch["text"])
         hashes = np.insert(words.hashes, words.bounds[1:], _END)
         lengths = words.counts + 1

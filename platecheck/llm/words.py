@@ -124,7 +124,7 @@ def hash_windows(words: np.ndarray, size: int) -> np.ndarray:
     return mix(total)
 
 
-def by_size(batches: Iterable[pa.RecordBatch], column: str = "text", most: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def by_size(batches: Iterable[pa.RecordBatch], column: str = "text", most: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """Views of the batches that hold up to ``most`` bytes of text each, or
     a single longer text."""
     for batch in batches:

@@ -81,7 +81,10 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     revisits = records.where("kind = 'revisit'").drop("payload", "kind").dropDuplicates(["record_id"])
     revisits = revisits.join(found, "record_id").withColumnRenamed("headers", "new")
     responses = records.where("kind = 'response'").select(F.col("record_id").alias("response_id"), "headers", "payload")
-    joined = revisits.join(responses.dropDuplicates(["response_id"]), "response_id", "left")
+    # Revisits without a response would all meet in one task under a null key.
+    key = F.coalesce("response_id", F.concat(F.lit("none for "), "record_id"))
+    responses = responses.dropDuplicates(["response_id"]).withColumnRenamed("response_id", "key")
+    joined = revisits.withColumn("key", key).join(responses, "key", "left")
 
     def differ(name: str) -> Column:
         old, new = (F.regexp_replace(F.element_at(c, name), "^W/", "") for c in ("headers", "new"))

@@ -4,7 +4,8 @@ A message value is accepted when it is non-NULL, valid UTF-8 and holds
 exactly one JSON value whose top level is an object.  Validation uses
 Spark's JSON functions only: wrapping the text in brackets and asking for
 the array length makes the parser reject trailing text (``{"a":1} x``) and
-a second value (``{"a":1}{"b":2}``), while it still accepts objects that
+a second value (``{"a":1}{"b":2}``); using it as the only field of an object
+rejects text that closes the brackets itself (``{"a":1}]``).  Both still accept objects that
 repeat a field name, which extraction resolves to the last value.
 """
 
@@ -18,6 +19,9 @@ INVALID_UTF8 = "invalid_utf8"
 MALFORMED_JSON = "malformed_json"
 NOT_OBJECT = "not_object"
 
+_NUMBER = r"^[ \t\n\r]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[ \t\n\r]*$"
+# How the parser writes a number that has a fraction or an exponent.
+_REWRITTEN_NUMBER = r"^-?[0-9]+\.[0-9]+(E-?[0-9]+)?$"
 _OBJECT_START = r"^[ \t\n\r]*\{"
 _ISO_DATE_PREFIX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
@@ -32,24 +36,43 @@ def rejection_reason(value: Column) -> Column:
     The first reason that applies wins."""
     text = value_text(value)
     json_values = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
+    keys = F.size(F.json_object_keys(F.concat(F.lit('{"k":'), text, F.lit("}"))))
+    one_value = F.coalesce((json_values == 1) & (keys == 1), F.lit(False))
     return (
         F.when(value.isNull(), F.lit(NULL_VALUE))
         .when(~F.is_valid_utf8(text), F.lit(INVALID_UTF8))
-        .when(F.coalesce(json_values, F.lit(0)) != 1, F.lit(MALFORMED_JSON))
+        .when(~one_value, F.lit(MALFORMED_JSON))
         .when(~text.rlike(_OBJECT_START), F.lit(NOT_OBJECT))
     )
 
 
+def _number(text: Column) -> Column:
+    """Casting alone would also take Java's suffixes, as in ``12d``."""
+    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
+
+
+def number_as_written(parsed: Column, value: Column, field: str) -> Column:
+    """The text of ``field``, with a bare number as the message has it.  The
+    parser writes such numbers anew (``12.50`` as ``12.5``), so the original
+    is looked up where its result looks like one."""
+    bare = F.regexp_extract_all(
+        value, F.lit(f'"{field}"[ \\t\\n\\r]*:[ \\t\\n\\r]*(-?[0-9][0-9.eE+-]*)'), F.lit(1)
+    )
+    last = F.try_element_at(bare, F.lit(-1))
+    same = last.try_cast("double") == parsed.try_cast("double")
+    return F.when(parsed.rlike(_REWRITTEN_NUMBER) & same, last).otherwise(parsed)
+
+
 def json_integer(text: Column, integer_type: str = "int") -> Column:
     """A JSON number or numeric string rounded half away from zero; NULL for
     anything else or for values out of range."""
-    return F.round(text.try_cast("double")).try_cast(integer_type)
+    return F.round(_number(text)).try_cast(integer_type)
 
 
 def json_double(text: Column) -> Column:
     """A JSON number or numeric string as a double; NaN and infinities and
     anything non-numeric give NULL."""
-    number = text.try_cast("double")
+    number = _number(text)
     finite = ~F.isnan(number) & (F.abs(number) != F.lit(float("inf")))
     return F.when(finite, number)
 

@@ -82,11 +82,20 @@ def _page_elements(pages: DataFrame, page_row_bound: int | None) -> DataFrame:
     itself valid JSON is the one case that text alone cannot tell apart.
     """
     bodies = page_bodies(pages, pages_read(pages), page_row_bound)
+    damaged = F.raise_error(
+        F.format_string(
+            "feed page %s run %s offset %s is not a JSON array", "dataset", "run_id", "page_offset"
+        )
+    )
+    # The status comes from the pages read, which keeps the check from being
+    # pushed below the join to pages that were never read.
+    is_array = F.json_array_length("body").isNotNull() | (F.col("status") != 200)
+    texts = F.from_json("body", "array<string>")
     parsed = bodies.select(
         "dataset",
         "run_id",
         "page_offset",
-        F.from_json("body", "array<string>").alias("texts"),
+        F.when(is_array, texts).otherwise(damaged.cast("array<string>")).alias("texts"),
         F.from_json("body", "array<variant>").alias("typed"),
     )
     # Page-level values are settled before the explode, so the exploded
@@ -134,15 +143,14 @@ def _page_elements(pages: DataFrame, page_row_bound: int | None) -> DataFrame:
 
 
 def feed_elements(
-    pages: DataFrame, max_rows: int = 500_000, page_row_bound: int | None = None
+    pages: DataFrame, max_rows: int | None = None, page_row_bound: int | None = None
 ) -> DataFrame:
     """One row per array element of the pages read, object or not, with its
     feed position (page offset + index); positions from ``max_rows`` on are
-    dropped.  ``element`` is the element's JSON text (objects and arrays as
+    dropped if it is given.  ``element`` is the element's JSON text (objects and arrays as
     sent) and ``is_object`` tells objects apart."""
-    return _page_elements(pages, page_row_bound).where(F.col("position") < max_rows).drop(
-        "page_offset"
-    )
+    elements = _page_elements(pages, page_row_bound).drop("page_offset")
+    return elements if max_rows is None else elements.where(F.col("position") < max_rows)
 
 
 def topic_records(elements: DataFrame, key_field: str | None) -> DataFrame:
@@ -168,12 +176,12 @@ def topic_records(elements: DataFrame, key_field: str | None) -> DataFrame:
 
 
 def crawl_summary(
-    pages: DataFrame, max_rows: int = 500_000, page_row_bound: int | None = None
+    pages: DataFrame, max_rows: int | None = None, page_row_bound: int | None = None
 ) -> DataFrame:
     """Per crawl: pages read, elements kept under the cap, object elements,
     retries, and how it ended (empty page, cap, or short page)."""
     read = pages_read(pages)
-    kept = F.col("position") < max_rows
+    kept = F.lit(True) if max_rows is None else F.col("position") < max_rows
     per_page = (
         _page_elements(pages, page_row_bound)
         .groupBy(*PAGE_KEYS)

@@ -16,6 +16,7 @@ from platecheck.functions.json import (
     json_date,
     json_double,
     json_integer,
+    number_as_written,
     rejection_reason,
     value_text,
 )
@@ -67,7 +68,8 @@ def _decoded_fields(value: Column, fields: list[str], conversions: dict) -> list
     for name in fields:
         text = parsed.getField(name)
         convert = conversions.get(name)
-        out.append((convert(text) if convert else text).alias(name))
+        text = convert(text) if convert else number_as_written(text, value_text(value), name)
+        out.append(text.alias(name))
     return out
 
 

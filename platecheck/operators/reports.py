@@ -338,32 +338,27 @@ def visit_score_history(df: DataFrame) -> DataFrame:
 def repeat_violations(df: DataFrame) -> DataFrame:
     """Violations a restaurant was cited for again at its next visit.
 
-    The rows are partitioned once by restaurant; every later step keys on
-    the restaurant too, so the deduplication, the visit numbering (a
-    window per restaurant), the match of each text at visit k with the same
-    text at visit k + 1, and the final count all reuse that one shuffle.
-    A restaurant has at most one visit per day, so its partition is bounded
-    by the calendar.  The match is an equi-join on ``(camis, text, k)``,
-    unique on both sides, so no group pairs its rows with each other.  One
-    row per restaurant and text that repeated: how many consecutive-visit
-    repeats, and the visit dates of the first and last repeat.
+    Repeated rows go first, combined before they are shuffled.  Visits are
+    then numbered within each restaurant, and a text repeats where the visit
+    that last had it is the one before.  A restaurant has at most one visit
+    per day, so its rows are bounded by the calendar.  One row per restaurant
+    and text that repeated: how many consecutive-visit repeats, and the visit
+    dates of the first and last repeat.
     """
-    by_restaurant = df.select("camis", "inspection_date", "violation_description").repartition(
-        "camis"
-    )
+    cited = df.select("camis", "inspection_date", "violation_description").distinct()
     visits = Window.partitionBy("camis").orderBy("inspection_date")
-    numbered = by_restaurant.distinct().withColumn("visit_no", F.dense_rank().over(visits))
-    cited = numbered.where(F.col("violation_description").isNotNull())
-    earlier = cited.select(
-        "camis",
-        "violation_description",
-        (F.col("visit_no") + 1).alias("visit_no"),
-    )
-    repeated = cited.join(earlier, on=["camis", "violation_description", "visit_no"], how="inner")
-    return repeated.groupBy("camis", "violation_description").agg(
-        F.count(F.lit(1)).alias("repeats"),
-        F.min("inspection_date").alias("first_repeat"),
-        F.max("inspection_date").alias("last_repeat"),
+    same_text = Window.partitionBy("camis", "violation_description").orderBy("visit_no")
+    numbered = cited.withColumn("visit_no", F.dense_rank().over(visits))
+    numbered = numbered.where(F.col("violation_description").isNotNull() & F.col("camis").isNotNull())
+    repeated = numbered.withColumn("earlier", F.lag("visit_no").over(same_text))
+    return (
+        repeated.where(F.col("earlier") == F.col("visit_no") - 1)
+        .groupBy("camis", "violation_description")
+        .agg(
+            F.count(F.lit(1)).alias("repeats"),
+            F.min("inspection_date").alias("first_repeat"),
+            F.max("inspection_date").alias("last_repeat"),
+        )
     )
 
 

@@ -10,15 +10,18 @@ recompute it nor depend on executors that may since have been lost.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platecheck import schemas
 from platecheck.operators import clean, enrich
 from platecheck.operators.joins import HOT_KEY_SHARE, MAX_BROADCAST_ROWS, hot_keys
-from platecheck.sources.landing import new_location, read_inspections, read_lots
+from platecheck.sources.landing import (
+    new_location,
+    read_inspections,
+    read_lots,
+    table_path,
+)
 
 VIOLATION_GRAIN = "violation"
 VISIT_GRAIN = "visit"
@@ -28,16 +31,16 @@ _stored: dict[tuple, str] = {}
 
 
 def source_version(spark: SparkSession, tables_dir: str, names: tuple[str, ...]) -> str:
-    """A digest of the files that currently make up the named landing
-    tables.  Appending to a table adds files with new names, so a stored
-    result keyed by this digest is rebuilt once its inputs have changed."""
-    digest = hashlib.sha256()
+    """A digest of the paths, lengths and modification times of the files
+    that currently make up the named landing tables, so that a stored result
+    keyed by it is rebuilt once a file is added or replaced.  The files are
+    hashed by the executors, without being read."""
+    versions = []
     for name in names:
-        read, _ = _LANDING[name]
-        for path in sorted(read(spark, tables_dir).inputFiles()):
-            digest.update(path.encode("utf-8"))
-            digest.update(b"\0")
-    return digest.hexdigest()
+        files = spark.read.format("binaryFile").load(table_path(tables_dir, name))
+        entry = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+        versions.append(str(files.agg(F.count(F.lit(1)), F.sum(entry)).first()))
+    return " ".join(versions)
 
 
 def _key(spark: SparkSession, tables_dir: str, names: tuple[str, ...], *rest) -> tuple:

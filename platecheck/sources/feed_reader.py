@@ -4,7 +4,7 @@ The feed answers ``limit`` / ``offset`` requests with a JSON array of
 records.  The reader plans ``concurrency`` partitions; partition ``k``
 requests pages ``k, k + concurrency, ...`` in turn on an executor, pausing
 between requests so that the feed's rate limit holds, and stops at its
-first empty page (every later page is empty too) or at the row cap.  A
+first empty page (every later page is empty too) or at a row cap, if one is set.  A
 throttled request is retried in place after a growing pause; any other
 failed request, or a page that is not a JSON array, fails the task, so
 Spark retries it.  Rows are ``(position, element)``: the feed position
@@ -51,7 +51,7 @@ class _PagedReader(DataSourceReader):
     def __init__(self, options: dict):
         self.url = options["url"]
         self.page_size = int(options.get("page_size", 5000))
-        self.max_rows = int(options.get("max_rows", 500_000))
+        self.max_rows = float(options.get("max_rows", "inf"))
         self.concurrency = max(1, int(options.get("concurrency", 4)))
         self.pause = float(options.get("pause_seconds", 1.0))
         self.timeout = float(options.get("timeout_seconds", 60))
@@ -60,8 +60,8 @@ class _PagedReader(DataSourceReader):
         self.backoff = float(options.get("backoff_seconds", 2.0))
 
     def partitions(self):
-        pages = -(-self.max_rows // self.page_size)
-        return [_Slice(k) for k in range(min(self.concurrency, max(pages, 1)))]
+        pages = max(1, self.max_rows / self.page_size)
+        return [_Slice(k) for k in range(self.concurrency) if k < pages]
 
     def _fetch(self, offset: int) -> list:
         """One page; a throttled request (HTTP 429 or 503) is retried after
@@ -119,7 +119,7 @@ def read_paged_feed(
     spark: SparkSession,
     url: str,
     page_size: int = 5000,
-    max_rows: int = 500_000,
+    max_rows: int | None = None,
     concurrency: int = 4,
     pause_seconds: float = 1.0,
     order: str | None = None,
@@ -130,10 +130,11 @@ def read_paged_feed(
         spark.read.format(FORMAT)
         .option("url", url)
         .option("page_size", str(page_size))
-        .option("max_rows", str(max_rows))
         .option("concurrency", str(concurrency))
         .option("pause_seconds", str(pause_seconds))
     )
+    if max_rows is not None:
+        reader = reader.option("max_rows", str(max_rows))
     if order:
         reader = reader.option("order", order)
     return reader.load()

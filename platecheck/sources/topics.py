@@ -13,6 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from platecheck.schemas import MESSAGES
 
+# Bounds of one micro-batch: large enough that a cluster has work on every
+# core, small enough that a batch ends within minutes.
+MAX_BATCH_BYTES = 16 << 30
+MAX_BATCH_MESSAGES = 20_000_000
+
 MESSAGE_COLUMNS = [field.name for field in MESSAGES.fields]
 
 
@@ -21,7 +26,7 @@ def kafka_topic_stream(
     topic: str,
     bootstrap_servers: str,
     starting_offsets: str = "earliest",
-    max_offsets_per_trigger: int | None = 10_000,
+    max_offsets_per_trigger: int | None = MAX_BATCH_MESSAGES,
     min_partitions: int | None = None,
     **options: str,
 ) -> DataFrame:
@@ -47,17 +52,25 @@ def kafka_topic_stream(
 def file_topic_stream(
     spark: SparkSession,
     folder: str,
-    file_pattern: str = "*.parquet",
+    file_pattern: str | None = "*.parquet",
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
     spread_to: int | None = None,
 ) -> DataFrame:
     """Message files in ``folder`` (names matching ``file_pattern``) as a
-    stream; each new file is read once, in arrival order.  A file that
+    stream; each new file is read once, in arrival order.  ``folder`` may be
+    a path pattern.  Batches are bounded by files or by bytes.  A file that
     cannot be split arrives as one task; ``spread_to`` deals its rows out
     round-robin over that many partitions before any parsing."""
-    reader = spark.readStream.schema(MESSAGES).option("pathGlobFilter", file_pattern)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = spark.readStream.schema(MESSAGES)
+    options = {
+        "pathGlobFilter": file_pattern,
+        "maxFilesPerTrigger": max_files_per_trigger,
+        "maxBytesPerTrigger": max_bytes_per_trigger,
+    }
+    for name, value in options.items():
+        if value:
+            reader = reader.option(name, str(value))
     stream = reader.parquet(folder).select(*MESSAGE_COLUMNS)
     return stream.repartition(spread_to) if spread_to else stream
 

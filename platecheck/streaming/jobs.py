@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from platecheck import schemas
 from platecheck.operators.messages import decode_inspections, decode_lots
-from platecheck.sources.landing import new_location, read_lots
-from platecheck.sources.topics import file_topic_stream
+from platecheck.sources.landing import new_location, read_lots, table_path
+from platecheck.sources.topics import MAX_BATCH_BYTES, file_topic_stream
 from platecheck.streaming import reports
 from platecheck.streaming.ingest import (
     IngestLocation,
@@ -24,16 +24,18 @@ from platecheck.streaming.ingest import (
     start_ingest,
 )
 
-INSPECTION_MESSAGES = "inspection_messages.parquet"
-LOT_MESSAGES = "lot_messages.parquet"
+INSPECTION_MESSAGES = "inspection_messages"
+LOT_MESSAGES = "lot_messages"
 
 
-def _message_stream(spark: SparkSession, tables_dir: str, file_name: str) -> DataFrame:
+def _message_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    # A file source lists the folder it is given; through a pattern it takes
+    # a table that is a single file as well as a folder of part files.
     return file_topic_stream(
         spark,
-        tables_dir,
-        file_name,
-        max_files_per_trigger=1,
+        table_path(tables_dir, name)[:-1] + "[t]",
+        file_pattern=None,
+        max_bytes_per_trigger=MAX_BATCH_BYTES,
         spread_to=spark.sparkContext.defaultParallelism,
     )
 

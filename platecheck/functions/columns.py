@@ -103,3 +103,10 @@ def anomaly_type(
         .when(score_range > max_range, F.lit(EXTREME_SWINGS))
         .otherwise(F.lit(NORMAL))
     )
+
+
+def record_id(columns: list[str]) -> Column:
+    """A 32-byte digest of a whole row: equal for rows that are equal in all
+    ``columns``, NULLs included."""
+    text = F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
+    return F.unhex(F.sha2(text, 256))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from platecheck import schemas
 from platecheck.operators.messages import decode_inspections, decode_lots
+from platecheck.plans.store import max_broadcast_rows
 from platecheck.sources.landing import new_location, read_lots, table_path
 from platecheck.sources.topics import MAX_BATCH_BYTES, file_topic_stream
 from platecheck.streaming import reports
@@ -97,10 +98,16 @@ def streaming_borough_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def streaming_dedup_inspections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct decoded inspection record once, with its earliest message."""
-    location = reports.ReportLocation(new_location(spark, "dedup_inspections"))
+    landing = reports.ReportLocation(new_location(spark, "dedup_inspections"))
+    positions = reports.ReportLocation(new_location(spark, "first_positions"))
     stream = inspection_message_stream(spark, tables_dir)
-    run_to_completion(reports.start_deduplicated_landing(stream, location))
-    return reports.deduplicated(spark, location)
+    queries = [
+        reports.start_deduplicated_landing(stream, landing),
+        reports.start_first_positions(stream, positions),
+    ]
+    for query in queries:
+        run_to_completion(query)
+    return reports.deduplicated(spark, landing, positions)
 
 
 def streaming_monthly_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,5 +115,14 @@ def streaming_monthly_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     location = reports.ReportLocation(new_location(spark, "monthly_trends"))
     stream = inspection_message_stream(spark, tables_dir)
     lots = read_lots(spark, tables_dir)
-    run_to_completion(reports.start_monthly_trends(stream, lots, location))
+    run_to_completion(
+        reports.start_monthly_trends(stream, lots, location, max_broadcast_rows=max_broadcast_rows(spark))
+    )
     return reports.monthly_trends(spark, location)
+
+
+def lot_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each tax lot's current record and its earlier ones, from the lots topic."""
+    location = reports.ReportLocation(new_location(spark, "lot_history"))
+    run_to_completion(reports.start_lot_history(lot_message_stream(spark, tables_dir), location))
+    return reports.lot_history(spark, location)

@@ -6,15 +6,17 @@ import datetime as dt
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from platecheck import schemas
-from platecheck.operators import clean, enrich, reports
-from platecheck.operators.messages import decode_inspections
-from platecheck.schemas import INSPECTION_FIELDS
+from platecheck.functions.columns import record_id
+from platecheck.operators import clean, enrich
+from platecheck.operators.joins import HOT_KEY_SHARE, MAX_BROADCAST_ROWS, hot_keys
+from platecheck.operators.messages import decode_inspections, decode_lots
+from platecheck.schemas import INSPECTION_FIELDS, LOT_FIELDS, MESSAGE_POSITION
 from platecheck.streaming.sinks import BATCH_COLUMN, latest_per_key, read_batches, write_batch
 
 BOROUGH_COUNTS = T.StructType(
@@ -24,13 +26,23 @@ BOROUGH_COUNTS = T.StructType(
         T.StructField("num_with_score", T.LongType(), True),
     ]
 )
-DEDUPLICATED = T.StructType(
+FIRST_POSITIONS = T.StructType(
     [
-        *schemas.INSPECTIONS.fields,
+        T.StructField("record_id", T.BinaryType(), True),
         T.StructField("first_partition", T.IntegerType(), True),
         T.StructField("first_offset", T.LongType(), True),
     ]
 )
+MONTHLY_ADDITIONS = schemas.columns_of(
+    "inspection_year int, inspection_month int, camis string, num_rows bigint, num_scores bigint, "
+    "score_sum bigint, num_critical bigint"
+)
+LOT_VERSIONS = T.StructType(
+    [
+        *schemas.LOTS.fields,
+        T.StructField("first", T.StructType([schemas.MESSAGES[n] for n in ("timestamp", *MESSAGE_POSITION)]), True),
+    ]
+)
 
 
 @dataclass(frozen=True)
@@ -43,10 +55,6 @@ class ReportLocation:
     def output(self) -> str:
         return f"{self.root}/output"
 
-    @property
-    def rows(self) -> str:
-        return f"{self.root}/rows"
-
     @property
     def checkpoint(self) -> str:
         return f"{self.root}/_checkpoint"
@@ -85,54 +93,52 @@ def borough_counts(spark: SparkSession, location: ReportLocation) -> DataFrame:
 # ----------------------------------------------------------- deduplication
 
 
+def _distinct_records(decoded: DataFrame) -> DataFrame:
+    """Each record of a stream once, in the micro-batch that first has it.
+    The state store keeps a digest per record, not the record."""
+    return decoded.withColumn("record_id", record_id(INSPECTION_FIELDS)).dropDuplicates(["record_id"])
+
+
 def start_deduplicated_landing(messages: DataFrame, location: ReportLocation) -> StreamingQuery:
-    """Land each distinct decoded record with the partition and offset of
-    its earliest message (by time, then partition, then offset).
-
-    The earliest message per record is a stateful streaming aggregation:
-    Spark's checkpointed state store keeps one entry per distinct record,
-    so each micro-batch costs work in proportion to its own size.  A record
-    is written when first seen and rewritten only if a copy with an earlier
-    time arrives later, so the result is exact across batches.
-    """
-    decoded = decode_inspections(messages, keep=["timestamp", "partition", "offset"])
-    earliest = decoded.groupBy(*INSPECTION_FIELDS).agg(
-        F.min(F.struct("timestamp", "partition", "offset")).alias("_first")
-    )
+    """Land each distinct decoded record once, however many copies arrive in
+    the same or in later micro-batches."""
+    records = _distinct_records(decode_inspections(messages, keep=[]))
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        write_batch(
-            batch.select(
-                *INSPECTION_FIELDS,
-                F.col("_first.partition").alias("first_partition"),
-                F.col("_first.offset").alias("first_offset"),
-            ),
-            location.output,
-            batch_id,
-        )
+        write_batch(batch.select(*INSPECTION_FIELDS), location.output, batch_id)
 
-    return _start(earliest, land, location, output_mode="update")
+    return _start(records, land, location)
 
 
-def deduplicated(spark: SparkSession, location: ReportLocation) -> DataFrame:
-    """The latest version of every landed record."""
-    return latest_per_key(read_batches(spark, location.output, DEDUPLICATED), INSPECTION_FIELDS)
+def start_first_positions(messages: DataFrame, location: ReportLocation) -> StreamingQuery:
+    """Keep the partition and offset of each record's earliest message (by
+    time, then partition, then offset) beside the landed records.  A position
+    is corrected when a copy with an earlier time arrives later."""
+    decoded = decode_inspections(messages, keep=["timestamp", "partition", "offset"])
+    earliest = decoded.groupBy(record_id(INSPECTION_FIELDS).alias("record_id")).agg(
+        F.min(F.struct("timestamp", "partition", "offset")).alias("first")
+    )
 
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        positions = batch.select(
+            "record_id",
+            F.col("first.partition").alias("first_partition"),
+            F.col("first.offset").alias("first_offset"),
+        )
+        write_batch(positions, location.output, batch_id)
 
-# ---------------------------------------------------------- monthly trends
+    return _start(earliest, keep, location, output_mode="update")
 
-_MONTH_COLUMNS = ["inspection_year", "inspection_month"]
-RECORDS = T.StructType(
-    [
-        *schemas.INSPECTIONS.fields,
-        T.StructField("inspection_year", T.IntegerType(), True),
-        T.StructField("inspection_month", T.IntegerType(), True),
-    ]
-)
 
+def deduplicated(spark: SparkSession, landing: ReportLocation, positions: ReportLocation) -> DataFrame:
+    """Every landed record with the position of its earliest message."""
+    landed = read_batches(spark, landing.output, schemas.INSPECTIONS).drop(BATCH_COLUMN)
+    first = latest_per_key(read_batches(spark, positions.output, FIRST_POSITIONS), ["record_id"])
+    landed = landed.withColumn("record_id", record_id(INSPECTION_FIELDS))
+    return landed.join(first, "record_id").drop("record_id")
 
-def _month_code(year: str = "inspection_year", month: str = "inspection_month"):
-    return F.col(year) * 100 + F.col(month)
+
+# ---------------------------------------------------------- monthly trends
 
 
 def start_monthly_trends(
@@ -140,69 +146,77 @@ def start_monthly_trends(
     lots: DataFrame,
     location: ReportLocation,
     since: dt.date = dt.date(2015, 1, 1),
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
 ) -> StreamingQuery:
     """Keep the monthly trend report current.
 
-    Only decoded records from ``since`` on can reach the report.  Each
-    micro-batch first collapses its own copies (a distinct, combined
-    map-side), then keeps the records not stored by an earlier batch --
-    compared only with the stored records of the months the batch touches,
-    which are stored partitioned by month -- and stores them.  The report
-    rows of the touched months are then recomputed from all stored records
-    of those months (cleaning, the join to cleaned ``lots``, the monthly
-    aggregation), so distinct restaurant counts stay exact.  Work per batch
-    grows with the touched months, not with the history.
+    Each micro-batch joins the records that no earlier batch had to the
+    cleaned ``lots`` and adds their counts and sums per month and restaurant.
+    Its work depends on the batch alone: nothing stored is read again.
     """
     clean_lots = clean.clean_lots(clean.distinct_rows(lots))
     lot_row_bound = lots.count()
-    records = f"{location.rows}/records"
-    decoded = decode_inspections(messages, keep=[])
+    decoded = decode_inspections(messages, keep=[]).where(F.col("inspection_date") >= F.lit(since))
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        fresh = (
-            batch.where(F.col("inspection_date") >= F.lit(since))
-            .distinct()
-            .withColumn("inspection_year", F.year("inspection_date"))
-            .withColumn("inspection_month", F.month("inspection_date"))
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        )
+        fresh = batch.select(*INSPECTION_FIELDS).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            _update_months(spark, fresh, batch_id)
+            hot = None
+            if lot_row_bound > max_broadcast_rows:
+                hot = hot_keys(fresh.where(F.col("bbl") > 0), "bbl", max(1, int(fresh.count() * HOT_KEY_SHARE)))
+            analysis = enrich.analysis_dataset(
+                clean.clean_inspections(fresh), clean_lots, since, lot_row_bound, hot, max_broadcast_rows
+            )
+            added = analysis.groupBy("inspection_year", "inspection_month", "camis").agg(
+                F.count(F.lit(1)).alias("num_rows"),
+                F.count("score").alias("num_scores"),
+                F.sum("score").alias("score_sum"),
+                F.count_if(F.col("is_critical") == 1).alias("num_critical"),
+            )
+            write_batch(added, location.output, batch_id)
         finally:
             fresh.unpersist()
 
-    def _update_months(spark: SparkSession, fresh: DataFrame, batch_id: int) -> None:
-        # The touched months are bounded by the calendar, not by the data.
-        touched = [
-            row.inspection_year * 100 + row.inspection_month
-            for row in fresh.select(*_MONTH_COLUMNS).distinct().collect()
-        ]
-        if not touched:
-            return
-        stored = read_batches(spark, records, RECORDS).where(_month_code().isin(touched))
-        seen = stored.where(F.col(BATCH_COLUMN) < batch_id).drop(BATCH_COLUMN, *_MONTH_COLUMNS)
-        new = fresh.alias("n").join(
-            seen.alias("s"),
-            on=[F.col(f"n.{c}").eqNullSafe(F.col(f"s.{c}")) for c in INSPECTION_FIELDS],
-            how="left_anti",
-        )
-        write_batch(new.repartition(*_MONTH_COLUMNS), records, batch_id, partition_by=_MONTH_COLUMNS)
-        current = read_batches(spark, records, RECORDS).where(
-            (F.col(BATCH_COLUMN) <= batch_id) & _month_code().isin(touched)
-        )
-        analysis = enrich.analysis_dataset(
-            clean.clean_inspections(current.select(*INSPECTION_FIELDS)),
-            clean_lots,
-            since=since,
-            lot_row_bound=lot_row_bound,
-        )
-        write_batch(reports.monthly_trends(analysis), location.output, batch_id)
-
-    return _start(decoded, update, location)
+    return _start(_distinct_records(decoded), update, location)
 
 
 def monthly_trends(spark: SparkSession, location: ReportLocation) -> DataFrame:
-    """The latest report row of every month."""
-    updates = read_batches(spark, location.output, schemas.MONTHLY_REPORT)
-    return latest_per_key(updates, ["inspection_year", "inspection_month"])
+    """The report over everything added so far."""
+    added = read_batches(spark, location.output, MONTHLY_ADDITIONS)
+    return added.groupBy("inspection_year", "inspection_month").agg(
+        F.sum("num_rows").alias("num_inspections"),
+        F.try_divide(F.sum("score_sum"), F.sum("num_scores")).alias("avg_score"),
+        (F.sum("num_critical") / F.sum("num_rows")).alias("critical_rate"),
+        F.count_distinct("camis").alias("num_restaurants_inspected"),
+    )
+
+
+# -------------------------------------------------------------- lot history
+
+
+def start_lot_history(messages: DataFrame, location: ReportLocation) -> StreamingQuery:
+    """Add each micro-batch's lot records to the history, each with the
+    earliest of its messages there."""
+    decoded = decode_lots(messages, keep=["timestamp", *MESSAGE_POSITION]).where(F.col("bbl") > 0)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        first = F.min(F.struct("timestamp", *MESSAGE_POSITION)).alias("first")
+        write_batch(batch.groupBy(*LOT_FIELDS).agg(first), location.output, batch_id)
+
+    return _start(decoded, add, location)
+
+
+def lot_history(spark: SparkSession, location: ReportLocation) -> DataFrame:
+    """Every version of every lot with the time from which and until which it
+    was valid.  Redelivered records are one version, dated by the earliest
+    message, so a late message takes its place among the others."""
+    versions = read_batches(spark, location.output, LOT_VERSIONS).groupBy(*LOT_FIELDS).agg(F.min("first").alias("first"))
+    in_order = Window.partitionBy("bbl").orderBy("first")
+    valid_to = F.lead("first.timestamp").over(in_order)
+    return versions.select(
+        *LOT_FIELDS,
+        F.row_number().over(in_order).alias("version"),
+        F.col("first.timestamp").alias("valid_from"),
+        valid_to.alias("valid_to"),
+        F.lead(F.lit(1)).over(in_order).isNull().alias("is_current"),
+    )

@@ -32,7 +32,7 @@ _COMMIT_SCHEMA = T.StructType(
 )
 
 
-def _require_missing(error: AnalysisException) -> None:
+def require_missing(error: AnalysisException) -> None:
     """Nothing was written yet if the path is missing; anything else is a
     fault that must not pass for an empty table."""
     if error.getCondition() != "PATH_NOT_FOUND":
@@ -43,7 +43,7 @@ def _commits(spark: SparkSession, folder: str) -> DataFrame:
     try:
         return spark.read.schema(_COMMIT_SCHEMA).parquet(f"{folder}/{COMMITS}")
     except AnalysisException as error:
-        _require_missing(error)
+        require_missing(error)
         return spark.createDataFrame([], _COMMIT_SCHEMA)
 
 
@@ -86,7 +86,7 @@ def read_batches(
     try:
         rows = spark.read.schema(full).parquet(folder)
     except AnalysisException as error:
-        _require_missing(error)
+        require_missing(error)
         return spark.createDataFrame([], full).drop(ATTEMPT_COLUMN)
     committed = _commits(spark, commit_root or folder).dropDuplicates([BATCH_COLUMN])
     return rows.join(committed, on=[BATCH_COLUMN, ATTEMPT_COLUMN], how="left_semi").drop(

@@ -4,6 +4,8 @@ read one file per trigger."""
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import tempfile
 
 import pytest
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 from platecheck.operators import clean, enrich, reports
 from platecheck.operators.messages import decode_inspections
 from platecheck.operators.ordering import first_per_group
-from platecheck.schemas import INSPECTION_FIELDS, MESSAGES
+from platecheck.schemas import INSPECTION_FIELDS, INSPECTIONS, MESSAGES
 from platecheck.sources.landing import read_lots, read_table
 from platecheck.sources.topics import file_topic_stream
 from platecheck.streaming import reports as streaming_reports
@@ -25,6 +27,7 @@ from platecheck.streaming.ingest import (
     start_ingest,
 )
 from platecheck.streaming.jobs import landing_inspections
+from platecheck.streaming.sinks import read_batches
 from tests.compare import assert_same_rows
 
 FOLDER = "odd"
@@ -62,13 +65,47 @@ def test_landing_over_batches(spark, topic):
 
 def test_dedup_over_batches_keeps_earliest(spark, topic):
     folder, messages = topic
-    location = streaming_reports.ReportLocation(tempfile.mkdtemp(prefix="platecheck-dedup-"))
-    run_to_completion(streaming_reports.start_deduplicated_landing(_stream(spark, folder), location))
+    landing, positions = (
+        streaming_reports.ReportLocation(tempfile.mkdtemp(prefix="platecheck-dedup-")) for _ in range(2)
+    )
+    run_to_completion(streaming_reports.start_deduplicated_landing(_stream(spark, folder), landing))
+    run_to_completion(streaming_reports.start_first_positions(_stream(spark, folder), positions))
     decoded = decode_inspections(messages, keep=["timestamp", "partition", "offset"])
     expected = first_per_group(
         decoded, INSPECTION_FIELDS, [F.col("timestamp"), F.col("partition"), F.col("offset")]
     ).select(*INSPECTION_FIELDS, "partition", "offset")
-    assert_same_rows(_rows(streaming_reports.deduplicated(spark, location)), _rows(expected))
+    assert_same_rows(_rows(streaming_reports.deduplicated(spark, landing, positions)), _rows(expected))
+    # Copies in later batches were not written again.
+    assert read_batches(spark, landing.output, INSPECTIONS).count() == expected.count()
+
+
+def test_lot_history_over_batches(spark):
+    # Made-up lot messages: a revision, a redelivery, and a late older record.
+    def message(offset, day, **lot):
+        at = dt.datetime(2025, 6, day)
+        return (None, json.dumps(lot).encode(), "lots", 0, offset, at)
+
+    folder = tempfile.mkdtemp(prefix="platecheck-lots-")
+    batches = [
+        [message(0, 3, bbl=1, assesstot=10), message(1, 4, bbl=2), message(2, 4, bbl=0), message(3, 4)],
+        [message(4, 9, bbl=1, assesstot=20), message(5, 9, bbl=1, assesstot=10)],
+        [message(6, 1, bbl=1, assesstot=5)],
+    ]
+    for rows in batches:
+        spark.createDataFrame(rows, MESSAGES).coalesce(1).write.mode("append").parquet(folder)
+    location = streaming_reports.ReportLocation(tempfile.mkdtemp(prefix="platecheck-history-"))
+    run_to_completion(streaming_reports.start_lot_history(_stream(spark, folder), location))
+    found = streaming_reports.lot_history(spark, location)
+
+    def day(d):
+        return dt.datetime(2025, 6, d)
+
+    assert sorted(_rows(found.select("bbl", "version", "assesstot", "valid_from", "valid_to", "is_current"))) == [
+        (1, 1, 5.0, day(1), day(3), False),
+        (1, 2, 10.0, day(3), day(9), False),
+        (1, 3, 20.0, day(9), None, True),
+        (2, 1, None, day(4), None, True),
+    ]
 
 
 def test_monthly_trends_over_batches(spark, data_dir, topic):

@@ -418,3 +418,86 @@ def reinspection_interval_report(visits: DataFrame, poor_score: int = 28) -> Dat
         F.avg("days_to_next").alias("avg_days_to_next"),
         F.median("days_to_next").alias("median_days_to_next"),
     )
+
+
+def violations_cited_together(cited: DataFrame) -> DataFrame:
+    """Every pair of violation codes cited at one visit, with how much more
+    often than chance (``lift``) both are.
+
+    Input rows are citations with ``camis``, ``inspection_date`` and
+    ``violation_code``.  A visit's codes are distinct, so its pairs are
+    bounded by the code list.  A code is also paired with itself, which gives
+    its own visits, and the pair of a visit's first code counts the visit;
+    what follows works on the small table of pairs.
+    """
+    known = cited.dropna(subset=["camis", "inspection_date", "violation_code"])
+    visits = known.groupBy("camis", "inspection_date").agg(
+        F.array_sort(F.collect_set("violation_code")).alias("codes")
+    )
+    firsts = visits.select("codes", F.posexplode("codes").alias("at", "first_code"))
+    rest = F.slice("codes", F.col("at") + 1, F.size("codes"))
+    pairs = firsts.select("at", "first_code", F.explode(rest).alias("second_code"))
+    itself = F.col("first_code") == F.col("second_code")
+    counts = pairs.groupBy("first_code", "second_code").agg(
+        F.count(F.lit(1)).alias("visits_together"),
+        F.count_if(itself & (F.col("at") == 0)).alias("_visits"),
+    )
+    own = F.when(itself, F.col("visits_together"))
+    measured = counts.select(
+        "first_code",
+        "second_code",
+        F.max(own).over(Window.partitionBy("first_code")).alias("visits_first"),
+        F.max(own).over(Window.partitionBy("second_code")).alias("visits_second"),
+        "visits_together",
+        F.sum("_visits").over(Window.partitionBy(F.lit(0))).alias("_visits"),
+    )
+    expected = F.col("visits_first").cast("double") * F.col("visits_second")
+    lift = F.col("visits_together").cast("double") * F.col("_visits") / expected
+    return measured.where(~itself).withColumn("lift", lift).drop("_visits")
+
+
+def grades_on_display(df: DataFrame) -> DataFrame:
+    """Restaurants holding an A, B or C at each month's end per borough, a
+    grade being held until the next graded visit.
+
+    Each restaurant adds itself where its grade begins and takes itself away
+    where the next one does, so a month without a visit costs no row.  The
+    running sums and the months between run over the small table of changes
+    per borough and month.
+    """
+    graded = df.where(F.col("grade").isin("A", "B", "C") & F.col("borough").isNotNull())
+    monthly = graded.select(
+        "camis", "borough", "grade", "inspection_date", "grade_date",
+        F.trunc("inspection_date", "month").alias("month"),
+    )
+    order = [F.col("inspection_date").desc(), F.col("grade_date").desc_nulls_last(), F.col("grade"), F.col("borough")]
+    held = first_per_group(monthly, ["camis", "month"], order)
+    until = F.lead("month").over(Window.partitionBy("camis").orderBy("month"))
+    begins = F.struct(F.col("month").alias("month"), F.lit(1).alias("change"))
+    ends = F.struct(F.col("until").alias("month"), F.lit(-1).alias("change"))
+    changes = held.withColumn("until", until).select("borough", "grade", F.inline(F.array(begins, ends)))
+    per_month = changes.where(F.col("month").isNotNull()).groupBy("borough", "month").agg(
+        *[F.sum(F.when(_grade_is(g), F.col("change")).otherwise(0)).alias(g) for g in "ABC"]
+    )
+    by_month = Window.partitionBy("borough").orderBy("month")
+    last = F.max("month").over(Window.partitionBy(F.lit(0)))
+    stays = per_month.select(
+        "borough",
+        "month",
+        *[F.sum(g).over(by_month).alias(f"grade_{g.lower()}") for g in "ABC"],
+        F.coalesce(F.add_months(F.lead("month").over(by_month), -1), last).alias("through"),
+    )
+    months = F.explode(F.expr("sequence(month, through, interval 1 month)"))
+    holders = F.col("grade_a") + F.col("grade_b") + F.col("grade_c")
+    return (
+        stays.where(holders > 0)
+        .select("borough", "grade_a", "grade_b", "grade_c", months.alias("month"))
+        .select(
+            F.last_day("month").alias("month_end"),
+            "borough",
+            "grade_a",
+            "grade_b",
+            "grade_c",
+            (F.col("grade_a") / holders).alias("share_a"),
+        )
+    )

@@ -166,6 +166,18 @@ def visit_score_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.visit_score_history(analysis_table(spark, tables_dir))
 
 
+def violations_cited_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of violation codes cited at one visit, against chance."""
+    return reports.violations_cited_together(
+        enrich.recent_inspections(read_inspections(spark, tables_dir))
+    )
+
+
+def grades_on_display(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Restaurants holding an A, B or C at each month's end, per borough."""
+    return reports.grades_on_display(analysis_table(spark, tables_dir))
+
+
 # ------------------------------------------------------------------- audits
 
 

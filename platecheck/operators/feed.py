@@ -153,6 +153,12 @@ def feed_elements(
     return elements if max_rows is None else elements.where(F.col("position") < max_rows)
 
 
+def element_counts(pages: DataFrame, page_row_bound: int | None = None) -> DataFrame:
+    """Array elements of the pages read, per dataset."""
+    bodies = page_bodies(pages, pages_read(pages), page_row_bound)
+    return bodies.groupBy("dataset").agg(F.sum(F.json_array_length("body")).cast("bigint").alias("elements"))
+
+
 def topic_records(elements: DataFrame, key_field: str | None) -> DataFrame:
     """Object elements as messages: ``value`` is the object as UTF-8 JSON;
     ``key`` is the UTF-8 of the ``key_field`` string (empty bytes when it

@@ -330,10 +330,11 @@ def volatile_restaurant_count(anomalies: DataFrame) -> DataFrame:
 
 
 def most_common_violation(violation_counts: DataFrame, label_length: int = 60) -> DataFrame:
-    """The most frequent violation text (ties by full text)."""
+    """The most frequent violation text (ties by full text), by the start of
+    its label."""
     top = violation_counts.orderBy(F.col("frequency").desc(), F.col("violation_text").asc()).limit(1)
     return top.select(
-        F.substr(F.col("violation_text"), F.lit(1), F.lit(label_length)).alias("label"),
+        F.substr(F.col("violation_category"), F.lit(1), F.lit(label_length)).alias("label"),
         "frequency",
         "restaurants_affected",
     )

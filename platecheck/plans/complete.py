@@ -43,7 +43,8 @@ REPORTS: dict[str, tuple[Callable[[DataFrame], DataFrame], T.StructType]] = {
 }
 
 def export_order(name: str) -> list[Column]:
-    """Row order of an exported report file."""
+    """Row order of an exported report file.  Violations keep the order of
+    their report, whose ties go by the full text that the export lacks."""
     orders = {
         "cuisine_analysis": [F.col("avg_score").desc_nulls_last(), F.col("cuisine")],
         "borough_analysis": [F.col("critical_violation_rate").desc_nulls_last(), F.col("borough")],
@@ -54,7 +55,7 @@ def export_order(name: str) -> list[Column]:
             *ascending(reports.RESTAURANT_KEYS),
         ],
         "property_value_analysis": [value_band_position(F.col("property_value_range"))],
-        "violation_frequency": [F.col("frequency").desc(), F.col("violation_category")],
+        "violation_frequency": [],
     }
     return orders[name]
 ANALYSIS_EXPORT = "analysis_data"

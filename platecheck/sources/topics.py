@@ -10,6 +10,7 @@ up as they appear.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from platecheck.schemas import MESSAGES
 
@@ -92,3 +93,19 @@ def publish_files(records: DataFrame, folder: str) -> None:
     """Publish rows to a file topic: one more Parquet folder of messages that
     a ``file_topic_stream`` over ``folder`` will pick up."""
     records.write.mode("append").parquet(folder)
+
+
+def as_messages(records: DataFrame, topic: str, first_offset: int = 0, partitions: int = 8) -> DataFrame:
+    """``(key, value)`` records as messages of a file topic.  Records with one
+    key share a partition, the others are spread.  Offsets rise from
+    ``first_offset``, are unique in the topic and may have gaps."""
+    number = F.monotonically_increasing_id()
+    spread = F.pmod(F.when(F.col("key").isNull(), number).otherwise(F.xxhash64("key")), F.lit(partitions))
+    return records.select(
+        "key",
+        "value",
+        F.lit(topic).alias("topic"),
+        spread.cast("int").alias("partition"),
+        (number + first_offset).alias("offset"),
+        F.current_timestamp().alias("timestamp"),
+    )

@@ -9,8 +9,28 @@ from pyspark.sql import functions as F
 from platecheck.llm.storage import stored
 
 
-def _neighbours(links: DataFrame) -> DataFrame:
-    return links.select(F.col("a").alias("u"), F.col("b").alias("v"))
+#: Neighbours of an id that one task may get, or this share of all links.
+MOST_NEIGHBOURS = 500
+_SHARE = 1 / 500
+
+
+def _least_neighbours(pairs: DataFrame) -> DataFrame:
+    """For each ``u`` its smallest ``v`` or itself, as ``m``, and its number
+    of neighbours."""
+    found = pairs.groupBy("u").agg(F.min("v").alias("m"), F.count("*").alias("n"))
+    return found.select("u", F.least("u", "m").alias("m"), "n")
+
+
+def _join_least(pairs: DataFrame, least: DataFrame, most: int) -> DataFrame:
+    """``pairs`` with the ``m`` of their ``u``.  An id with more than ``most``
+    neighbours is dealt into parts, so that no task gets all of its pairs.
+    At most ``2 / _SHARE`` ids have so many, so their list is broadcast."""
+    parts = F.ceil(F.col("n") / most).cast("int")
+    hot = F.broadcast(least.where(F.col("n") > most).select("u", parts.alias("parts")))
+    part = F.pmod(F.xxhash64("v"), F.coalesce("parts", F.lit(1))).cast("int")
+    dealt = pairs.join(hot, "u", "left").select("u", "v", part.alias("part"))
+    copies = least.select("u", "m", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"))
+    return dealt.join(copies, ["u", "part"])
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,23 +39,23 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Each round first ties the larger neighbours of every id to its smallest
     neighbour, then does the same with the smaller ones, until each id is
-    tied to one other.  An id's neighbours are only ever reduced to their
-    minimum, so one with very many doesn't burden a task."""
+    tied to one other."""
     links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    links, before = stored(links, "links"), None
+    links = stored(links, "links")
+    before, size = None, links.count()
     while True:
+        most = max(MOST_NEIGHBOURS, int(size * _SHARE))
         # a > b always; the first half looks at both directions.
-        both = _neighbours(links).union(links.select(F.col("b").alias("u"), F.col("a").alias("v")))
-        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        large = both.where("v > u").join(least, "u").select(F.col("v").alias("a"), F.col("m").alias("b")).distinct()
-        least = large.groupBy(F.col("a").alias("u")).agg(F.min("b").alias("m"))
-        small = large.select(F.col("a").alias("u"), F.col("b").alias("v")).join(least, "u")
-        tied = small.where("v <> m").select(F.col("v").alias("a"), F.col("m").alias("b"))
-        links = stored(tied.union(least.select(F.col("u").alias("a"), F.col("m").alias("b"))).distinct(), "links")
+        larger = links.select(F.col("b").alias("u"), F.col("a").alias("v"))
+        least = _least_neighbours(larger.union(links.select("a", "b")))
+        large = _join_least(larger, least, most).select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        least = _least_neighbours(large)
+        tied = _join_least(large, least, most).where("v <> m").select(F.col("v").alias("a"), F.col("m").alias("b"))
+        links = stored(tied.union(least.select("u", "m")).distinct(), "links")
         now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before:
             break
-        before = now
+        before, size = now, now[0]
     tied = links.select(F.col("a").alias("id"), F.col("b").alias("component"))
     return tied.union(tied.select("component", "component").distinct())
 

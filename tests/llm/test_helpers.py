@@ -73,9 +73,11 @@ def test_trie_finds_what_it_holds(tmp_path):
     assert (trie.find(np.setdiff1d(np.arange(0, base**3, 77), three), 3)[0] == ABSENT).all()
 
 
-@pytest.mark.parametrize("shape", ["path", "star", "none"])
+@pytest.mark.parametrize("shape", ["path", "star", "hubs", "none"])
 def test_components(spark, shape):
     links = {"path": [(i, i + 1) for i in range(1, 40)] + [(60, 50), (60, 50)], "star": [(70, i) for i in range(3, 60)], "none": []}
+    links["hubs"] = [(1, i) for i in range(10, 1210)] + [(5000, i) for i in range(2000, 3200)]
     found = connected_components(spark.createDataFrame(links[shape], "a long, b long")).collect()
     expected = {"path": {i: 1 for i in range(1, 41)} | {50: 50, 60: 50}, "star": {i: 3 for i in [70, *range(3, 60)]}, "none": {}}
+    expected["hubs"] = {i: 1 for i in [1, *range(10, 1210)]} | {i: 2000 for i in [5000, *range(2000, 3200)]}
     assert {r["id"]: r["component"] for r in found} == expected[shape] and len(found) == len(expected[shape])

@@ -6,14 +6,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from platecheck.llm.hot_keys import join_evenly
 from platecheck.llm.storage import stored
 
 
-#: Neighbours of an id that one task may get, or this share of all links.
-MOST_NEIGHBOURS = 500
-_SHARE = 1 / 500
-
-
 def _least_neighbours(pairs: DataFrame) -> DataFrame:
     """For each ``u`` its smallest ``v`` or itself, as ``m``, and its number
     of neighbours."""
@@ -21,18 +17,6 @@ def _least_neighbours(pairs: DataFrame) -> DataFrame:
     return found.select("u", F.least("u", "m").alias("m"), "n")
 
 
-def _join_least(pairs: DataFrame, least: DataFrame, most: int) -> DataFrame:
-    """``pairs`` with the ``m`` of their ``u``.  An id with more than ``most``
-    neighbours is dealt into parts, so that no task gets all of its pairs.
-    At most ``2 / _SHARE`` ids have so many, so their list is broadcast."""
-    parts = F.ceil(F.col("n") / most).cast("int")
-    hot = F.broadcast(least.where(F.col("n") > most).select("u", parts.alias("parts")))
-    part = F.pmod(F.xxhash64("v"), F.coalesce("parts", F.lit(1))).cast("int")
-    dealt = pairs.join(hot, "u", "left").select("u", "v", part.alias("part"))
-    copies = least.select("u", "m", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"))
-    return dealt.join(copies, ["u", "part"])
-
-
 def connected_components(links: DataFrame) -> DataFrame:
     """``links`` has pairs of ids ``a`` and ``b``.  Returns every linked
     ``id`` with its ``component``, the smallest id that it can reach.
@@ -44,13 +28,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = stored(links, "links")
     before, size = None, links.count()
     while True:
-        most = max(MOST_NEIGHBOURS, int(size * _SHARE))
         # a > b always; the first half looks at both directions.
         larger = links.select(F.col("b").alias("u"), F.col("a").alias("v"))
         least = _least_neighbours(larger.union(links.select("a", "b")))
-        large = _join_least(larger, least, most).select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        large = join_evenly(larger, least, ["u"], "v", size).select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         least = _least_neighbours(large)
-        tied = _join_least(large, least, most).where("v <> m").select(F.col("v").alias("a"), F.col("m").alias("b"))
+        tied = join_evenly(large, least, ["u"], "v", size).where("v <> m").select(F.col("v").alias("a"), F.col("m").alias("b"))
         links = stored(tied.union(least.select("u", "m")).distinct(), "links")
         now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before:

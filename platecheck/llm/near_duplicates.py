@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platecheck.llm.components import connected_components
+from platecheck.llm.hot_keys import join_evenly
 from platecheck.llm.storage import stored
 from platecheck.llm.words import by_size, hash_windows, hash_words, mix
 
@@ -157,14 +158,17 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     kinds = "doc_id long, n_shingles long, print_1 long, print_2 long, keys array<long>"
     signed = stored(texts.mapInArrow(_signatures, kinds), "signatures")
     same = ["print_1", "print_2"]
-    sets = signed.where("n_shingles > 0 and doc_id is not null").groupBy(same).agg(F.min("doc_id").alias("id"), F.first("keys").alias("keys"))
+    sets = signed.where("n_shingles > 0 and doc_id is not null").groupBy(same).agg(
+        F.min("doc_id").alias("id"), F.first("keys").alias("keys"), F.count("*").alias("n")
+    )
     sets = stored(sets, "sets")
 
     keyed = sets.select("id", F.explode("keys").alias("key"))
     shared = keyed.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a <> b").select("key", "a")
     groups = connected_components(keyed.join(shared, "key").select("a", F.col("id").alias("b")))
-    sizes = groups.groupBy(F.col("component").alias("tile")).agg(F.count("*").alias("members"))
-    groups = groups.withColumnRenamed("component", "tile").join(sizes, "tile")
+    groups = groups.withColumnRenamed("component", "tile")
+    sizes = groups.groupBy("tile").agg(F.count("*").alias("members")).withColumn("n", F.col("members"))
+    groups = join_evenly(groups, sizes, ["tile"], "id", groups.count())
     # The grouped documents grow with the corpus, so they are never broadcast.
     members = texts.join(groups.withColumnRenamed("id", "doc_id").hint("merge"), "doc_id")
     members = members.mapInArrow(_with_shingles, "doc_id long, tile long, members long, shingles binary")
@@ -172,11 +176,13 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 
     links = tiles.groupBy("tile", "band", "x", "y").applyInArrow(lambda t: _compare(t, percent), "a long, b long")
     found = connected_components(links).withColumnRenamed("component", "component_id")
-    named = sets.select(*same, "id").join(found, "id", "left").select(*same, F.coalesce("component_id", "id").alias("component_id"))
-    rows = signed.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("print_1")).alias("print_1"), "print_2")
-    rows = rows.join(named, same, "left")
+    named = sets.select(*same, "n", "id").join(found, "id", "left")
+    named = named.select(*same, "n", F.coalesce("component_id", "id").alias("component_id"))
+    rows = signed.select("doc_id", "n_shingles", *same)
+    full = join_evenly(rows.where("n_shingles > 0"), named, same, "doc_id", signed.count(), "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
-    return rows.select("doc_id", "n_shingles", component.alias("component_id"))
+    alone = rows.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
+    return full.select("doc_id", "n_shingles", component.alias("component_id")).union(alone)
 
 
 def keep_one_of_each(docs: DataFrame, percent: int = PERCENT) -> DataFrame:

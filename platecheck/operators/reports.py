@@ -64,24 +64,38 @@ def cuisine_performance(df: DataFrame, min_restaurants: int = 20) -> DataFrame:
 
 def borough_comparison(df: DataFrame) -> DataFrame:
     """Boroughs by size, mean and median score, critical rate, grade shares
-    and restaurants with at least one critical row.  The exact median keeps
-    one count per distinct score, which stays small for integer scores."""
-    return (
-        df.where(F.col("borough").isNotNull())
-        .groupBy("borough")
-        .agg(
-            F.count_distinct("camis").alias("num_restaurants"),
-            F.count(F.lit(1)).alias("total_inspections"),
-            F.avg("score").alias("avg_score"),
-            F.median("score").alias("median_score"),
-            rate(_critical()).alias("critical_violation_rate"),
-            rate(_grade_is("A")).alias("grade_a_pct"),
-            rate(_grade_is("B")).alias("grade_b_pct"),
-            rate(_grade_is("C")).alias("grade_c_pct"),
-            F.count_distinct(F.when(_critical(), F.col("camis"))).alias(
-                "restaurants_with_critical_violations"
-            ),
-        )
+    and restaurants with at least one critical row.
+
+    Rows are first counted per restaurant, so that restaurants needn't be
+    told apart again.  The median comes from the number of rows of each
+    score.  The two parts are joined over a handful of boroughs."""
+    placed = df.where(F.col("borough").isNotNull())
+    restaurants = placed.groupBy("borough", "camis").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("score").alias("score"),
+        F.count("score").alias("scored"),
+        F.count_if(_critical()).alias("critical"),
+        *[F.count_if(_grade_is(letter)).alias(letter) for letter in "ABC"],
+    )
+    rows = F.sum("n")
+    totals = restaurants.groupBy("borough").agg(
+        F.count("camis").alias("num_restaurants"),
+        rows.alias("total_inspections"),
+        F.try_divide(F.sum("score"), F.sum("scored")).alias("avg_score"),
+        (F.sum("critical") / rows).alias("critical_violation_rate"),
+        *[(F.sum(letter) / rows).alias(f"grade_{letter.lower()}_pct") for letter in "ABC"],
+        F.count_if((F.col("critical") > 0) & F.col("camis").isNotNull()).alias(
+            "restaurants_with_critical_violations"
+        ),
+    )
+    scores = placed.where(F.col("score").isNotNull()).groupBy("borough", "score").count()
+    medians = scores.groupBy("borough").agg(
+        F.percentile("score", 0.5, F.col("count")).alias("median_score")
+    )
+    return totals.join(medians, "borough", "left").select(
+        "borough", "num_restaurants", "total_inspections", "avg_score", "median_score",
+        "critical_violation_rate", "grade_a_pct", "grade_b_pct", "grade_c_pct",
+        "restaurants_with_critical_violations",
     )
 
 

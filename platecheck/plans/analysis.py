@@ -20,6 +20,7 @@ from platecheck.plans.store import (
     hot_lot_ids,
     lot_row_bound,
     max_broadcast_rows,
+    stored_report,
 )
 from platecheck.sources.landing import read_inspections, read_lots
 
@@ -207,81 +208,78 @@ def violation_code_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -------------------------------------------------------- charts, findings
 
 
-def _violation_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def violation_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every violation text with its label and counts."""
     return reports.violation_label(reports.violation_counts(analysis_table(spark, tables_dir)))
 
 
-def _yearly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return insights.yearly_trends(monthly_trends(spark, tables_dir))
-
-
 def yearly_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly trends rolled up to years with unweighted monthly means."""
-    return _yearly(spark, tables_dir)
+    return insights.yearly_trends(monthly_trends(spark, tables_dir))
 
 
 def borough_grade_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each borough's A, B and C shares as rows."""
-    return insights.borough_grade_mix(borough_comparison(spark, tables_dir))
+    return insights.borough_grade_mix(stored_report(spark, tables_dir, borough_comparison))
 
 
 def worst_cuisines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fifteen cuisines with the highest (worst) mean score."""
-    return insights.worst_cuisines(cuisine_performance(spark, tables_dir))
+    return insights.worst_cuisines(stored_report(spark, tables_dir, cuisine_performance))
 
 
 def top_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten most frequent violation texts, numbered."""
-    return insights.top_violations(_violation_counts(spark, tables_dir))
+    return insights.top_violations(stored_report(spark, tables_dir, violation_texts))
 
 
 def borough_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Boroughs ranked by mean score, critical rate and restaurant count."""
-    return insights.borough_rankings(borough_comparison(spark, tables_dir))
+    return insights.borough_rankings(stored_report(spark, tables_dir, borough_comparison))
 
 
 def scaled_mean_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Min-max scaled mean scores per chart dimension."""
     return insights.scaled_mean_scores(
         worst_cuisines(spark, tables_dir),
-        borough_comparison(spark, tables_dir),
-        property_value_report(spark, tables_dir),
+        stored_report(spark, tables_dir, borough_comparison),
+        stored_report(spark, tables_dir, property_value_report),
     )
 
 
 def above_median_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Value bands whose critical rate is above the bands' median."""
-    return insights.above_median_bands(property_value_report(spark, tables_dir))
+    return insights.above_median_bands(stored_report(spark, tables_dir, property_value_report))
 
 
 def property_score_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean score of the cheapest value band minus that of the most valuable."""
-    return insights.property_score_gap(property_value_report(spark, tables_dir))
+    return insights.property_score_gap(stored_report(spark, tables_dir, property_value_report))
 
 
 def borough_disparity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Boroughs with the highest and lowest critical rate and the gap in points."""
-    return insights.borough_disparity(borough_comparison(spark, tables_dir))
+    return insights.borough_disparity(stored_report(spark, tables_dir, borough_comparison))
 
 
 def cuisine_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cuisines with the highest and lowest mean score and the gap."""
-    return insights.cuisine_spread(cuisine_performance(spark, tables_dir))
+    return insights.cuisine_spread(stored_report(spark, tables_dir, cuisine_performance))
 
 
 def trend_direction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether mean scores improved from the first to the last year, and by how much."""
-    return insights.trend_direction(_yearly(spark, tables_dir))
+    return insights.trend_direction(stored_report(spark, tables_dir, yearly_trends))
 
 
 def volatile_restaurant_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """High-volatility restaurants within the capped anomaly list."""
-    return insights.volatile_restaurant_count(top_anomalies(spark, tables_dir))
+    return insights.volatile_restaurant_count(stored_report(spark, tables_dir, top_anomalies))
 
 
 def most_common_violation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The single most frequent violation text."""
-    return insights.most_common_violation(_violation_counts(spark, tables_dir))
+    return insights.most_common_violation(stored_report(spark, tables_dir, violation_texts))
 
 
 def key_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -298,27 +296,27 @@ def key_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cuisine_chart_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Chart table of the fifteen worst cuisines."""
-    return insights.cuisine_chart_data(cuisine_performance(spark, tables_dir))
+    return insights.cuisine_chart_data(stored_report(spark, tables_dir, cuisine_performance))
 
 
 def borough_chart_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Chart table of the boroughs."""
-    return insights.borough_chart_data(borough_comparison(spark, tables_dir))
+    return insights.borough_chart_data(stored_report(spark, tables_dir, borough_comparison))
 
 
 def temporal_chart_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Chart table of the yearly trend with its direction."""
-    return insights.temporal_chart_data(_yearly(spark, tables_dir))
+    return insights.temporal_chart_data(stored_report(spark, tables_dir, yearly_trends))
 
 
 def property_chart_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Chart table of the value bands."""
-    return insights.property_chart_data(property_value_report(spark, tables_dir))
+    return insights.property_chart_data(stored_report(spark, tables_dir, property_value_report))
 
 
 def violation_chart_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Chart table of the ten most frequent violation texts."""
-    return insights.violation_chart_data(_violation_counts(spark, tables_dir))
+    return insights.violation_chart_data(stored_report(spark, tables_dir, violation_texts))
 
 
 # ------------------------------------------------------ estimates, statistics

@@ -10,6 +10,8 @@ recompute it nor depend on executors that may since have been lost.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -166,3 +168,17 @@ def analysis_table(
     """The stored analysis table, written on first use in this session."""
     path = analysis_table_path(spark, tables_dir, grain, as_of_year)
     return spark.read.schema(schemas.ANALYSIS).parquet(path)
+
+
+def stored_report(
+    spark: SparkSession, tables_dir: str, report: Callable[[SparkSession, str], DataFrame]
+) -> DataFrame:
+    """The result of ``report``, written on first use in this session, so
+    that findings and charts drawn from it don't scan the analysis table."""
+    key = _key(spark, tables_dir, ("inspections", "lots"), "report", report.__name__)
+    path = _stored.get(key)
+    if path is None:
+        path = new_location(spark, report.__name__)
+        report(spark, tables_dir).write.parquet(path)
+        _stored[key] = path
+    return spark.read.parquet(path)

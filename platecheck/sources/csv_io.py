@@ -19,6 +19,8 @@ _WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
 }
+# Files with line breaks inside values can't be split by readers.
+ROWS_PER_FILE = 1_000_000
 _READ_OPTIONS = {**_WRITE_OPTIONS, "multiLine": "true", "mode": "FAILFAST"}
 
 
@@ -27,11 +29,13 @@ def export_csv(
 ) -> None:
     """Write ``df`` as headered CSV under ``path``.  ``single_file`` suits
     small reports (rows then sorted by ``order`` inside the one partition,
-    without a shuffle); large tables keep one file per partition."""
+    without a shuffle); large tables keep a file per partition or several, of
+    at most ``ROWS_PER_FILE`` rows."""
     out = df.coalesce(1) if single_file else df
     if single_file and order:
         out = out.sortWithinPartitions(*order)
-    out.write.options(**_WRITE_OPTIONS).csv(path)
+    rows = 0 if single_file else ROWS_PER_FILE
+    out.write.options(**_WRITE_OPTIONS, maxRecordsPerFile=rows).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -56,14 +60,19 @@ def compare_rows(written: DataFrame, read_back: DataFrame) -> DataFrame:
     """One row: rows written, rows read, and whether both hold the same
     multiset of rows (empty text equal to NULL).
 
-    Both sides are tagged and grouped by every column in one aggregation,
-    so the comparison costs a single shuffle and only three numbers reach
-    the driver.
+    Both sides are tagged and grouped by a SHA-256 of the row in one
+    aggregation, so the comparison costs a single shuffle of short rows and
+    only three numbers reach the driver.
     """
-    a = empty_text_as_null(written).withColumn("_side", F.lit(1))
-    b = empty_text_as_null(read_back).withColumn("_side", F.lit(-1))
-    columns = [c for c in a.columns if c != "_side"]
-    per_row = a.unionByName(b).groupBy(*columns).agg(
+    columns = written.columns
+
+    def digests(df: DataFrame, side: int) -> DataFrame:
+        row = F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
+        return empty_text_as_null(df).select(
+            F.unhex(F.sha2(row, 256)).alias("_row"), F.lit(side).alias("_side")
+        )
+
+    per_row = digests(written, 1).union(digests(read_back, -1)).groupBy("_row").agg(
         F.count_if(F.col("_side") == 1).alias("_written"),
         F.count_if(F.col("_side") == -1).alias("_read"),
     )

@@ -1,30 +1,29 @@
 """Scoring documents with a trigram model learnt from the corpus itself.
 
-No task holds the whole model.  Texts are turned into blocks of token ids,
-each with its own short vocabulary.  Blocks send their distinct words, with
-their counts, to the task that owns a range of word hashes, and get the
-corpus counts back; they do the same with their distinct n-grams.  So each
-block sends a common word or n-gram once, however often it occurs.  The task
-that owns a share of the n-grams builds their trie, maps it into memory and
-answers from it.
-
-Words that make up at least ``min_share`` of the training tokens take part in
-n-grams; there are at most ``1 / min_share`` of them, so every task can hold
-them.  N-grams seen once are left out.  The probability of a word is
+No task holds the whole model, nor the list of all words.  Texts are turned
+into blocks of token ids, each with its own short vocabulary.  Blocks send
+their distinct words, with their counts, to the task that owns a range of word
+hashes, and get the corpus counts and the words' numbers back; then they do
+the same with their distinct n-grams.  So each block sends a common word or
+n-gram once, however often it occurs.  The task that owns a share of the
+n-grams builds their trie, maps it into memory and answers from it.
+
+Every word and every n-gram of the training texts takes part.  The probability
+of a word is
 
     p1 = (c + 1) / (N + V + 1)
-    p2 = keep * c(v w) / c(v) + (1 - keep) * p1     after a common word v
-    p3 = (c(u v w) + t * p2) / (c(u v) + t)         after a pair u v in the trie
+    p2 = keep * c(v w) / c(v) + (1 - keep) * p1     after a word v seen in training
+    p3 = (c(u v w) + t * p2) / (c(u v) + t)         after a pair u v seen in training
 
-with ``t`` the different words seen after ``u v`` (rare ones all count).
+with ``t`` the different words seen after ``u v``.
 """
 
 from __future__ import annotations
 
-import math
 import tempfile
 import uuid
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -37,18 +36,27 @@ from platecheck.llm.words import by_size, hash_words
 
 BLOCK_BYTES = 8 << 20
 _END = np.uint64(1)
-_BASE = 1 << 20  # n-grams are numbers in this base; common words are fewer
 
 
 def _planes(values: np.ndarray) -> bytes:
-    """Integers byte by byte, all lowest bytes first, so that the mostly
-    empty high bytes compress away."""
-    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T).tobytes()
+    """Integers byte by byte, all lowest bytes first, since the mostly empty
+    high bytes compress well, after the size of that."""
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T)
+    return values.nbytes.to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
 
 
 def _from_planes(data: bytes, kind: str) -> np.ndarray:
-    size = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
+    planes = pa.decompress(memoryview(data)[8:], int.from_bytes(data[:8], "little"), "zstd")
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
+def _rising(keys: np.ndarray) -> bytes:
+    """Sorted integers by their gaps, whose high bytes are mostly empty."""
+    return _planes(np.diff(keys, prepend=keys.dtype.type(0)))
+
+
+def _from_rising(data: bytes, kind: str) -> np.ndarray:
+    return np.cumsum(_from_planes(data, kind), dtype=kind)
 
 
 def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,66 +81,88 @@ def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 _BLOCKS = "block string, doc_ids array<long>, train array<boolean>, lengths array<long>, n_train long, tokens binary, vocabulary binary, counts binary"
-_PARTS = "part int, block string, keys binary, counts binary"
+_WORDS = "part int, block string, keys binary, counts binary"
+_NGRAMS = "part int, block string, bigrams binary, n_bigrams binary, trigrams binary, n_trigrams binary"
 _ANSWERS = "part int, block string, order int, codes binary, more binary"
 
 
-def _parts(block: str, keys: np.ndarray, counts: np.ndarray, owner: np.ndarray, parts: int) -> Iterator[dict]:
-    """Rows that send sorted keys to their owners; order within one is kept."""
-    order = np.argsort(owner, kind="stable")
-    edges = np.searchsorted(owner[order], np.arange(parts + 1))
-    for part in np.flatnonzero(np.diff(edges)).tolist():
-        own = order[edges[part] : edges[part + 1]]
-        yield {"part": part, "block": block, "keys": _planes(keys[own]), "counts": _planes(counts[own])}
+def _types(*binary: str, **others: pa.DataType) -> pa.Schema:
+    return pa.schema([("part", pa.int32()), ("block", pa.string()), *others.items(), *((name, pa.binary()) for name in binary)])
 
 
-def _merged(table: pa.Table, kind: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[int]]:
-    """The distinct keys of a part, their total counts, for each key sent its
-    place among them, and the ends of the blocks' shares."""
-    keys = [_from_planes(k, kind) for k in table["keys"].to_pylist()]
-    counts = np.concatenate([_from_planes(c, "i8") for c in table["counts"].to_pylist()])
+_WORD_TYPES = _types("keys", "counts")
+_NGRAM_TYPES = _types("bigrams", "n_bigrams", "trigrams", "n_trigrams")
+_ANSWER_TYPES = _types("codes", "more", order=pa.int32())
+
+
+def _merged(keys: list[np.ndarray], counts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys of a part, their total counts, and for each key sent
+    its place among them."""
     distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
-    return distinct, np.bincount(place, counts).astype(np.int64), place, np.cumsum([len(k) for k in keys]).tolist()
+    return distinct, np.bincount(place, np.concatenate([_from_planes(c, "i8") for c in counts])).astype(np.int64), place
 
 
-def _table(rows: list[dict], schema: pa.Schema) -> pa.Table:
-    return pa.Table.from_pylist(rows, schema)
+def _shares(keys: list[np.ndarray]) -> list[slice]:
+    """Where each block's keys lie among those of all blocks."""
+    ends = np.cumsum([len(k) for k in keys]).tolist()
+    return [slice(a, b) for a, b in zip([0, *ends], ends, strict=False)]
 
 
-_ANSWER_TYPES = pa.schema(
-    [("part", pa.int32()), ("block", pa.string()), ("order", pa.int32()), ("codes", pa.binary()), ("more", pa.binary())]
-)
-_PART_TYPES = pa.schema([("part", pa.int32()), ("block", pa.string()), ("keys", pa.binary()), ("counts", pa.binary())])
+@dataclass
+class _Ngrams:
+    """The distinct n-grams of a block in the order in which they are sent:
+    by part, then rising.  ``at`` are the positions of their last words among
+    the tokens, and ``place`` tells which n-gram ends there."""
 
+    at: np.ndarray
+    place: np.ndarray
+    keys: np.ndarray
+    edges: np.ndarray
 
-def _owner(keys: np.ndarray, parts: int) -> np.ndarray:
-    """The part that answers for n-grams: by their first two words."""
-    return ((keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) % np.uint64(parts)).astype(np.int64)
+    @classmethod
+    def of(cls, at: np.ndarray, ngrams: np.ndarray, owner, parts: int) -> _Ngrams:
+        keys, place = np.unique(ngrams, return_inverse=True)
+        own = owner(keys)
+        order = np.argsort(own, kind="stable")
+        sent = np.empty(len(keys), np.int32)
+        sent[order] = np.arange(len(keys))
+        return cls(at, sent[place], keys[order], np.searchsorted(own[order], np.arange(parts + 1)))
 
+    def counts(self, learnt: np.ndarray) -> np.ndarray:
+        return np.bincount(self.place, learnt[self.at], minlength=len(self.keys)).astype(np.int64)
 
-def _common_ngrams(ids: np.ndarray, ends: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-    """The bigrams and trigrams of common words: for each order the positions
-    of their last words and the n-grams as numbers.  ``ids`` is -1 for other
-    words, ``ends`` marks the last token of each document."""
+
+def _ngrams(ids: np.ndarray, ends: np.ndarray, base: int, parts: int) -> tuple[_Ngrams, _Ngrams]:
+    """The bigrams and trigrams of words seen in training.  ``ids`` is -1 for
+    other words, ``ends`` marks the last token of each document.  A bigram is
+    a number in ``base``; a trigram is the place of its first two words among
+    the block's bigrams, times ``base``, plus its last word.  Both belong to
+    the part that their first two words are hashed to."""
     pair = (ids[:-1] >= 0) & (ids[1:] >= 0) & ~ends[:-1]
-    triple = pair[:-1] & pair[1:]
-    two, three = np.flatnonzero(pair) + 1, np.flatnonzero(triple) + 2
-    bigrams = ids[two - 1] * _BASE + ids[two]
-    return [(two, bigrams), (three, (ids[three - 2] * _BASE + ids[three - 1]) * _BASE + ids[three])]
-
-
-def _common_ids(row: dict, common: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A block's tokens as numbers of common words or -1, the document ends,
-    and the tokens as numbers of the block's own vocabulary."""
-    tokens, vocabulary = _from_planes(row["tokens"], "i4"), np.frombuffer(row["vocabulary"], np.uint64)
-    place = np.minimum(np.searchsorted(common, vocabulary), len(common) - 1)
-    number = np.where(common[place] == vocabulary, place, -1) if len(common) else np.full(len(vocabulary), -1)
+    at, last = np.flatnonzero(pair) + 1, np.flatnonzero(pair[:-1] & pair[1:]) + 2
+
+    def hashed(keys: np.ndarray) -> np.ndarray:
+        return ((keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) % np.uint64(parts)).astype(np.int64)
+
+    two = _Ngrams.of(at, ids[at - 1] * base + ids[at], hashed, parts)
+    ending = np.zeros(len(ids), np.int64)
+    ending[at] = two.place
+    three = ending[last - 1] * base + ids[last]
+    return two, _Ngrams.of(last, three, lambda keys: np.searchsorted(two.edges, keys // base, side="right") - 1, parts)
+
+
+def _tokens(row: dict, answers: list[dict]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each token of a block how often training has its word and the
+    word's number or -1, and the document ends."""
+    own = sorted((r for r in answers if r["order"] == 1), key=lambda r: r["part"])
+    known, ids = (np.concatenate([_from_planes(r[c], "i8") for r in own]) for c in ("codes", "more"))
+    tokens = _from_planes(row["tokens"], "i4")
     ends = np.zeros(len(tokens), bool)
     ends[np.cumsum(row["lengths"]) - 1] = True
-    return number[tokens], ends, tokens
+    return known[tokens], ids[tokens], ends
 
 
-def score_documents(docs: DataFrame, min_share: float = 1e-5, keep: float = 0.1) -> DataFrame:
+def score_documents(docs: DataFrame, keep: float = 0.1) -> DataFrame:
     """Learn from the rows of ``docs`` (``doc_id``, ``text``, ``train``) whose
     ``train`` is true, and score all.  Tokens are the words between white
     space, in ASCII lower case, and one end per document; a null text has only
@@ -146,85 +176,91 @@ def score_documents(docs: DataFrame, min_share: float = 1e-5, keep: float = 0.1)
     blocks = stored(rows.mapInArrow(_blocks, _BLOCKS), "token-blocks")
     n_blocks, total = blocks.agg(F.count("*"), F.coalesce(F.sum("n_train"), F.lit(0))).first()
     parts = max(64, n_blocks)
-    least = max(2, math.ceil(total * min_share))
 
     def send_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                words = np.frombuffer(row["vocabulary"], np.uint64)
+                words, counts = np.frombuffer(row["vocabulary"], np.uint64), _from_planes(row["counts"], "i8")
                 owner = ((words >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
-                yield from _table([*_parts(row["block"], words, _from_planes(row["counts"], "i8"), owner, parts)], _PART_TYPES).to_batches()
+                edges = np.searchsorted(owner, np.arange(parts + 1)).tolist()
+                sent = [
+                    {"part": part, "block": row["block"], "keys": _rising(words[a:b]), "counts": _planes(counts[a:b])}
+                    for part, (a, b) in enumerate(zip(edges, edges[1:], strict=False))
+                    if a < b
+                ]
+                yield from pa.Table.from_pylist(sent, _WORD_TYPES).to_batches()
 
     def count_words(table: pa.Table) -> pa.Table:
-        words, counts, place, ends = _merged(table, "u8")
-        part, often = table["part"][0].as_py(), counts >= least
-        rows = [{"part": part, "order": 0, "codes": words[often].tobytes(), "more": np.append(counts[often], (counts > 0).sum()).tobytes()}]
-        for block, a, b in zip(table["block"].to_pylist(), [0, *ends], ends, strict=False):
-            rows.append({"part": part, "block": block, "order": 1, "codes": _planes(counts[place[a:b]])})
-        return _table(rows, _ANSWER_TYPES)
-
-    sent = blocks.select("block", "vocabulary", "counts").mapInArrow(send_words, _PARTS)
+        part, keys = table["part"][0].as_py(), [_from_rising(k, "u8") for k in table["keys"].to_pylist()]
+        _, counts, place = _merged(keys, table["counts"].to_pylist())
+        # Numbers of different parts interleave, and frequent words get small ones.
+        numbers = np.empty(len(counts), np.int64)
+        numbers[np.argsort(-counts, kind="stable")] = np.arange(len(counts)) * parts + part
+        numbers[counts == 0] = -1
+        rows = [{"part": part, "order": 0, "codes": np.int64((counts > 0).sum()).tobytes()}]
+        for block, share in zip(table["block"].to_pylist(), _shares(keys), strict=True):
+            own = place[share]
+            rows.append({"part": part, "block": block, "order": 1, "codes": _planes(counts[own]), "more": _planes(numbers[own])})
+        return pa.Table.from_pylist(rows, _ANSWER_TYPES)
+
+    sent = blocks.select("block", "vocabulary", "counts").mapInArrow(send_words, _WORDS)
     unigrams = stored(sent.groupBy("part").applyInArrow(count_words, _ANSWERS), "word-counts")
-    # At most 1 / min_share words over all parts.
-    often = unigrams.where("order = 0").select("codes", "more").collect()
-    common = np.concatenate([np.zeros(0, np.uint64), *(np.frombuffer(r["codes"], np.uint64) for r in often)])
-    more = [np.frombuffer(r["more"], np.int64) for r in often]
-    counts = np.concatenate([np.zeros(0, np.int64), *(m[:-1] for m in more)])
-    distinct = int(sum(m[-1] for m in more))
-    order = np.argsort(common)
-    common, counts = common[order], counts[order]
-    if len(common) >= _BASE:
-        raise ValueError(f"min_share {min_share} lets too many words take part in n-grams")
-
-    def send_ngrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                ids, ends, _ = _common_ids(row, common)
-                learnt = np.repeat(np.array(row["train"], bool), row["lengths"])
-                for n, (at, ngrams) in enumerate(_common_ngrams(ids, ends), 2):
-                    keys, place = np.unique(ngrams, return_inverse=True)
-                    seen = np.bincount(place, learnt[at], minlength=len(keys)).astype(np.int64)
-                    owner = _owner(keys // _BASE ** (n - 2), parts) * 2 + n - 2
-                    sent = [r | {"part": r["part"] // 2, "order": n} for r in _parts(row["block"], keys, seen, owner, 2 * parts)]
-                    yield from _table(sent, _PART_TYPES.append(pa.field("order", pa.int32()))).to_batches()
+    seen = [int(np.frombuffer(r["codes"], np.int64)[0]) for r in unigrams.where("order = 0").select("codes").collect()]
+    distinct, base = sum(seen), max(seen, default=0) * parts  # pairs of numbers fit 63 bits up to 3 billion words
+    words = unigrams.where("order = 1")
+    asked = blocks.select("block", "doc_ids", "train", "lengths", "tokens").groupBy("block")
+
+    def send_ngrams(block: pa.Table, answers: pa.Table) -> pa.Table:
+        row = block.to_pylist()[0]
+        _, ids, ends = _tokens(row, answers.to_pylist())
+        learnt = np.repeat(np.array(row["train"], bool), row["lengths"])
+        two, three = _ngrams(ids, ends, base, parts)
+        n_two, n_three = two.counts(learnt), three.counts(learnt)
+        rows = []
+        for part in np.flatnonzero(np.diff(two.edges)).tolist():
+            (a, b), (c, d) = two.edges[part : part + 2], three.edges[part : part + 2]
+            row = {"part": part, "block": row["block"], "bigrams": _rising(two.keys[a:b]), "n_bigrams": _planes(n_two[a:b])}
+            rows.append(row | {"trigrams": _rising(three.keys[c:d] - a * base), "n_trigrams": _planes(n_three[c:d])})
+        return pa.Table.from_pylist(rows, _NGRAM_TYPES)
 
     def answer_ngrams(table: pa.Table) -> pa.Table:
-        part, orders = table["part"][0].as_py(), table["order"].to_numpy()
-        own = [table.filter(pa.array(orders == n)) for n in (2, 3)]
-        merged = [_merged(t, "i8") if len(t) else (np.zeros(0, np.int64),) * 3 + ([],) for t in own]
+        part, blocks = table["part"][0].as_py(), table["block"].to_pylist()
+        pairs = [_from_rising(k, "i8") for k in table["bigrams"].to_pylist()]
+        two, n_two, place = _merged(pairs, table["n_bigrams"].to_pylist())
+        shares = _shares(pairs)
+        triples = [_from_rising(k, "i8") for k in table["trigrams"].to_pylist()]
+        triples = [place[share][k // base] * base + k % base for share, k in zip(shares, triples, strict=True)]
+        three, n_three, last = _merged(triples, table["n_trigrams"].to_pylist())
         with tempfile.TemporaryDirectory() as folder:
-            _build_trie(merged[0][:2], merged[1][:2], counts).save(folder)
-            trie = NgramTrie.open(folder, _BASE)
-            rows = []
-            for n, sent, (keys, _, place, ends) in zip((2, 3), own, merged, strict=True):
-                codes = trie.find(keys, n)
-                for block, a, b in zip(sent["block"].to_pylist(), [0, *ends], ends, strict=False):
-                    both = [_planes(c[place[a:b]]) for c in codes] + [None]
-                    rows.append({"part": part, "block": block, "order": n, "codes": both[0], "more": both[1]})
+            _build_trie(two, n_two, three, n_three, base, total).save(folder)
+            trie = NgramTrie.open(folder, base)
+            node = trie.follow(1, trie.follow(0, np.zeros(len(two), np.int64), two // base), two % base)
+            seen, back = trie.codes(1, node)
+            (codes,) = trie.codes(2, trie.follow(2, node[three // base], three % base))
             del trie
-        return _table(rows, _ANSWER_TYPES)
+        rows = []
+        for block, a, b in zip(blocks, shares, _shares(triples), strict=True):
+            rows.append({"part": part, "block": block, "order": 2, "codes": _planes(seen[place[a]]), "more": _planes(back[place[a]])})
+            rows.append({"part": part, "block": block, "order": 3, "codes": _planes(codes[last[b]])})
+        return pa.Table.from_pylist(rows, _ANSWER_TYPES)
 
-    sent = blocks.select("block", "train", "lengths", "tokens", "vocabulary").mapInArrow(send_ngrams, _PARTS + ", order int")
-    answers = unigrams.where("order = 1").unionByName(sent.groupBy("part").applyInArrow(answer_ngrams, _ANSWERS))
+    sent = asked.cogroup(words.groupBy("block")).applyInArrow(send_ngrams, _NGRAMS)
+    answers = words.unionByName(sent.groupBy("part").applyInArrow(answer_ngrams, _ANSWERS))
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
-        row = block.to_pylist()[0]
-        ids, ends, tokens = _common_ids(row, common)
-        vocabulary = np.frombuffer(row["vocabulary"], np.uint64)
-        got = {n: sorted((r for r in answers.to_pylist() if r["order"] == n), key=lambda r: r["part"]) for n in (1, 2, 3)}
-        known = np.concatenate([_from_planes(r["codes"], "i8") for r in got[1]])[tokens]
-        p = base = (known + 1) / (total + distinct + 1)
-        after_common = np.zeros(len(tokens), bool)
-        after_common[1:] = (ids[:-1] >= 0) & ~ends[:-1]
-        p = np.where(after_common, (1 - keep) * p, p)
-        (two, bigrams), (three, trigrams) = _common_ngrams(ids, ends)
-        seen, back = _answers(bigrams, got[2], 2, parts)
-        p[two] += keep * probability(seen, 0)
-        pair = np.full(len(tokens) + 1, ABSENT)
-        pair[two + 1] = back  # what the pair before each token leaves to the shorter context
+        row, answers = block.to_pylist()[0], answers.to_pylist()
+        known, ids, ends = _tokens(row, answers)
+        two, three = _ngrams(ids, ends, base, parts)
+        p = first = (known + 1) / (total + distinct + 1)
+        after_known = np.zeros(len(ids), bool)
+        after_known[1:] = (ids[:-1] >= 0) & ~ends[:-1]
+        p = np.where(after_known, (1 - keep) * p, p)
+        p[two.at] += keep * probability(_answers(two, answers, 2, "codes"), 0) * total / known[two.at - 1]
+        pair = np.full(len(ids) + 1, ABSENT)
+        pair[two.at + 1] = _answers(two, answers, 2, "more")  # what the pair before each token leaves to the shorter context
         pair[1:][ends] = ABSENT
         p *= probability(pair[:-1], 1)
-        p[three] += probability(_answers(trigrams, got[3], 3, parts)[0], 0)
+        p[three.at] += probability(_answers(three, answers, 3, "codes"), 0)
         starts = np.cumsum(row["lengths"]) - row["lengths"]
         return pa.table(
             {
@@ -233,40 +269,34 @@ def score_documents(docs: DataFrame, min_share: float = 1e-5, keep: float = 0.1)
                 "n_tokens": row["lengths"],
                 "n_known": np.add.reduceat((known > 0).astype(np.int64), starts),
                 "train_tokens": np.full(len(starts), total),
-                "base_score": np.add.reduceat(np.log10(base), starts),
+                "base_score": np.add.reduceat(np.log10(first), starts),
                 "score": np.add.reduceat(np.log10(p), starts),
             }
         )
 
     schema = "doc_id long, train boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    asked = blocks.select("block", "doc_ids", "train", "lengths", "tokens", "vocabulary").groupBy("block")
     return asked.cogroup(answers.groupBy("block")).applyInArrow(score, schema)
 
 
-def _answers(ngrams: np.ndarray, rows: list[dict], order: int, parts: int) -> list[np.ndarray]:
+def _answers(ngrams: _Ngrams, answers: list[dict], order: int, column: str) -> np.ndarray:
     """The codes that came back for each n-gram of a block."""
-    if not rows:
-        return [np.full(len(ngrams), ABSENT)] * 2
-    keys, place = np.unique(ngrams, return_inverse=True)
-    sent = np.argsort(_owner(keys // _BASE ** (order - 2), parts), kind="stable")
-    out = []
-    for column in ("codes", "more")[: 4 - order]:
-        codes = np.empty(len(keys), np.uint16)
-        codes[sent] = np.concatenate([_from_planes(r[column], "u2") for r in rows])
-        out.append(codes[place])
-    return out
-
-
-def _build_trie(bigrams: tuple, trigrams: tuple, counts: np.ndarray) -> NgramTrie:
-    """The trie of the n-grams seen at least twice, from sorted keys and
-    their counts; ``counts`` has those of the common words."""
-    (two, n_two), (three, n_three) = ((keys[n > 1], n[n > 1]) for keys, n in (bigrams, trigrams))
-    context = np.searchsorted(two, three // _BASE)
-    followers, mass = (np.bincount(context, w, minlength=len(two)) for w in (None, n_three))
-    different = followers + n_two - mass  # words left out above all count as different
-    words = np.unique(two // _BASE)
-    seen = quantise(n_two / counts[two // _BASE]) if len(two) else np.zeros(0, np.uint16)
-    back = quantise(different / (n_two + different))
-    return NgramTrie.of(
-        _BASE, [(words, []), (two, [seen, back]), (three, [quantise(n_three / (n_two + different)[context])])]
+    rows = sorted((r for r in answers if r["order"] == order), key=lambda r: r["part"])
+    return np.concatenate([np.zeros(0, np.uint16), *(_from_planes(r[column], "u2") for r in rows)])[ngrams.place]
+
+
+def _build_trie(two: np.ndarray, n_two: np.ndarray, three: np.ndarray, n_three: np.ndarray, base: int, total: int) -> NgramTrie:
+    """The trie of the n-grams that training has, from sorted keys and their
+    counts.  A trigram's key has the place of its first two words in ``two``."""
+    place = np.cumsum(n_two > 0) - 1
+    two, n_two, three, n_three = two[n_two > 0], n_two[n_two > 0], three[n_three > 0], n_three[n_three > 0]
+    context = place[three // base]
+    different = np.bincount(context, minlength=len(two))
+    words, first = np.unique(two // base, return_inverse=True)
+    return NgramTrie.linked(
+        base,
+        [
+            (words, []),
+            (first * base + two % base, [quantise(n_two / total), quantise(different / (n_two + different))]),
+            (context * base + three % base, [quantise(n_three / (n_two + different)[context])]),
+        ],
     )

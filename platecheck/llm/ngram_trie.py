@@ -97,15 +97,23 @@ class NgramTrie:
         """``ngrams[n - 1]``: the sorted n-grams as numbers in base
         ``vocabulary``, and their codes.  Each one's context must be in the
         level before it."""
-        levels, before = [], None
+        linked, before = [], None
         for keys, codes in ngrams:
-            if before is None:
-                levels.append((EliasFano.of(keys), None, codes))
-            else:
-                context = np.searchsorted(before, keys // vocabulary)
-                first = np.searchsorted(context, np.arange(len(before) + 1))
-                levels.append((EliasFano.of(context * vocabulary + keys % vocabulary), EliasFano.of(first), codes))
+            context = 0 if before is None else np.searchsorted(before, keys // vocabulary)
+            linked.append((context * vocabulary + keys % vocabulary, codes))
             before = keys
+        return cls.linked(vocabulary, linked)
+
+    @classmethod
+    def linked(cls, vocabulary: int, ngrams: list[tuple[np.ndarray, list[np.ndarray]]]) -> NgramTrie:
+        """The same from sorted numbers ``context * vocabulary + word``, where
+        ``context`` is a place in the level before, so that n-grams of a large
+        vocabulary fit 63 bits too."""
+        levels, before = [], 0
+        for keys, codes in ngrams:
+            first = np.searchsorted(keys, np.arange(before + 1) * vocabulary) if levels else None
+            levels.append((EliasFano.of(keys), None if first is None else EliasFano.of(first), codes))
+            before = len(keys)
         return cls(vocabulary, levels)
 
     def save(self, folder: str) -> None:
@@ -136,22 +144,29 @@ class NgramTrie:
         """The codes of n-grams of ``order`` words, ``ABSENT`` where the trie
         has none."""
         node = np.zeros(len(keys), np.int64)
-        known = np.ones(len(keys), bool)
         for n in range(order):
-            words, first, codes = self.levels[n]
-            word = keys // self.vocabulary ** (order - 1 - n) % self.vocabulary
-            size = int(words.ones[-1])
-            ask = np.flatnonzero(known)
-            low = first[node[ask]] if first else np.zeros(len(ask), np.int64)
-            high = first[node[ask] + 1] if first else np.full(len(ask), size)
-            target = word[ask] + (node[ask] * self.vocabulary if first else 0)
-            place = words.successor(low, high, target)
-            hit = place < high
-            hit[hit] = words[place[hit]] == target[hit]
-            known[ask[~hit]] = False
-            node[ask] = place
+            node = self.follow(n, node, keys // self.vocabulary ** (order - 1 - n) % self.vocabulary)
+        return self.codes(order - 1, node)
+
+    def follow(self, level: int, node: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """The places in a level of n-grams that add a word to those at places
+        ``node`` of the level before; -1 where the trie has none."""
+        words, first, _ = self.levels[level]
+        ask = np.flatnonzero(node >= 0)
+        low = first[node[ask]] if first else np.zeros(len(ask), np.int64)
+        high = first[node[ask] + 1] if first else np.full(len(ask), int(words.ones[-1]))
+        target = word[ask] + (node[ask] * self.vocabulary if first else 0)
+        place = words.successor(low, high, target)
+        hit = place < high
+        hit[hit] = words[place[hit]] == target[hit]
+        found = np.full(len(node), -1)
+        found[ask[hit]] = place[hit]
+        return found
+
+    def codes(self, level: int, node: np.ndarray) -> list[np.ndarray]:
+        """The codes at places of a level, ``ABSENT`` for -1."""
         out = []
-        for code in codes:
-            out.append(np.full(len(keys), ABSENT))
-            out[-1][known] = code[node[known]]
+        for code in self.levels[level][2]:
+            out.append(np.full(len(node), ABSENT))
+            out[-1][node >= 0] = code[node[node >= 0]]
         return out

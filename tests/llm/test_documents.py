@@ -115,34 +115,36 @@ def test_near_duplicates(docs, texts, monkeypatch):
 
 def test_language_model_scores(docs, texts):
     docs = docs.withColumn("train", F.when(F.col("doc_id") % 5 != 2, True))
-    got = {r.doc_id: r for r in language_model.score_documents(docs, min_share=0.001, keep=0.1).collect()}
+    got = {r.doc_id: r for r in language_model.score_documents(docs, keep=0.1).collect()}
     tokens = [(i, [*words(t), None]) for i, t in texts]
     learnt = [w for i, w in tokens if i is not None and i % 5 != 2]
     one, two, three = (Counter(tuple(w[k : k + n]) for w in learnt for k in range(len(w) - n + 1)) for n in (1, 2, 3))
     total = sum(one.values())
-    common = {w for w, n in one.items() if n >= max(2, math.ceil(total * 0.001))}
-    two, three = (
-        Counter({g: n for g, n in counts.items() if n > 1 and all((w,) in common for w in g)}) for counts in (two, three)
-    )
-    seen, mass = Counter(), Counter()
-    for g, n in three.items():
-        seen[g[:2]] += 1
-        mass[g[:2]] += n
+    seen = Counter(g[:2] for g in three)
     for i, w in tokens:
         base = score = 0
         for k, x in enumerate(w):
             p = p1 = (one[x,] + 1) / (total + len(one) + 1)
-            if k and (w[k - 1],) in common:
+            if k and (w[k - 1],) in one:
                 p = 0.1 * two[w[k - 1], x] / one[w[k - 1],] + 0.9 * p1
             if k > 1 and (pair := (w[k - 2], w[k - 1])) in two:
-                different = seen[pair] + two[pair] - mass[pair]
-                p = (three[*pair, x] + different * p) / (two[pair] + different)
+                p = (three[*pair, x] + seen[pair] * p) / (two[pair] + seen[pair])
             base, score = base + math.log10(p1), score + math.log10(p)
         row = got[i]
         assert (row.n_tokens, row.n_known, row.train_tokens) == (len(w), sum(one[x,] > 0 for x in w), total)
         assert row.base_score == pytest.approx(base) and row.score == pytest.approx(score, rel=2e-3)
 
 
+def test_rare_words_keep_their_contexts(spark):
+    """Two words that occur once among very many others still predict a third."""
+    rows = [(0, "amber basalt cobalt", True), (1, "amber basalt cobalt", False), (2, "basalt amber cobalt", False)]
+    rows += [(i, " ".join(f"w{i * k % 997}" for k in range(4000)), True) for i in range(3, 103)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, train boolean")
+    got = {r.doc_id: r for r in language_model.score_documents(docs).where("doc_id < 3").collect()}
+    assert got[1].base_score == pytest.approx(got[2].base_score)
+    assert got[1].score > got[2].score + 2
+
+
 def test_boilerplate_lines(spark):
     lines = [[f"own {i}", "shared by all", " near "[: 6 if i % 2 else 5], "", "few" if i < 4 else f"more {i}"] for i in range(12)]
     rows = [(i, "\n".join(own), f"site{i}", i) for i, own in enumerate(lines)]

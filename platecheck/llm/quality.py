@@ -141,16 +141,17 @@ def pattern_features(texts: pa.Array, measured: np.ndarray) -> np.ndarray:
 
 def fit_quality(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> np.ndarray:
     """Weights of the linear scorer.  The labellers' accuracies come from all
-    of ``docs`` (``text``), the scorer from up to ``sample_rows`` documents
-    spread over them by a hash of the text."""
+    of ``docs`` (``text``), the scorer from up to ``sample_rows`` different
+    texts, chosen by their hash, so that copies can't fill the sample."""
     powers = 3 ** np.arange(len(LABELLERS))
 
     def patterns(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_size(batches):
-            yield pa.RecordBatch.from_pydict({"pattern": pa.array(votes(measures(batch["text"])) @ powers)})
+            yield pa.RecordBatch.from_pydict({"pattern": pa.array(votes(measures(batch["text"])) @ powers), "key": batch["key"]})
 
     texts = docs.select(F.col("text").cast("string")).where("text <> ''")
-    counted = texts.mapInArrow(patterns, "pattern long").groupBy("pattern").count().toPandas()
+    keyed = texts.withColumn("key", F.xxhash64("text")).mapInArrow(patterns, "pattern long, key long")
+    counted = keyed.groupBy("pattern").agg(F.count("*").alias("count"), F.approx_count_distinct("key").alias("different")).toPandas()
     if counted.empty:
         return np.append(np.zeros(FEATURES + len(REPETITION)), 1.0)
     table = counted["pattern"].to_numpy()[:, None] // powers % 3
@@ -164,8 +165,8 @@ def fit_quality(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> np.ndarray:
             features = [f.tobytes() for f in pattern_features(batch["text"], measured)]
             yield pa.RecordBatch.from_pydict({"target": target, "features": features})
 
-    share = min(1.0, sample_rows / int(counted["count"].sum()))
-    sample = texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000) + 1)
+    share = min(1.0, sample_rows / int(counted["different"].sum()))
+    sample = texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000) + 1).distinct()
     rows = sample.mapInArrow(examples, "target double, features binary").limit(sample_rows).toPandas()
     if rows.empty:
         return np.append(np.zeros(FEATURES + len(REPETITION)), 1.0)

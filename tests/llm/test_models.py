@@ -38,6 +38,15 @@ def test_quality_without_labels(judged):
     assert kept.columns == [*judged.columns, "quality"] and kept.where("doc_id >= 2000").count() == 0
 
 
+def test_copies_do_not_fill_the_quality_sample(spark, monkeypatch):
+    texts = [prose(i, 40) for i in range(30)]
+    docs = spark.createDataFrame([(t,) for t in [*texts, *texts[:1] * 300]], "text string")
+    learnt, fit = [], quality.fit_logistic
+    monkeypatch.setattr(quality, "fit_logistic", lambda features, *a, **k: learnt.append(features) or fit(features, *a, **k))
+    quality.fit_quality(docs)
+    assert len(learnt[0]) == len(np.unique(learnt[0], axis=0)) == len(texts)
+
+
 def test_labeller_accuracies():
     """Three labellers that are right in 95, 90 and 80 % of cases."""
     pick = np.random.default_rng(1)

@@ -5,7 +5,8 @@ by ``sentencepiece``.  A byte-level BPE file whose merges are in the order of
 their ids gives the same ids through ``tiktoken``, several times faster, so
 that engine is used for it; ``tokenizers`` encodes what it refuses.
 
-Long texts are encoded in overlapping windows.  Two neighbouring windows are
+With ``tiktoken``, long texts are encoded in overlapping windows; the other
+engines encode each text whole.  Two neighbouring windows are
 joined at a byte that starts a token in both, where white space follows a
 printable ASCII character.  The split pattern of such tokenizers never joins
 these two characters in one piece and looks only ahead, so the encoding on

@@ -3,7 +3,9 @@
 Documents longer than a window are encoded in overlapping windows, whose
 tokens are joined at bytes that start a token in both and can't depend on the
 text before them (see ``bpe``).  The windows of a text are counted one after
-another, so memory stays within a few windows.
+another, so memory stays within a few windows.  This holds for tokenizer files
+that ``tiktoken`` can express; with others a text is encoded whole, and memory
+grows with its length.
 """
 
 from __future__ import annotations

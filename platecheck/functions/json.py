@@ -4,9 +4,10 @@ A message value is accepted when it is non-NULL, valid UTF-8 and holds
 exactly one JSON value whose top level is an object.  Validation uses
 Spark's JSON functions only: wrapping the text in brackets and asking for
 the array length makes the parser reject trailing text (``{"a":1} x``) and
-a second value (``{"a":1}{"b":2}``); using it as the only field of an object
-rejects text that closes the brackets itself (``{"a":1}]``).  Both still accept objects that
-repeat a field name, which extraction resolves to the last value.
+a second value (``{"a":1}{"b":2}``); a strict parse of it as the only field of an object
+rejects text that closes the brackets itself (``{"a":1}]``), single quotes and
+raw control characters.  Objects that repeat a field name are accepted;
+extraction takes the last value.
 """
 
 from __future__ import annotations
@@ -20,10 +21,18 @@ MALFORMED_JSON = "malformed_json"
 NOT_OBJECT = "not_object"
 
 _NUMBER = r"^[ \t\n\r]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[ \t\n\r]*$"
-# How the parser writes a number that has a fraction or an exponent.
-_REWRITTEN_NUMBER = r"^-?[0-9]+\.[0-9]+(E-?[0-9]+)?$"
+# The same with an exponent that exact arithmetic can expand.
+_EXACT_NUMBER = r"^[ \t\n\r]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]{1,2})?[ \t\n\r]*$"
 _OBJECT_START = r"^[ \t\n\r]*\{"
 _ISO_DATE_PREFIX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_STRICT = {"allowSingleQuotes": "false", "allowUnquotedControlChars": "false"}
+
+# Marks quoted numbers.  Unicode reserves this code point for internal use,
+# so texts that are exchanged don't have it.
+_NUMBER_MARK = "\ufdd0"
+# From the end of the last number: other characters and whole strings, then a
+# number.  Nothing is given back, so the time is linear in the text.
+_NEXT_NUMBER = r"""\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)"""
 
 
 def value_text(value: Column) -> Column:
@@ -36,8 +45,9 @@ def rejection_reason(value: Column) -> Column:
     The first reason that applies wins."""
     text = value_text(value)
     json_values = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
-    keys = F.size(F.json_object_keys(F.concat(F.lit('{"k":'), text, F.lit("}"))))
-    one_value = F.coalesce((json_values == 1) & (keys == 1), F.lit(False))
+    as_field = F.concat(F.lit('{"k":'), text, F.lit("}"))
+    fields = F.size(F.from_json(as_field, "map<string,string>", _STRICT))
+    one_value = F.coalesce((json_values == 1) & (fields == 1), F.lit(False))
     return (
         F.when(value.isNull(), F.lit(NULL_VALUE))
         .when(~F.is_valid_utf8(text), F.lit(INVALID_UTF8))
@@ -51,22 +61,30 @@ def _number(text: Column) -> Column:
     return F.when(text.rlike(_NUMBER), text.try_cast("double"))
 
 
-def number_as_written(parsed: Column, value: Column, field: str) -> Column:
-    """The text of ``field``, with a bare number as the message has it.  The
-    parser writes such numbers anew (``12.50`` as ``12.5``), so the original
-    is looked up where its result looks like one."""
-    bare = F.regexp_extract_all(
-        value, F.lit(f'"{field}"[ \\t\\n\\r]*:[ \\t\\n\\r]*(-?[0-9][0-9.eE+-]*)'), F.lit(1)
-    )
-    last = F.try_element_at(bare, F.lit(-1))
-    same = last.try_cast("double") == parsed.try_cast("double")
-    return F.when(parsed.rlike(_REWRITTEN_NUMBER) & same, last).otherwise(parsed)
+def parsed_fields(value: Column, fields: list[str]) -> Column:
+    """A struct of the top-level ``fields`` of a binary JSON object, each as
+    marked text (see ``field_text``), from a single parse.
+
+    The parser writes bare numbers anew (``12.50`` as ``12.5``), so they are
+    quoted before, with a mark."""
+    quoted = F.regexp_replace(value_text(value), _NEXT_NUMBER, f'$1"{_NUMBER_MARK}$2"')
+    schema = ", ".join(f"`{name}` string" for name in fields)
+    return F.from_json(quoted, schema)
+
+
+def field_text(parsed: Column) -> Column:
+    """A parsed field as text, its numbers as the message has them."""
+    nested = F.regexp_replace(parsed, f'"{_NUMBER_MARK}([^"]*)"', "$1")
+    return F.when(parsed.startswith(_NUMBER_MARK), F.substr(parsed, F.lit(2))).when(
+        parsed.contains(_NUMBER_MARK), nested
+    ).otherwise(parsed)
 
 
 def json_integer(text: Column, integer_type: str = "int") -> Column:
     """A JSON number or numeric string rounded half away from zero; NULL for
-    anything else or for values out of range."""
-    return F.round(_number(text)).try_cast(integer_type)
+    anything else or for values out of range.  Exact for every 64-bit value."""
+    exact = F.when(text.rlike(_EXACT_NUMBER), text.try_cast("decimal(38,0)").try_cast(integer_type))
+    return exact.otherwise(F.round(_number(text)).try_cast(integer_type))
 
 
 def json_double(text: Column) -> Column:

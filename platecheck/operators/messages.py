@@ -8,17 +8,16 @@ is set aside with its reason instead of failing its batch.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from platecheck.functions.json import (
+    field_text,
     json_date,
     json_double,
     json_integer,
-    number_as_written,
+    parsed_fields,
     rejection_reason,
-    value_text,
 )
 from platecheck.schemas import INSPECTION_FIELDS, LOT_FIELDS, MESSAGE_POSITION
 
@@ -58,36 +57,25 @@ def quarantine(messages: DataFrame) -> DataFrame:
     )
 
 
-def _decoded_fields(value: Column, fields: list[str], conversions: dict) -> list[Column]:
-    """Extract ``fields`` as text in one JSON parse, then convert the typed
-    ones.  Text fields keep the JSON value as text (a number as written);
-    a repeated field takes its last value."""
-    as_text = T.StructType([T.StructField(name, T.StringType(), True) for name in fields])
-    parsed = F.from_json(value_text(value), as_text)
-    out = []
-    for name in fields:
-        text = parsed.getField(name)
-        convert = conversions.get(name)
-        text = convert(text) if convert else number_as_written(text, value_text(value), name)
-        out.append(text.alias(name))
-    return out
+def _decode(messages: DataFrame, keep: list[str] | None, fields: list[str], conversions: dict) -> DataFrame:
+    """Extract ``fields`` of accepted messages as text in one JSON parse, then
+    convert the typed ones.  Text fields keep the JSON value as text (a number
+    as written); a repeated field takes its last value."""
+    keep = MESSAGE_POSITION if keep is None else keep
+    parsed = accepted(messages).select(*keep, parsed_fields(F.col("value"), fields).alias("_parsed"))
+    texts = {name: field_text(F.col("_parsed").getField(name)) for name in fields}
+    return parsed.select(*keep, *[conversions.get(name, lambda text: text)(texts[name]).alias(name) for name in fields])
 
 
 def decode_inspections(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Accepted inspection messages as typed landing rows, preceded by the
     ``keep`` columns (the message position by default)."""
-    keep = MESSAGE_POSITION if keep is None else keep
-    return accepted(messages).select(
-        *keep, *_decoded_fields(F.col("value"), INSPECTION_FIELDS, _INSPECTION_CONVERSIONS)
-    )
+    return _decode(messages, keep, INSPECTION_FIELDS, _INSPECTION_CONVERSIONS)
 
 
 def decode_lots(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Accepted lot messages as typed landing rows."""
-    keep = MESSAGE_POSITION if keep is None else keep
-    return accepted(messages).select(
-        *keep, *_decoded_fields(F.col("value"), LOT_FIELDS, _LOT_CONVERSIONS)
-    )
+    return _decode(messages, keep, LOT_FIELDS, _LOT_CONVERSIONS)
 
 
 def acceptance_counts(messages: DataFrame) -> DataFrame:

@@ -68,6 +68,11 @@ def test_rejection_reasons_on_hand_written_values(spark):
         (b'{"a":1} x', "malformed_json"),
         (b'{"a":1}{"b":2}', "malformed_json"),
         (b'{"a":1},{"b":2}', "malformed_json"),
+        (b'{"a":1}]', "malformed_json"),
+        (b"{'a':1}", "malformed_json"),
+        (b"['a']", "malformed_json"),
+        (b'{"a":"x\ny"}', "malformed_json"),
+        (b'{"a":"x\ty"}', "malformed_json"),
         (b'[{"a":1}]', "not_object"),
         (b"7", "not_object"),
         (b'"text"', "not_object"),
@@ -102,3 +107,29 @@ def test_field_conversions_on_hand_written_values(spark):
     assert got[2][7] == -3 and got[2][13] == -8 and got[2][1] == " Café — "
     assert got[3][7] is None and got[3][5] is None and got[3][2] == '{"x":1}'
     assert got[4][7] is None and got[4][13] == 1000
+
+
+def test_numbers_are_kept_as_written(spark):
+    # Made-up messages with numbers that a parser would write anew.
+    values = [
+        '{"camis":12.50,"x":{"camis":12.5},"bbl":9007199254740993}',
+        '{"camis":-0,"bbl":"9007199254740993.5","dba":"No. \\" 1, 2"}',
+        '{"camis":{"a":1.50,"b":["2",3]},"bbl":9223372036854775808}',
+        '{"camis":1E+2,"bbl":0.4999999999999999999999999}',
+    ]
+    rows = [(bytearray(v.encode()), "t", 0, i) for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, "value binary, topic string, partition int, offset bigint")
+    decoded = ops.decode_inspections(df)
+    got = [(r.camis, r.bbl, r.dba) for r in decoded.orderBy("offset").collect()]
+    assert got == [
+        ("12.50", 9007199254740993, None),
+        ("-0", 9007199254740994, 'No. " 1, 2'),
+        ('{"a":1.50,"b":["2",3]}', None, None),
+        ("1E+2", 0, None),
+    ]
+
+
+def test_fields_come_from_one_parse(spark):
+    df = spark.createDataFrame([], "value binary, topic string, partition int, offset bigint")
+    plan = ops.decode_inspections(df)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("from_json(StructField") == 1

@@ -85,3 +85,43 @@ def violation_code_texts(distinct_inspections: DataFrame) -> DataFrame:
         ),
         (F.sum("_critical_rows") / F.sum("_rows")).alias("critical_share"),
     )
+
+
+#: What cleaning drops and blanks: (table, rule, effect, condition).
+CLEANING_RULES = [
+    ("inspections", "missing_camis", "dropped", "camis is null"),
+    ("inspections", "missing_dba", "dropped", "dba is null"),
+    ("inspections", "missing_inspection_date", "dropped", "inspection_date is null"),
+    ("inspections", "missing_score", "dropped", "score is null"),
+    ("inspections", "before_2015", "dropped", "inspection_date < date'2015-01-01'"),
+    ("inspections", "negative_score", "blanked", "score < 0"),
+    ("inspections", "unknown_critical_flag", "blanked", "critical_flag not in ('Critical', 'Not Critical')"),
+    ("lots", "bad_bbl", "dropped", "bbl is null or bbl <= 0"),
+    ("lots", "bad_assesstot", "blanked", "assesstot <= 0"),
+    ("lots", "bad_yearbuilt", "blanked", "yearbuilt not between 1801 and 2025"),
+]
+
+
+def broken_rules(rows: DataFrame, table: str) -> DataFrame:
+    """Rows of a table with the names of all dropping rules that they break;
+    rows that break none are left out."""
+    names = [F.when(F.expr(broken), F.lit(rule)) for t, rule, effect, broken in CLEANING_RULES if t == table and effect == "dropped"]
+    return rows.withColumn("rules", F.array_compact(F.array(*names))).where(F.size("rules") > 0)
+
+
+def cleaning_audit(rows: DataFrame, table: str) -> DataFrame:
+    """How many distinct rows of a table break each cleaning rule, counted in
+    one scan."""
+    own = [(rule, effect, broken) for t, rule, effect, broken in CLEANING_RULES if t == table]
+    counts = rows.agg(F.count(F.lit(1)).alias("total"), *[F.count_if(F.expr(broken)).alias(rule) for rule, _, broken in own])
+    entries = [
+        F.struct(F.lit(rule).alias("rule"), F.lit(effect).alias("effect"), F.col(rule).alias("num_rows"))
+        for rule, effect, _ in own
+    ]
+    return counts.select("total", F.inline(F.array(*entries))).select(
+        F.lit(table).alias("table_name"),
+        "rule",
+        "effect",
+        "num_rows",
+        F.try_divide("num_rows", "total").alias("share"),
+    )

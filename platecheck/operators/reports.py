@@ -434,6 +434,14 @@ def reinspection_interval_report(visits: DataFrame, poor_score: int = 28) -> Dat
     )
 
 
+def codes_per_visit(cited: DataFrame) -> DataFrame:
+    """The distinct violation ``codes`` of each visit that has any."""
+    known = cited.dropna(subset=["camis", "inspection_date", "violation_code"])
+    return known.groupBy("camis", "inspection_date").agg(
+        F.array_sort(F.collect_set("violation_code")).alias("codes")
+    )
+
+
 def violations_cited_together(cited: DataFrame) -> DataFrame:
     """Every pair of violation codes cited at one visit, with how much more
     often than chance (``lift``) both are.
@@ -444,10 +452,7 @@ def violations_cited_together(cited: DataFrame) -> DataFrame:
     its own visits, and the pair of a visit's first code counts the visit;
     what follows works on the small table of pairs.
     """
-    known = cited.dropna(subset=["camis", "inspection_date", "violation_code"])
-    visits = known.groupBy("camis", "inspection_date").agg(
-        F.array_sort(F.collect_set("violation_code")).alias("codes")
-    )
+    visits = codes_per_visit(cited)
     firsts = visits.select("codes", F.posexplode("codes").alias("at", "first_code"))
     rest = F.slice("codes", F.col("at") + 1, F.size("codes"))
     pairs = firsts.select("at", "first_code", F.explode(rest).alias("second_code"))

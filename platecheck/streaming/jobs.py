@@ -16,7 +16,7 @@ from platecheck.operators.messages import decode_inspections, decode_lots
 from platecheck.plans.store import max_broadcast_rows
 from platecheck.sources.landing import new_location, read_lots, table_path
 from platecheck.sources.topics import MAX_BATCH_BYTES, file_topic_stream
-from platecheck.streaming import reports
+from platecheck.streaming import alerts, reports
 from platecheck.streaming.ingest import (
     IngestLocation,
     landed_rows,
@@ -126,3 +126,10 @@ def lot_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     location = reports.ReportLocation(new_location(spark, "lot_history"))
     run_to_completion(reports.start_lot_history(lot_message_stream(spark, tables_dir), location))
     return reports.lot_history(spark, location)
+
+
+def grade_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Restaurants whose letter grade got worse, from the inspections topic."""
+    location = reports.ReportLocation(new_location(spark, "grade_alerts"))
+    run_to_completion(alerts.start_grade_alerts(inspection_message_stream(spark, tables_dir), location))
+    return alerts.grade_alerts(spark, location)

@@ -17,6 +17,7 @@ from platecheck.llm import (
     near_duplicates,
     packing,
     quality,
+    resampling,
     token_counts,
     toxicity,
 )
@@ -100,3 +101,11 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     examples = examples.withColumn("toxicity", F.col("toxic") == 1)
     chain = toxicity.fit_chain(examples, ["insult", "contempt", "toxicity"])
     return toxicity.score_chain(docs, chain).withColumn("toxic", F.col("toxicity") >= 0.5)
+
+
+def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark, and which twentieth of them
+    is drawn for it."""
+    docs, benchmark = (read_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
+    ranked = resampling.resample(docs, benchmark)
+    return ranked.select("doc_id", "n_features", "weight", "score", "rank")

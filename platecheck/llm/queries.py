@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from platecheck.llm import (
     decontamination,
     embeddings,
+    fill_in_middle,
     language_model,
     line_dedup,
     near_duplicates,
@@ -109,3 +110,15 @@ def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs, benchmark = (read_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
     ranked = resampling.resample(docs, benchmark)
     return ranked.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def rearranged_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How every document is rearranged to train filling in the middle, with
+    digests of the result and of the text restored from it."""
+    made = fill_in_middle.fill_in_middle(read_table(spark, tables_dir, "documents"))
+    restored = fill_in_middle.restore_text(F.col("output"), F.col("form"))
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored, 256).alias("restored_sha256"),
+    )

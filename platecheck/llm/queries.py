@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from platecheck.llm import (
     decontamination,
+    disclosure,
     embeddings,
     fill_in_middle,
     language_model,
@@ -122,3 +123,16 @@ def rearranged_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2("output", 256).alias("output_sha256"),
         F.sha2(restored, 256).alias("restored_sha256"),
     )
+
+
+def private_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts of identifiers, a digest of
+    their places, and the places of all private spans."""
+    found = disclosure.find_private_spans(read_table(spark, tables_dir, "documents"))
+    spans = F.col("spans")
+    return found.select(
+        "doc_id",
+        *[disclosure.count_kind(spans, kind).alias(f"n_{kind}") for kind in disclosure.KINDS],
+        F.sha2(disclosure.span_list(disclosure.identifier_spans(spans)), 256).alias("base_sha256"),
+        disclosure.span_list(spans).alias("spans"),
+    )

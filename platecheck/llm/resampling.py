@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from platecheck.llm.crc import crc_of_runs, join_crcs
 from platecheck.llm.storage import stored
-from platecheck.llm.words import NOT_ALPHANUMERIC, by_size, text_bytes
+from platecheck.llm.words import NOT_ALPHANUMERIC, by_size, text_bytes, word_places
 
 BUCKETS = 10_000
 #: Thresholds whose rows one job counts while a cutoff is narrowed down.
@@ -31,8 +31,6 @@ _THRESHOLDS = 15
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
-_IN_WORD = np.ones(256, bool)
-_IN_WORD[list(NOT_ALPHANUMERIC)] = False
 _SPACE = np.uint32(0xE96CCF45)  # the checksum of one space
 
 
@@ -40,15 +38,7 @@ def feature_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray
     """The bucket of every run of one to three words, the text that each
     belongs to, and every text's number of words."""
     data, ends = text_bytes(texts)
-    inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = _IN_WORD[data]
-    begins = inside[1:-1] & ~inside[:-2]
-    begins[ends[:-1][ends[:-1] < len(data)]] = True
-    starts = np.flatnonzero(begins & inside[1:-1])
-    stops = inside[1:-1] & ~inside[2:]
-    stops[ends[1:][ends[1:] > 0] - 1] = True
-    lengths = np.flatnonzero(stops & inside[1:-1]) + 1 - starts
-    owner = np.searchsorted(ends, starts, side="right") - 1
+    starts, lengths, owner = word_places(data, ends, NOT_ALPHANUMERIC)
     one = crc_of_runs(_LOWER[data], starts, lengths)
     buckets, owners, before = [one], [owner], one
     for more in (1, 2):

@@ -114,6 +114,21 @@ def hash_words(texts: pa.Array, separators: bytes = WHITESPACE, prefix: int | No
     return Words(mix(hashes), np.searchsorted(starts, ends).astype(np.int64))
 
 
+def word_places(data: np.ndarray, ends: np.ndarray, separators: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where in the bytes of ``text_bytes`` each word starts, its length and
+    the text it belongs to."""
+    in_word = np.ones(256, bool)
+    in_word[list(separators)] = False
+    inside = np.zeros(len(data) + 2, bool)
+    inside[1:-1] = in_word[data]
+    begins, stops = ~inside[:-2], ~inside[2:]
+    begins[ends[:-1][ends[:-1] < len(data)]] = True
+    stops[ends[1:][ends[1:] > 0] - 1] = True
+    starts = np.flatnonzero(begins & inside[1:-1])
+    lengths = np.flatnonzero(stops & inside[1:-1]) + 1 - starts
+    return starts, lengths, np.searchsorted(ends, starts, side="right") - 1
+
+
 def hash_windows(words: np.ndarray, size: int) -> np.ndarray:
     """Hashes of all runs of ``size`` consecutive words, one per start; the
     caller leaves out those that cross into the next text."""

@@ -9,9 +9,10 @@ exploded in parallel, one task per group of pages.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from platecheck.functions.columns import record_id
 from platecheck.operators.joins import broadcast_if_bounded
 
 PAGE_KEYS = ["dataset", "run_id", "page_offset"]
@@ -208,3 +209,33 @@ def crawl_summary(
         .otherwise(F.lit("short_page"))
         .alias("ended_by"),
     )
+
+
+def crawl_order(pages: DataFrame) -> DataFrame:
+    """Every crawl with its number in time order and the crawl before it."""
+    crawls = pages.groupBy("dataset", "run_id").agg(F.min("fetched_at").alias("began"))
+    in_order = Window.partitionBy("dataset").orderBy("began", "run_id")
+    return crawls.select(
+        "dataset", "run_id", F.row_number().over(in_order).alias("crawl"),
+        F.lag("run_id").over(in_order).alias("previous_run_id"),
+    )
+
+
+def record_changes(records: DataFrame, last: int) -> DataFrame:
+    """Each record that a crawl added to or removed from those of the crawl
+    before.  ``records`` are a dataset's records with the number of their
+    ``crawl``; ``last`` is the number of the last crawl.
+
+    A record is compared with its own occurrences only, of which it has one
+    for each crawl."""
+    columns = [name for name in records.columns if name != "crawl"]
+    once = records.distinct().withColumn("_record", record_id(columns))
+    own = Window.partitionBy("_record").orderBy("crawl")
+    before, after = F.lag("crawl").over(own), F.lead("crawl").over(own)
+    change = {
+        "added": F.when(before.isNull() | (before < F.col("crawl") - 1), F.col("crawl")),
+        "removed": F.when((F.col("crawl") < last) & (after.isNull() | (after > F.col("crawl") + 1)), F.col("crawl") + 1),
+    }
+    steps = F.array(*[F.struct(crawl.alias("crawl"), F.lit(name).alias("change")) for name, crawl in change.items()])
+    found = once.withColumn("_steps", steps).select(*columns, F.inline("_steps"))
+    return found.where(F.col("crawl").isNotNull())

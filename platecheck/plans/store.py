@@ -32,17 +32,23 @@ DEFAULT_AS_OF_YEAR = 2025
 _stored: dict[tuple, str] = {}
 
 
+def _table_version(spark: SparkSession, path: str) -> str:
+    """The length and modification time of a single file; for a folder of
+    part files, which may be many, a digest that the executors compute."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    status = location.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(location)
+    if status.isFile():
+        return f"{status.getLen()} {status.getModificationTime()}"
+    files = spark.read.format("binaryFile").load(path)
+    entry = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    return str(files.agg(F.count(F.lit(1)), F.sum(entry)).first())
+
+
 def source_version(spark: SparkSession, tables_dir: str, names: tuple[str, ...]) -> str:
-    """A digest of the paths, lengths and modification times of the files
-    that currently make up the named landing tables, so that a stored result
-    keyed by it is rebuilt once a file is added or replaced.  The files are
-    hashed by the executors, without being read."""
-    versions = []
-    for name in names:
-        files = spark.read.format("binaryFile").load(table_path(tables_dir, name))
-        entry = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
-        versions.append(str(files.agg(F.count(F.lit(1)), F.sum(entry)).first()))
-    return " ".join(versions)
+    """A digest of the files that currently make up the named landing tables,
+    so that a stored result keyed by it is rebuilt once a file is added or
+    replaced.  No file is read."""
+    return ", ".join(_table_version(spark, table_path(tables_dir, name)) for name in names)
 
 
 def _key(spark: SparkSession, tables_dir: str, names: tuple[str, ...], *rest) -> tuple:

@@ -16,9 +16,10 @@ from pyspark.sql.utils import AnalysisException
 
 from platecheck import schemas
 from platecheck.operators import feed
+from platecheck.operators.messages import decode_inspections, decode_lots
 from platecheck.operators.partitioning import spread_for_parsing
 from platecheck.sources.feed_reader import read_paged_feed
-from platecheck.sources.landing import new_location, read_table
+from platecheck.sources.landing import new_location, read_table, replace_table
 from platecheck.sources.topics import MAX_BATCH_BYTES, as_messages, file_topic_stream, publish_files
 from platecheck.streaming.ingest import (
     IngestLocation,
@@ -122,3 +123,28 @@ def ingest_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
         "dataset string, elements bigint, skipped bigint, published bigint, rejected bigint, "
         "landed bigint, distinct_landed bigint",
     )
+
+
+def crawl_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each crawl added, removed and kept of the crawl before.  The added
+    and removed records are written to a change table for each feed."""
+    pages, bound = stored_pages(spark, tables_dir)
+    crawls = replace_table(feed.crawl_order(pages), new_location(spark, "crawls"))
+    report = None
+    for dataset, decode in (("inspections", decode_inspections), ("lots", decode_lots)):
+        own = crawls.where(F.col("dataset") == dataset)
+        last = own.count()
+        elements = feed.feed_elements(pages.where(F.col("dataset") == dataset), None, bound)
+        objects = elements.where("is_object").select("run_id", F.encode("element", "UTF-8").alias("value"))
+        records = decode(objects, keep=["run_id"]).join(F.broadcast(own.select("run_id", "crawl")), "run_id")
+        records = replace_table(records.drop("run_id").distinct(), new_location(spark, f"{dataset}_records"))
+        changes = replace_table(feed.record_changes(records, last), new_location(spark, f"{dataset}_changes"))
+        counts = changes.groupBy("crawl").agg(*[F.count_if(F.col("change") == c).alias(c) for c in ("added", "removed")])
+        sizes = records.groupBy("crawl").agg(F.count(F.lit(1)).alias("records"))
+        counted = own.join(sizes, "crawl", "left").join(counts, "crawl", "left").na.fill(0, ["records", "added", "removed"])
+        counted = counted.select(
+            "dataset", "run_id", "previous_run_id", "records", "added", "removed",
+            (F.col("records") - F.col("added")).alias("kept"),
+        )
+        report = counted if report is None else report.union(counted)
+    return report

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from platecheck.operators.messages import with_rejection_reason
 from platecheck.operators.partitioning import spread_for_parsing
 from platecheck.schemas import MESSAGE_POSITION, MESSAGES
-from platecheck.streaming.sinks import read_batches, write_batches
+from platecheck.streaming.sinks import compact_batches, read_batches, write_batches
 
 BATCH_COUNTS = T.StructType(
     [
@@ -127,6 +127,12 @@ def landed_rows(spark: SparkSession, location: IngestLocation, schema: T.StructT
     return read_batches(spark, location.table, schema, location.root).drop("batch_id")
 
 
+def compact_landing(spark: SparkSession, location: IngestLocation, schema: T.StructType) -> None:
+    """Merge the small files of a landing table between two runs of its
+    stream, which goes on from its checkpoint afterwards."""
+    compact_batches(spark, location.table, schema, location.root)
+
+
 def quarantined(spark: SparkSession, location: IngestLocation) -> DataFrame:
     """Rejected messages landed so far, with their reasons."""
     return read_batches(spark, location.quarantine, QUARANTINE, location.root).drop("batch_id")

@@ -3,18 +3,17 @@
 Training documents are dealt into shards by Spark.  Each shard's words form a
 suffix array, in which every suffix of every benchmark item is looked up by
 binary search.  Only suffixes that begin like some benchmark suffix are kept
-in the array, since no other can be found.  Neighbouring hits on one diagonal
-make one longest verbatim match.
+in the array, since no other can be found.  Suffixes that begin alike are
+looked up once.  Hits at neighbouring words make one longest match.
 
-A benchmark of any size is used in blocks of bounded size, one pass over the
-shard's documents for each.
+A benchmark of any size is used in blocks of bounded size, one after another,
+with a pass over the documents for each.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,12 +21,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from platecheck.llm.storage import stored
 from platecheck.llm.words import NOT_ALPHANUMERIC, Words, by_size, hash_windows, hash_words
 
 WINDOW = 10
-BLOCK_BYTES = 16 << 20
+#: Text of one block; its search arrays take some thirty times as much.
+BLOCK_BYTES = 2 << 20
 _HEAD = 4
 _FILTER_BITS = 20
+_ROWS_AT_ONCE = 1 << 20
 
 MATCH = "item_id string, item_start int, doc_start int, n_words int"
 
@@ -41,12 +43,17 @@ class SuffixSearch:
         self.item_ids, self.window = item_ids, window
         size = np.minimum(words.counts, window)
         first = [np.arange(b, e - n + 1) if n else np.arange(0) for b, e, n in zip(words.bounds, words.bounds[1:], size, strict=False)]
-        self.at = np.concatenate([np.zeros(0, np.int64), *first]).astype(np.int64)
-        self.item = np.repeat(np.arange(len(texts)), [len(f) for f in first])
-        self.start = self.at - words.bounds[self.item]
-        self.size = size[self.item]
-        self.low = _sort_keys(words.hashes, self.at, self.at + self.size, window, 0)
+        at = np.concatenate([np.zeros(0, np.int64), *first]).astype(np.int64)
+        item = np.repeat(np.arange(len(texts)), [len(f) for f in first])
+        self.low, example, window_of = np.unique(
+            _sort_keys(words.hashes, at, at + size[item], window, 0), return_index=True, return_inverse=True
+        )
+        # Each different window, and the items that have it with its first place there.
+        self.at, self.size = at[example], size[item[example]]
         self.high = _sort_keys(words.hashes, self.at, self.at + self.size, window, 2**64 - 1)
+        pairs, place = np.unique(window_of * len(texts) + item, return_index=True)
+        self.item, self.start = item[place], (at - words.bounds[item])[place]
+        self.items_of = np.searchsorted(pairs, np.arange(len(self.low) + 1) * len(texts))
         # For each head length a bitmap of the hashes that begin a suffix.
         self.heads = {}
         for n in np.unique(np.minimum(self.size, _HEAD)).tolist():
@@ -70,23 +77,49 @@ class SuffixSearch:
         return at[order], keys[order]
 
     def matches(self, words: Words) -> np.ndarray:
-        """Longest verbatim matches as rows of document, item, start in the
-        item, start in the document and number of words."""
+        """Longest matches as rows of document, item, start in the item, start
+        in the document and number of words.
+
+        A match is a run of document words at each of which a window of the
+        item begins.  Runs of one repeated window count as one before items
+        are looked at, and these are taken a bounded number at a time."""
         at, keys = self.suffix_array(words)
         low, high = np.searchsorted(keys, self.low, "left"), np.searchsorted(keys, self.high, "right")
-        found = np.repeat(np.arange(len(low)), high - low)
-        place = at[np.arange(len(found)) - np.repeat(np.cumsum(high - low) - (high - low), high - low) + low[found]]
+        window = np.repeat(np.arange(len(low)), high - low)
+        place = at[np.arange(len(window)) - np.repeat(np.cumsum(high - low) - (high - low), high - low) + low[window]]
         owner = np.searchsorted(words.bounds, place, side="right") - 1
-        rows = np.stack([owner, self.item[found], self.start[found], place - words.bounds[owner], self.size[found]], 1)
-        diagonal = rows[:, 3] - rows[:, 2]
-        rows = rows[np.lexsort((rows[:, 2], diagonal, rows[:, 1], rows[:, 0]))]
-        diagonal = rows[:, 3] - rows[:, 2]
-        new = np.ones(len(rows), bool)
-        new[1:] = (np.diff(rows[:, :2], axis=0) != 0).any(1) | (np.diff(diagonal) != 0) | (np.diff(rows[:, 2]) != 1)
-        begins = np.flatnonzero(new)
-        merged = rows[begins]
-        merged[:, 4] += np.diff(np.append(begins, len(rows))) - 1
-        return merged
+        runs = _join_runs(np.stack([owner, window, window, place, np.ones_like(place)], 1))
+        runs = runs[np.argsort(runs[:, 3], kind="stable")]
+        items = self.items_of[runs[:, 1] + 1] - self.items_of[runs[:, 1]]
+        share = np.cumsum(items) // _ROWS_AT_ONCE
+        edges = [0, *(np.flatnonzero(np.diff(share)) + 1).tolist(), len(runs)]
+        parts = [np.zeros((0, 5), np.int64)]
+        for a, b in zip(edges, edges[1:], strict=False):
+            rows = np.repeat(runs[a:b], items[a:b], axis=0)
+            pair = np.arange(len(rows)) - np.repeat(np.cumsum(items[a:b]) - items[a:b], items[a:b]) + self.items_of[rows[:, 1]]
+            rows[:, 2] = self.start[pair]
+            # All windows of an item have the same size, one more than the words that a match adds to its runs.
+            sizes = self.size[rows[:, 1]]
+            rows[:, 1] = self.item[pair] * (self.window + 1) + sizes
+            parts.append(_join_runs(rows))
+        found = _join_runs(np.concatenate(parts))
+        found[:, 4] += found[:, 1] % (self.window + 1) - 1
+        found[:, 1] //= self.window + 1
+        found[:, 3] -= words.bounds[found[:, 0]]
+        return found
+
+
+def _join_runs(rows: np.ndarray) -> np.ndarray:
+    """Join rows of document, subject, start there, position and length that
+    follow each other in the same document with the same subject."""
+    rows = rows[np.lexsort((rows[:, 3], rows[:, 1], rows[:, 0]))]
+    new = np.ones(len(rows), bool)
+    new[1:] = (np.diff(rows[:, :2], axis=0) != 0).any(1) | (rows[1:, 3] != rows[:-1, 3] + rows[:-1, 4])
+    begins = np.flatnonzero(new)
+    joined = rows[begins]
+    if len(begins):
+        joined[:, 4] = np.add.reduceat(rows[:, 4], begins)
+    return joined
 
 
 def _sort_keys(hashes: np.ndarray, at: np.ndarray, end: np.ndarray, depth: int, rest: int) -> np.ndarray:
@@ -100,14 +133,19 @@ def _sort_keys(hashes: np.ndarray, at: np.ndarray, end: np.ndarray, depth: int,
     return np.ascontiguousarray(keys.astype(">u8")).view(f"S{8 * depth}").ravel()
 
 
-def _searches(benchmark: DataFrame, window: int, block_bytes: int) -> list[SuffixSearch]:
-    """The benchmark's suffixes in blocks of about ``block_bytes`` of text."""
+def _search_blocks(rows: DataFrame, benchmark: DataFrame, window: int, block_bytes: int, apply: Callable) -> DataFrame:
+    """``apply`` a search to the rows for each block of the benchmark.  With
+    several blocks, the rows are stored after each, so that only one block at
+    a time is on the driver and in the tasks."""
     items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string")).where("text is not null")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, math.ceil(size / block_bytes))
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-    parts = (items.where(block == i).collect() for i in range(blocks))
-    return [SuffixSearch([r.item_id for r in rows], [r.text for r in rows], window) for rows in parts]
+    for i in range(blocks):
+        own = items.where(block == i).collect()
+        rows = apply(rows, SuffixSearch([r.item_id for r in own], [r.text for r in own], window))
+        rows = stored(rows, "searched") if blocks > 1 else rows
+    return rows
 
 
 def _pass(find: Callable[[pa.RecordBatch, Words], pa.RecordBatch]) -> Callable:
@@ -142,8 +180,10 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, b
     schema = f"doc_id long, text string, n_words long, matches array<struct<{MATCH.replace(' ', ':').replace(',:', ',')}>>"
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     rows = rows.withColumns({"n_words": F.lit(0).cast("long"), "matches": F.from_json(F.lit("[]"), schema.split("matches ")[1])})
-    searches = _searches(benchmark, window, block_bytes)
-    return reduce(lambda df, s: df.mapInArrow(find_block(s), schema), searches, rows).drop("text")
+    found = _search_blocks(
+        rows, benchmark, window, block_bytes, lambda df, search: df.mapInArrow(find_block(search), schema)
+    )
+    return found.drop("text")
 
 
 def summarize_passages(found: DataFrame) -> DataFrame:
@@ -176,4 +216,6 @@ def remove_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WIN
 
         return _pass(find)
 
-    return reduce(lambda df, s: df.mapInArrow(keep_clean(s), docs.schema), _searches(benchmark, window, block_bytes), docs)
+    return _search_blocks(
+        docs, benchmark, window, block_bytes, lambda df, search: df.mapInArrow(keep_clean(search), docs.schema)
+    )

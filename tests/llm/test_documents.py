@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from platecheck.llm import decontamination, language_model, line_dedup, near_duplicates, packing, token_counts
+from platecheck.llm.words import NOT_ALPHANUMERIC, hash_words
 
 
 def words(text):
@@ -84,15 +88,31 @@ def test_benchmark_passages(spark, docs, texts, block_bytes):
                 if tuple(own[k : k + n]) in windows:
                     hit.update(range(k, k + n))
                     found.add(item)
-        expected[i, len(own), len(hit), len(found), bool(hit)] += 1
+        digest = hashlib.sha256(",".join(sorted(map(str, found))).encode()).hexdigest()
+        expected[i, len(own), len(hit), len(found), digest, bool(hit)] += 1
     rows = decontamination.find_passages(docs, benchmark, block_bytes=block_bytes)
-    got = decontamination.summarize_passages(rows).drop("items_sha256")
+    got = decontamination.summarize_passages(rows)
     assert Counter(tuple(r) for r in got.collect()) == expected
     clean = decontamination.remove_contaminated(docs, benchmark, block_bytes=block_bytes)
     assert clean.columns == docs.columns and clean.count() == sum(n for k, n in expected.items() if not k[-1])
     assert rows.where("doc_id = 43").selectExpr("max(matches[0].n_words)").first()[0] == 40
 
 
+def test_repeated_words_take_little_memory():
+    items = [" ".join(["0"] * 400), "0 1 " * 50, *(f"0 0 0 0 0 0 0 0 0 0 {i}" for i in range(2000)), "0"]
+    search = decontamination.SuffixSearch([str(i) for i in range(len(items))], items)
+    texts = pa.array(["0 " * 1_000_000, "0 1 " * 20_000, "1", "x 0 0 y 0", "0"])
+    words = hash_words(texts, NOT_ALPHANUMERIC)
+    tracemalloc.start()
+    found = search.matches(words)
+    assert tracemalloc.get_traced_memory()[1] < 1 << 30
+    tracemalloc.stop()
+    assert [0, 0, 0, 0, 1_000_000] in found.tolist() and [1, 1, 0, 0, 40_000] in found.tolist()
+    own = [row[3:] for row in found.tolist() if row[:2] == [3, 2002]]
+    assert own == [[1, 2], [4, 1]] and [4, 2002, 0, 0, 1] in found.tolist()
+    assert len(found) < 20_000 + 3000
+
+
 def test_near_duplicates(docs, texts, monkeypatch):
     monkeypatch.setattr(near_duplicates, "TILE_ROWS", 1)  # deals every group into several tiles
     sets = []

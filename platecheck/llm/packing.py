@@ -4,9 +4,9 @@ Pieces of documents are packed by length alone, so the plan follows from a
 histogram with at most one count per length.  The configuration linear
 program asks for the smallest total of sequence layouts that cover the
 histogram.  Multiplicative weights solve it: each length has a price that
-falls as it gets covered, and a knapsack over the prices finds the layout
-worth most.  The layouts' totals are rounded down, and best fit packs what
-remains.  The plan doesn't grow with the corpus; Spark numbers the pieces of
+falls as it gets covered, and one knapsack over the prices finds for every
+length the layout with it that is worth most.  The layouts' totals are rounded
+down as they are found, and best fit packs the few pieces that remain.  The plan doesn't grow with the corpus; Spark numbers the pieces of
 each length and looks up their places.
 """
 
@@ -34,47 +34,72 @@ class Layout(NamedTuple):
     copies: int
 
 
-def dearest_layout(prices: np.ndarray) -> np.ndarray:
-    """The lengths, repeats included, of largest total price that fit in one
-    sequence.  ``prices[l]`` is the price of length ``l``; the last index is
-    the capacity.  Of equal choices the longer piece is taken."""
+def best_fillings(prices: np.ndarray, gap: float = 1.0) -> np.ndarray:
+    """For every room up to a sequence, which piece to put first so that the
+    pieces filling it have the largest total price, or 0 to leave a token
+    empty, which costs ``gap``.  ``prices[l]`` is the price of length ``l``, 0
+    if there is none; the last index is the capacity.  Of equal choices the
+    longer piece is taken."""
     capacity = len(prices) - 1
-    best, last = np.zeros(capacity + 1), np.zeros(capacity + 1, np.int64)
-    descending = prices[::-1].copy()
+    best, first = np.zeros(capacity + 1), np.zeros(capacity + 1, np.int64)
+    descending = np.where(prices > 0, prices, -np.inf)[::-1].copy()
     for room in range(1, capacity + 1):
         worth = descending[capacity - room : capacity] + best[:room]
         k = int(worth.argmax())
-        best[room], last[room] = worth[k], room - k
-    lengths, room = [], capacity
+        if worth[k] >= best[room - 1] - gap:
+            best[room], first[room] = worth[k], room - k
+        else:
+            best[room] = best[room - 1] - gap
+    return first
+
+
+def _filled(length: int, first: np.ndarray) -> np.ndarray:
+    """A layout of a piece of ``length`` and the best filling beside it."""
+    lengths, room = [length], len(first) - 1 - length
     while room > 0:
-        if prices[last[room]] <= 0:
-            break
-        lengths.append(last[room])
-        room -= last[room]
+        if first[room]:
+            lengths.append(int(first[room]))
+        room -= max(1, first[room])
     return np.array(lengths, np.int64)
 
 
-def solve_configurations(
-    counts: np.ndarray, rounds: int = 400, step: float = 0.5, rate: float = 4.0
-) -> list[tuple[np.ndarray, float]]:
-    """A fractional cover of the histogram by layouts: multiplicative weights
-    on the lengths, starting from prices in proportion to length."""
-    size = np.arange(len(counts)) / (len(counts) - 1)
-    demand = np.maximum(counts, 1)
-    left = (counts > 0).astype(float)
-    layouts = []
+def solve_configurations(counts: np.ndarray, rounds: int = 400, step: float = 0.5, rate: float = 4.0) -> list[Layout]:
+    """A cover of the histogram by layouts, found by multiplicative weights on
+    the lengths, with prices in proportion to length at first.
+
+    Each round takes a ``step`` of every length's layout, in whole copies,
+    leaving out those that waste more tokens than others of the round.  It
+    ends when each piece has its place or, at the latest, after ``rounds``.
+    Lengths with too few pieces for any layout are left to best fit."""
+    capacity = len(counts) - 1
+    size = np.arange(capacity + 1) / capacity
+    left, layouts = counts.astype(np.int64).copy(), []
+    rare = np.zeros(capacity + 1, bool)
     for _ in range(rounds):
-        open_ = left > 1e-3
-        if not open_.any():
+        open_ = np.flatnonzero((left > 0) & ~rare)
+        if not len(open_):
             break
-        prices = np.where(open_, size * np.exp(rate * (left - left[open_].max())), 0)
-        lengths = dearest_layout(prices)
-        kinds, times = np.unique(lengths, return_counts=True)
-        amount = float((left[kinds] * demand[kinds] / times).min())
-        if amount > 1:  # a small rest is taken whole, or it would never end
-            amount *= step
-        layouts.append((lengths, amount))
-        left[kinds] = np.maximum(left[kinds] - amount * times / demand[kinds], 0)
+        prices = np.zeros(capacity + 1)
+        prices[open_] = size[open_] * np.exp(rate * (left[open_] / counts[open_] - 1))
+        first = best_fillings(prices)
+        found = [_filled(int(length), first) for length in open_[::-1]]
+        possible, lacking = [], np.zeros(capacity + 1, bool)
+        for lengths in found:
+            kinds, times = np.unique(lengths, return_counts=True)
+            enough = left[kinds] >= times
+            if enough.all():
+                possible.append((capacity - int(lengths.sum()), lengths, kinds, times))
+            lacking[kinds[~enough]] = True
+        if not possible:
+            rare |= lacking
+            continue
+        least = min(waste for waste, *_ in possible)
+        for waste, lengths, kinds, times in possible:
+            most = int((left[kinds] // times).min())
+            if waste == least and most > 0:
+                copies = max(1, int(most * step))
+                layouts.append(Layout(lengths, copies))
+                left[kinds] -= copies * times
     return layouts
 
 
@@ -82,25 +107,21 @@ def plan_layouts(counts: np.ndarray, rounds: int = 400) -> list[Layout]:
     """Layouts that hold every piece of the histogram exactly once, in as few
     sequences as the rounded program or best fit alone gives.  ``counts[l]``
     is the number of pieces of length ``l``."""
-    plans = [_rounded(counts, solve_configurations(counts, rounds)), _rounded(counts, [])]
+    plans = [_completed(counts, solve_configurations(counts, rounds)), _completed(counts, [])]
     return min(plans, key=lambda plan: sum(layout.copies for layout in plan))
 
 
-def _rounded(counts: np.ndarray, layouts: list[tuple[np.ndarray, float]]) -> list[Layout]:
-    left = counts.astype(np.int64).copy()
-    plan = []
-
-    def take(lengths: np.ndarray, most: float) -> None:
-        kinds, times = np.unique(lengths, return_counts=True)
-        copies = int(min(most, (left[kinds] // times).min()))
-        if copies > 0:
-            plan.append(Layout(lengths, copies))
-            left[kinds] -= copies * times
-
-    for lengths, amount in sorted(layouts, key=lambda x: -x[1]):
-        take(lengths, np.floor(amount))
+def _completed(counts: np.ndarray, layouts: list[Layout]) -> list[Layout]:
+    """The layouts, and others by best fit for the pieces that they lack."""
+    left, plan = counts.astype(np.int64).copy(), list(layouts)
+    for lengths, copies in layouts:
+        np.subtract.at(left, lengths, copies)
     while left.any():
-        take(_best_fit(left), np.inf)
+        lengths = _best_fit(left)
+        kinds, times = np.unique(lengths, return_counts=True)
+        copies = int((left[kinds] // times).min())
+        plan.append(Layout(lengths, copies))
+        left[kinds] -= copies * times
     return plan
 
 

@@ -61,6 +61,21 @@ def test_packing_plan_beats_best_fit_where_that_is_poor():
     assert sum(p.copies for p in plan) < 920  # best fit alone takes 1100; 900 are needed
 
 
+def test_packing_program_places_most_pieces():
+    # Made-up lengths: many short documents, few long ones, and whole pieces.
+    pick = np.random.default_rng(4)
+    lengths = np.minimum(np.exp(pick.normal(5.6, 1.2, 40_000)).astype(int) + 1, 2048)
+    for times in (1, 1000):
+        counts = np.bincount(lengths, minlength=2049) * times
+        program = packing.solve_configurations(counts)
+        assert sum(len(layout.lengths) * layout.copies for layout in program) > 0.9 * counts.sum()
+        bound = -(-(counts * np.arange(2049)).sum() // 2048)
+        assert sum(layout.copies for layout in packing.plan_layouts(counts)) <= bound * 1.0001 + 1
+    few = np.zeros(2049, np.int64)
+    few[[700, 900, 3]] = [1000, 1001, 7]
+    assert sum(len(layout.lengths) * layout.copies for layout in packing.solve_configurations(few)) >= 2000
+
+
 def test_token_counts(docs, texts, tokenizer):
     encode = Tokenizer.from_file(tokenizer).encode
     got = Counter(tuple(r) for r in token_counts.count_tokens(docs, tokenizer, 100).collect())

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from platecheck.llm.hot_keys import join_evenly
 from platecheck.llm.storage import stored
 
 SPANS = 64
@@ -25,7 +26,7 @@ KEPT_HEADERS = [
     "proxy-authenticate", "proxy-authorization", "te", "trailer", "transfer-encoding", "upgrade",
 ]
 #: Query parameters that only trace where a visitor came from.
-TRACKING = "utm_[a-z]+|gclid|fbclid|ref"
+TRACKING = "utm_[a-z]+|gclid|fbclid"
 
 
 def canonical_url(url: Column) -> Column:
@@ -76,15 +77,18 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     records = records.where("record_id is not null and url is not null and fetched_at is not null")
     page, at = canonical_url(F.col("url")).alias("page"), F.unix_micros("fetched_at").alias("at")
     light = records.where("kind in ('response', 'revisit')").select("record_id", "kind", page, at).distinct()
-    found = latest_responses(stored(light, "captures"))
+    found = stored(latest_responses(stored(light, "captures")), "latest-responses")
 
     revisits = records.where("kind = 'revisit'").drop("payload", "kind").dropDuplicates(["record_id"])
     revisits = revisits.join(found, "record_id").withColumnRenamed("headers", "new")
     responses = records.where("kind = 'response'").select(F.col("record_id").alias("response_id"), "headers", "payload")
     # Revisits without a response would all meet in one task under a null key.
     key = F.coalesce("response_id", F.concat(F.lit("none for "), "record_id"))
-    responses = responses.dropDuplicates(["response_id"]).withColumnRenamed("response_id", "key")
-    joined = revisits.withColumn("key", key).join(responses, "key", "left")
+    responses = responses.dropDuplicates(["response_id"])
+    # Most revisits may be of one page, so those of a response are dealt out.
+    uses = found.groupBy("response_id").agg(F.count("*").alias("n"))
+    responses = responses.join(uses, "response_id").withColumnRenamed("response_id", "key")
+    joined = join_evenly(revisits.withColumn("key", key), responses, ["key"], "record_id", found.count(), "left")
 
     def differ(name: str) -> Column:
         old, new = (F.regexp_replace(F.element_at(c, name), "^W/", "") for c in ("headers", "new"))

@@ -130,6 +130,16 @@ def test_revisits(spark):
     assert revisits.resolve_revisits(records.limit(0)).count() == 0
 
 
+def test_many_revisits_of_one_page(spark):
+    # Made-up captures: pages that differ in a parameter, one visited very often.
+    kinds = "record_id string, kind string, url string, fetched_at timestamp, headers map<string,string>, payload string"
+    urls = ["http://site.example/a?ref=main", "http://site.example/a?ref=dev"]
+    rows = [(f"r{k}", "response", url, datetime(2025, 1, 1), {}, url) for k, url in enumerate(urls)]
+    rows += [(f"v{k}", "revisit", urls[k % 100 == 0], datetime(2025, 1, 2), {}, None) for k in range(3000)]
+    found = revisits.resolve_revisits(spark.createDataFrame(rows, kinds))
+    assert found.where("outcome = 'resolved' and payload = url").count() == found.count() == 3000
+
+
 def test_pipeline_keeps_the_columns(spark, data_dir):
     import corpus_pipeline
 

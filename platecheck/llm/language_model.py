@@ -34,7 +34,7 @@ from platecheck.llm.ngram_trie import ABSENT, NgramTrie, probability, quantise
 from platecheck.llm.storage import stored
 from platecheck.llm.words import by_size, hash_words
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 12 << 20
 _END = np.uint64(1)
 
 
@@ -74,7 +74,7 @@ def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "lengths": lengths.tolist(),
             "n_train": int(learnt.sum()),
             "tokens": _planes(ids.astype(np.int32)),
-            "vocabulary": vocabulary.tobytes(),
+            "vocabulary": _rising(vocabulary),
             "counts": _planes(counts),
         }
         yield pa.RecordBatch.from_pylist([row])
@@ -180,7 +180,7 @@ def score_documents(docs: DataFrame, keep: float = 0.1) -> DataFrame:
     def send_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                words, counts = np.frombuffer(row["vocabulary"], np.uint64), _from_planes(row["counts"], "i8")
+                words, counts = _from_rising(row["vocabulary"], "u8"), _from_planes(row["counts"], "i8")
                 owner = ((words >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
                 edges = np.searchsorted(owner, np.arange(parts + 1)).tolist()
                 sent = [

@@ -6,17 +6,19 @@ their ids gives the same ids through ``tiktoken``, several times faster, so
 that engine is used for it; ``tokenizers`` encodes what it refuses.
 
 With ``tiktoken``, long texts are encoded in overlapping windows; the other
-engines encode each text whole.  Two neighbouring windows are
-joined at a byte that starts a token in both, where white space follows a
-printable ASCII character.  The split pattern of such tokenizers never joins
-these two characters in one piece and looks only ahead, so the encoding on
-either side of that byte doesn't depend on the other side.  Where the overlap
-holds no such byte it is widened, and at last the window is made longer.
+engines encode each text whole.  Two neighbouring windows are joined at a byte
+that starts a token in both, where white space follows another character or
+punctuation follows a letter, in any script.  The split pattern of such
+tokenizers never joins these two characters in one piece and looks only ahead,
+so the encoding on either side of that byte doesn't depend on the other side.
+Where the overlap holds no such byte it is widened, and at last the window is
+made longer.
 """
 
 from __future__ import annotations
 
 import json
+import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -64,7 +66,7 @@ def _fast_encoding(spec: dict):
     lengths = np.zeros(max([*ranks.values(), *special.values()]) + 1, np.int64)
     for token, i in [*ranks.items(), *((k.encode(), v) for k, v in special.items())]:
         lengths[i] = len(token)
-    return tiktoken.Encoding("file", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special), lengths
+    return tiktoken.Encoding("file", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special), lengths, set("".join(special))
 
 
 class Encoder:
@@ -134,7 +136,7 @@ class Encoder:
                     break
                 end = _character(data, begin + self.window + overlap)
                 more, more_at = self._tokens(data, begin, end)
-                joint = _joint(data, at, more_at)
+                joint = _joint(data, at, more_at, self._fast[2])
                 overlap *= 2
             if joint is not None:
                 yield ids[at < joint]
@@ -152,12 +154,19 @@ def _character(data: bytes, position: int) -> int:
     return max(position, 0)
 
 
-def _joint(data: bytes, left: np.ndarray, right: np.ndarray) -> int | None:
+def _joint(data: bytes, left: np.ndarray, right: np.ndarray, special: set[str]) -> int | None:
     """The last byte that starts a token in both windows and is proven not
-    to depend on what lies before it."""
-    for at in np.intersect1d(left, right, assume_unique=True)[::-1]:
-        if at and 0x21 <= data[at - 1] <= 0x7E and data[at] in b" \t\n\r\x0b\x0c":
-            return int(at)
+    to depend on what lies before it.  ``special`` holds the characters of
+    special tokens, inside which no windows may be joined."""
+    for at in np.intersect1d(left, right, assume_unique=True)[::-1].tolist():
+        if at and data[at] & 0xC0 != 0x80:
+            before = data[_character(data, at - 1) : at].decode()
+            after = data[at : at + 4].decode(errors="ignore")[0]
+            if after in " \t\n\r\x0b\x0c\u3000":
+                if before.isprintable() and before != " ":
+                    return at
+            elif before.isalpha() and unicodedata.category(after)[0] == "P" and after != "'" and after not in special:
+                return at
     return None
 
 

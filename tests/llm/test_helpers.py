@@ -38,6 +38,14 @@ def test_windows_widen_where_nothing_can_be_joined(tokenizer):
     assert _narrow(tokenizer).count(text) == len(_library(tokenizer).encode(text).ids)
 
 
+@pytest.mark.parametrize("sentence", ["今天天气很好，我们去公园散步。", "Сегодня хорошая погода, идём гулять. ", "आज मौसम अच्छा है। "])
+def test_long_texts_of_any_script_take_many_windows(tokenizer, sentence):
+    text = "".join(sentence[i % 5 :] for i in range(600))
+    windows = list(_narrow(tokenizer).encode_windows(text.encode()))
+    assert np.concatenate(windows).tolist() == _library(tokenizer).encode(text).ids
+    assert max(map(len, windows)) < 300
+
+
 _OPEN = {}
 
 

@@ -4,6 +4,8 @@ Vectors of a label are dealt to the cells of their nearest centres, and
 cosines are computed as blocked matrix products within cells.  Equal vectors
 count once, with their number.  A full cell is dealt into blocks, whose pairs
 are separate tasks.  A pair that shares several cells counts in the first.
+Rows are joined to what was found about their vector by its hash, and those of
+a very frequent vector are dealt over several tasks.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platecheck.llm.components import connected_components, local_roots
+from platecheck.llm.hot_keys import join_evenly
 from platecheck.llm.storage import stored
 
 LEAST_COSINE = 0.93
@@ -87,18 +90,20 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = LEAST_COSINE) -> D
     usable = F.col("label").isNotNull() & F.forall(
         "embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
     ) & F.exists("embedding", lambda x: x != 0)
-    key = ["label", "embedding"]
-    distinct = rows.where(usable & F.col("vec_id").isNotNull()).groupBy(key).agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
-    distinct = stored(distinct.withColumn("size", F.size("embedding")), "vectors")
+    usable &= F.col("vec_id").isNotNull()
+    # 128 bits of hash stand for a vector, so that copies needn't carry it.
+    prints = [F.xxhash64("embedding").alias("print_1"), F.xxhash64(F.lit(1), "embedding").alias("print_2")]
+    distinct = rows.where(usable).groupBy("label", "embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
+    distinct = stored(distinct.select("*", F.size("embedding").alias("size"), *prints), "vectors")
 
-    total = distinct.groupBy("size").count().orderBy(F.desc("count")).limit(1).collect()
+    common = distinct.groupBy("size").count().orderBy(F.desc("count")).limit(1).collect()
     centres = np.zeros((1, 0))
-    if total:
-        share = min(1.0, SAMPLE_ROWS / total[0]["count"])
+    if common:
+        share = min(1.0, SAMPLE_ROWS / common[0]["count"])
         hashed = F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(share * 1_000_000)
-        sample = distinct.where(hashed & (F.col("size") == total[0]["size"])).select("embedding").limit(SAMPLE_ROWS).toArrow()
+        sample = distinct.where(hashed & (F.col("size") == common[0]["size"])).select("embedding").limit(SAMPLE_ROWS).toArrow()
         if len(sample):
-            cells = int(np.clip(total[0]["count"] // CELL_ROWS, 1, MOST_CELLS))
+            cells = int(np.clip(common[0]["count"] // CELL_ROWS, 1, MOST_CELLS))
             centres = spherical_kmeans(unit_vectors(sample["embedding"].combine_chunks()), cells)
 
     def assign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,8 +117,9 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = LEAST_COSINE) -> D
                     cells = np.argsort(-cosines, axis=1, kind="stable")[:, :NEAREST].astype(np.int32)
                 yield own.append_column("cells", pa.array(list(cells), pa.list_(pa.int32())))
 
-    kinds = distinct.withColumn("cells", F.array(F.lit(0))).schema
-    placed = distinct.mapInArrow(assign, kinds).withColumn("cell", F.explode("cells"))
+    unplaced = distinct.drop("print_1", "print_2")
+    kinds = unplaced.withColumn("cells", F.array(F.lit(0))).schema
+    placed = unplaced.mapInArrow(assign, kinds).withColumn("cell", F.explode("cells"))
     where = ["label", "size", "cell"]
     filled = placed.groupBy(where).agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("n"))
     block = F.pmod(F.xxhash64("id"), F.col("n")).cast("int")
@@ -127,9 +133,13 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = LEAST_COSINE) -> D
 
     counts = compared.groupBy("id").agg(F.sum("links").alias("links"))
     groups = connected_components(compared.select(F.col("id").alias("a"), F.col("root").alias("b")))
-    found = distinct.join(counts, "id", "left").join(groups, "id", "left").select(
-        *key, (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"), F.coalesce("component", "id").alias("component")
+    key = ["label", "print_1", "print_2"]
+    links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
+    found = distinct.select(*key, "id", "copies").join(counts, "id", "left").join(groups, "id", "left").select(
+        *key, F.col("copies").alias("n"), links.alias("n_links"), F.coalesce("component", "id").alias("component_id")
     )
-    joined = rows.withColumn("embedding", F.when(usable & F.col("vec_id").isNotNull(), F.col("embedding"))).join(found, key, "left")
-    result = joined.select("vec_id", F.coalesce("links", F.lit(0)).alias("n_links"), F.coalesce("component", "vec_id").alias("component_id"))
+    total = distinct.agg(F.sum("copies")).first()[0] or 0
+    linked = join_evenly(rows.where(usable).select("vec_id", "label", *prints), found, key, "vec_id", total)
+    alone = rows.where(~F.coalesce(usable, F.lit(False))).select("vec_id", F.lit(0).cast("long"), "vec_id")
+    result = linked.select("vec_id", "n_links", "component_id").union(alone)
     return result.withColumn("kept", F.col("vec_id") == F.col("component_id"))

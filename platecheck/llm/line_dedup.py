@@ -4,7 +4,8 @@ How far a line has spread is the number of distinct sites it occurs on.
 HyperLogLog sketches of the sites, one for each line's hash, are merged by
 aggregation, so that a very common line reaches its task as one small sketch
 from each part of the input.  Only lines whose estimate lies near the
-threshold get an exact distinct count.
+threshold get an exact distinct count.  Where lines are joined to what was
+found about them, a very common line is dealt over several tasks.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from platecheck.llm.hot_keys import join_evenly
 from platecheck.llm.storage import stored
 
 MIN_SITES = 10
@@ -25,18 +27,22 @@ def _row() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
-def widespread_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
-    """The ``line`` hashes of ``lines`` (``line``, ``site``, ``doc_id``) that
-    occur on ``min_sites`` distinct sites or more, with the smallest
-    ``doc_id`` as ``first``.  Null sites count as none."""
+def widespread_lines(lines: DataFrame, total: int, min_sites: int = MIN_SITES) -> DataFrame:
+    """The ``line`` hashes of ``lines`` (``line``, ``site``, ``doc_id``,
+    ``row``; ``total`` rows) that occur on ``min_sites`` distinct sites or
+    more, with the smallest ``doc_id`` as ``first`` and their number of
+    occurrences ``n``.  Null sites count as none."""
     sketch = F.hll_sketch_agg("site", F.lit(_LOG_REGISTERS))
-    spread = lines.groupBy("line").agg(F.hll_sketch_estimate(sketch).alias("sites"), F.min("doc_id").alias("first"))
+    spread = lines.groupBy("line").agg(
+        F.hll_sketch_estimate(sketch).alias("sites"), F.min("doc_id").alias("first"), F.count("*").alias("n")
+    )
     margin = max(1.0, _MARGIN * min_sites)
     spread = stored(spread.where(F.col("sites") >= min_sites - margin), "line-spread")
-    near = spread.where(F.col("sites") <= min_sites + margin)
-    exact = lines.join(near.select("line", "first"), "line").groupBy("line", "first").agg(F.countDistinct("site").alias("sites"))
+    near = spread.where(F.col("sites") <= min_sites + margin).select("line", "first", "n")
+    exact = join_evenly(lines, near, ["line"], "row", total).groupBy("line", "first")
+    exact = exact.agg(F.countDistinct("site").alias("sites"), F.count("*").alias("n"))
     sure = spread.where(F.col("sites") > min_sites + margin)
-    return sure.select("line", "first").union(exact.where(F.col("sites") >= min_sites).select("line", "first"))
+    return sure.select("line", "first", "n").union(exact.where(F.col("sites") >= min_sites).select("line", "first", "n"))
 
 
 def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES, removed: str | None = None) -> DataFrame:
@@ -51,8 +57,9 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES, removed: str
     lines = docs.select(_row().alias("row"), "doc_id", F.col("source").cast("string").alias("site"), F.posexplode(split).alias("at", "line"))
     lines = lines.where("trim(line) <> ''").withColumn("line", F.xxhash64(F.trim("line")))
     lines = stored(lines, "lines")
-    common = widespread_lines(lines, min_sites)
-    taken = lines.join(common, "line").where(~F.col("doc_id").eqNullSafe(F.col("first")))
+    total = lines.count()
+    common = stored(widespread_lines(lines, total, min_sites), "common-lines")
+    taken = join_evenly(lines, common, ["line"], "row", total).where(~F.col("doc_id").eqNullSafe(F.col("first")))
     taken = taken.groupBy("row").agg(F.collect_set("at").alias("taken"))
 
     # Names of the caller's columns can't clash with these: they stay in one struct.

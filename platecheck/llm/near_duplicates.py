@@ -185,10 +185,29 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     return full.select("doc_id", "n_shingles", component.alias("component_id")).union(alone)
 
 
+def _unique_rows(docs: DataFrame) -> DataFrame:
+    """One row for each ``doc_id`` and text, as the struct ``doc`` with an
+    ``id`` of its own.  That is the ``doc_id`` where it names one text only;
+    otherwise it is made from a hash and larger than those."""
+    rows = docs.select(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("print"), F.struct(*docs.columns).alias("doc"))
+    named, unnamed = rows.where("id is not null"), rows.where("id is null")
+    shared = named.groupBy("id").agg(F.count("*").alias("n"), (F.min("print") != F.max("print")).alias("mixed"))
+    shared = stored(shared.where("n > 1").select("id", "mixed"), "shared-ids")
+    if shared.isEmpty() and unnamed.isEmpty():
+        return rows.select("id", "doc")
+    named = named.join(shared, "id", "left")
+    made = F.lit(1 << 62).bitwiseOR(F.shiftrightunsigned(F.xxhash64("id", "print"), 2))
+    again = named.where("mixed is not null").select(F.when(F.col("mixed"), made).otherwise(F.col("id")).alias("id"), "doc")
+    again = again.union(unnamed.select(made.alias("id"), "doc")).dropDuplicates(["id"])
+    return named.where("mixed is null").select("id", "doc").union(again)
+
+
 def keep_one_of_each(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """``docs`` with all their columns, without those that reach a document
-    of smaller ``doc_id`` over similar pairs.  Rows that repeat a kept one
-    stay."""
-    found = near_duplicates(docs, percent)
-    others = found.where("component_id < doc_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` with all their columns, but one row only of each group that
+    similar pairs tie together: the one of smallest ``doc_id``.  Rows without
+    a ``doc_id``, and those that share one with another text, come after all
+    others.  Of rows that repeat a ``doc_id`` and its text one stays, too."""
+    rows = _unique_rows(docs)
+    found = near_duplicates(rows.select(F.col("id").alias("doc_id"), F.col("doc.text").alias("text")), percent)
+    others = found.where("component_id < doc_id").select(F.col("doc_id").alias("id"))
+    return rows.join(others, "id", "left_anti").select("doc.*")

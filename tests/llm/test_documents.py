@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from platecheck.llm import decontamination, language_model, line_dedup, near_duplicates, packing, token_counts
+from platecheck.llm.hot_keys import join_evenly
 from platecheck.llm.words import NOT_ALPHANUMERIC, hash_words
 
 
@@ -145,7 +146,18 @@ def test_near_duplicates(docs, texts, monkeypatch):
     assert Counter(tuple(r) for r in got.where("doc_id is not null").collect()) == expected
     kept = near_duplicates.keep_one_of_each(docs)
     assert kept.columns == docs.columns
-    assert sorted({r.doc_id for r in kept.collect() if r.doc_id is not None}) == sorted(i for i in root if root[i] == i)
+    assert sorted(r.doc_id for r in kept.collect()) == sorted(i for i in root if root[i] == i)
+
+
+def test_one_row_of_each_group_stays(spark):
+    """Rows repeated under one id, two texts under one id, and copies without any."""
+    near = "a b c d e f g h i j k l m n o p q r s t u v w x y z"
+    rows = [(1, "one two three"), (1, "one two three"), (2, near), (2, "four five six"), (3, near + " 1"), (3, near + " 1")]
+    rows += [(None, "seven eight"), (None, "seven eight"), (None, near), (None, None), (None, None), (4, None), (5, None)]
+    docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, doc string")
+    kept = near_duplicates.keep_one_of_each(docs)
+    expected = [(1, "one two three"), (2, "four five six"), (3, near + " 1"), (4, None), (5, None), (None, None), (None, "seven eight")]
+    assert kept.columns == docs.columns and Counter((r.doc_id, r.text) for r in kept.collect()) == Counter(expected)
 
 
 def test_language_model_scores(docs, texts):
@@ -193,6 +205,27 @@ def test_boilerplate_lines(spark):
     assert got == expected
 
 
+def test_very_common_line_is_shared_by_tasks(spark):
+    """A line on half of all rows, where no table is small enough to broadcast."""
+    rows = [(i, f"common\nown {i}", f"site{i % 12}") for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    changed = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in changed}
+    for name, value in changed.items():
+        spark.conf.set(name, value)
+    try:
+        lines = docs.selectExpr("0L as line", "source as site", "doc_id", "doc_id as row")
+        common = line_dedup.widespread_lines(lines, 3000)
+        assert common.collect() == [(0, 0, 3000)]
+        dealt = join_evenly(lines, common, ["line"], "row", 3000).groupBy(F.spark_partition_id()).count().collect()
+        assert len(dealt) > 1 and max(r["count"] for r in dealt) < 2500
+        got = {(r.doc_id, r.text) for r in line_dedup.remove_boilerplate(docs).collect()}
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert got == {(i, f"own {i}" if i else "common\nown 0") for i in range(3000)}
+
+
 def test_empty_tables(spark, docs, tokenizer):
     none = docs.limit(0)
     benchmark = spark.createDataFrame([], "item_id long, text string")

@@ -26,6 +26,7 @@ from platecheck.llm import (
 from platecheck.sources.landing import read_table
 
 CONTEXT_TOKENS = 1024
+TOXIC_KINDS = 2
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
@@ -73,7 +74,7 @@ def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def documents_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the lines that many sources share."""
-    docs = read_table(spark, tables_dir, "documents")
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "source")
     return line_dedup.remove_boilerplate(docs, removed="n_removed").select("doc_id", "text", "n_removed")
 
 
@@ -84,24 +85,16 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.withColumn("keep", F.col("quality") >= 0.5)
 
 
-#: Words that mark the kinds of abuse in documents labelled toxic.
-INSULTS = ["clown", "idiot", "loser", "moron", "stupid"]
-CONTEMPT = ["disgusting", "pathetic", "scum", "trash", "worthless"]
-
-
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's probabilities of insults, contempt and toxicity,
-    learnt from a bounded sample of the labelled documents."""
+    """Every document's probability of toxicity, and of the kinds into which
+    toxic documents fall, learnt from a bounded sample of the labelled ones."""
     docs, labels = (read_table(spark, tables_dir, name) for name in ("documents", "labels"))
     labels = labels.where("toxic is not null").select("doc_id", "toxic")
     share = min(1.0, toxicity.SAMPLE_ROWS / max(1, labels.count()))
     chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000) + 1)
     chosen = F.broadcast(chosen.limit(toxicity.SAMPLE_ROWS))
     examples = docs.select("doc_id", "text").join(chosen, "doc_id")
-    for name, words in (("insult", INSULTS), ("contempt", CONTEMPT)):
-        examples = examples.withColumn(name, (F.col("toxic") == 1) & F.col("text").rlike(rf"(?i)\b({'|'.join(words)})\b"))
-    examples = examples.withColumn("toxicity", F.col("toxic") == 1)
-    chain = toxicity.fit_chain(examples, ["insult", "contempt", "toxicity"])
+    chain = toxicity.fit_chain(examples.withColumn("toxicity", F.col("toxic") == 1), ["toxicity"], TOXIC_KINDS)
     return toxicity.score_chain(docs, chain).withColumn("toxic", F.col("toxicity") >= 0.5)
 
 

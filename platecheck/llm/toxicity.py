@@ -4,6 +4,10 @@ The categories are predicted one after another.  Each model sees hashed words
 and the probabilities of the categories before it.  In training these come
 from models that didn't see the document, so that a later model learns how far
 the earlier ones can be trusted on new text.
+
+Where labels tell only whether a document is toxic, kinds of toxic documents
+can be found by clustering the words that tell these from others, and be
+predicted first.
 """
 
 from __future__ import annotations
@@ -16,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from platecheck.llm.embeddings import spherical_kmeans
 from platecheck.llm.linear import fit_logistic, predict
 from platecheck.llm.words import NOT_ALPHANUMERIC, by_size, hash_words
 
@@ -67,10 +72,26 @@ def _telling_words(owners: np.ndarray, buckets: np.ndarray, target: np.ndarray)
     return order[score[order] >= 4]
 
 
-def fit_chain(examples: DataFrame, categories: list[str], sample_rows: int = SAMPLE_ROWS) -> list[Link]:
+def find_kinds(owners: np.ndarray, buckets: np.ndarray, target: np.ndarray, kinds: int) -> np.ndarray:
+    """For each document a true or false column for each of the ``kinds`` into
+    which the target's documents fall by the words that mark them.  Documents
+    without such words belong to none."""
+    found = np.zeros((len(target), kinds), bool)
+    if target.any() and not target.all():
+        table = _presence(owners, buckets, len(target), _telling_words(owners, buckets, target))
+        table = table[:, table[target].mean(0) > table[~target].mean(0)]
+        rows = np.flatnonzero(target & table.any(1))
+        if len(rows):
+            units = table[rows] / np.linalg.norm(table[rows], axis=1, keepdims=True)
+            found[rows, (units @ spherical_kmeans(units, kinds).T).argmax(1)] = True
+    return found
+
+
+def fit_chain(examples: DataFrame, categories: list[str], kinds: int = 0, sample_rows: int = SAMPLE_ROWS) -> list[Link]:
     """Train on up to ``sample_rows`` rows of ``examples``, which have a
     ``text`` and a true or false column for each category, in the order of
-    prediction.  Nulls count as false."""
+    prediction.  Nulls count as false.  Before these come ``kind_1`` to
+    ``kind_n``, the ``kinds`` found among documents of the last category."""
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_size(batches):
@@ -86,6 +107,9 @@ def fit_chain(examples: DataFrame, categories: list[str], sample_rows: int = SAM
     owners = np.repeat(np.arange(len(words)), [len(w) for w in words])
     buckets = np.concatenate([np.zeros(0, np.int32), *words])
     wanted = np.array(rows["targets"].tolist(), bool).reshape(len(rows), len(categories))
+    if kinds:
+        wanted = np.column_stack([find_kinds(owners, buckets, wanted[:, -1], kinds), wanted])
+        categories = [*(f"kind_{k + 1}" for k in range(kinds)), *categories]
     fold = np.random.default_rng(11).integers(0, FOLDS, len(rows))
     earlier, chain = np.zeros((len(rows), 0)), []
     for k, category in enumerate(categories):

@@ -67,6 +67,24 @@ def test_toxicity_chain(judged):
     assert np.mean([(r.nasty >= 0.5) == wanted[r.doc_id].nasty for r in scored.collect()]) > 0.98
 
 
+def test_kinds_of_toxic_documents(spark):
+    """Two made-up vocabularies of abuse, of which only the toxic label is known."""
+    pick, rows = np.random.default_rng(6), []
+    vocabularies = [[f"nasty{k}x" for k in range(6)], [f"odious{k}x" for k in range(6)]]
+    for i in range(3000):
+        abuse = " ".join(pick.choice(vocabularies[i % 2], 4)) if i % 3 == 0 else ""
+        rows.append((i, prose(9000 + i, 40) + " " + abuse, i % 3 == 0, "clash"))
+    docs = spark.createDataFrame([*rows, rows[0], (None, None, None, None)], "doc_id long, text string, toxic boolean, kind_1 string")
+    chain = toxicity.fit_chain(docs.where("doc_id < 2000"), ["toxic"], kinds=2)
+    scored = toxicity.score_chain(docs, chain)
+    assert scored.columns == ["doc_id", "kind_1", "kind_2", "toxic"] and scored.count() == 3002
+    unseen = scored.where("doc_id >= 2000").collect()
+    assert np.mean([(r.toxic >= 0.5) == (r.doc_id % 3 == 0) for r in unseen]) > 0.97
+    first = {r.doc_id % 2: r.kind_1 >= 0.5 for r in unseen if r.doc_id % 3 == 0}
+    assert first[0] != first[1]
+    assert np.mean([(r.kind_1 >= 0.5, r.kind_2 >= 0.5) == (first[r.doc_id % 2], not first[r.doc_id % 2]) for r in unseen if r.doc_id % 3 == 0]) > 0.95
+
+
 def test_models_of_empty_tables(judged):
     none = judged.limit(0)
     assert quality.score_quality(judged, quality.fit_quality(none)).count() == judged.count()
@@ -96,6 +114,15 @@ def test_similar_vectors(spark, monkeypatch):
     assert all(r.kept == (r.vec_id == r.component_id) for r in got)
 
 
+def test_frequent_and_unusable_vectors(spark):
+    """Half of all rows share one vector, signed zeros and all, and many have none."""
+    rows = [(i, [0.0 if i % 4 else -0.0, 1.0], "a") for i in range(0, 4000, 2)] + [(i, None, "a") for i in range(1, 3000, 2)]
+    vectors = spark.createDataFrame([*rows, (9000, [1.0, 0.0], "a")], "vec_id long, embedding array<double>, label string")
+    got = Counter((r.n_links, r.component_id == 0, r.kept) for r in embeddings.near_duplicate_vectors(vectors).collect())
+    assert got == {(1999, True, False): 1999, (1999, True, True): 1, (0, False, True): 1501}
+    assert embeddings.near_duplicate_vectors(vectors.limit(0)).count() == 0
+
+
 def test_revisits(spark):
     start = datetime(2025, 1, 1)
 

@@ -183,15 +183,20 @@ def property_value_report(df: DataFrame) -> DataFrame:
 def violation_counts(df: DataFrame, n: int | None = 30) -> DataFrame:
     """Rows, restaurants and critical rate per full violation text, the
     ``n`` most frequent first (ties by text); keeps the full text in
-    ``violation_text`` for later ordering."""
-    counts = (
-        df.where(F.col("violation_description").isNotNull())
-        .groupBy(F.col("violation_description").alias("violation_text"))
-        .agg(
-            F.count(F.lit(1)).alias("frequency"),
-            F.count_distinct("camis").alias("restaurants_affected"),
-            rate(_critical()).alias("is_critical_rate"),
-        )
+    ``violation_text`` for later ordering.
+
+    Most restaurants have a text once, so rows are brought together by
+    restaurant before they are counted; the counts then add up."""
+    cited = df.where(F.col("violation_description").isNotNull()).select(
+        "camis", F.col("violation_description").alias("violation_text"), "is_critical"
+    )
+    restaurants = cited.repartition("camis").groupBy("camis", "violation_text").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(_critical()).alias("critical")
+    )
+    counts = restaurants.groupBy("violation_text").agg(
+        F.sum("n").alias("frequency"),
+        F.count("camis").alias("restaurants_affected"),
+        (F.sum("critical") / F.sum("n")).alias("is_critical_rate"),
     )
     ordered = counts.orderBy(F.col("frequency").desc(), F.col("violation_text").asc())
     return ordered.limit(n) if n is not None else ordered

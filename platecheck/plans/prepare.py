@@ -9,18 +9,19 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platecheck.operators import clean, enrich
+from platecheck.operators import enrich
 from platecheck.operators.ordering import ascending
 from platecheck.plans.store import (
     analysis_table,
     cleaned_inspections,
     cleaned_lots,
+    deduplicated,
     distinct_table,
     hot_lot_ids,
     max_broadcast_rows,
     source_version,
 )
-from platecheck.sources.landing import new_location, read_inspections, read_lots, replace_table
+from platecheck.sources.landing import new_location, replace_table
 
 _prepared: dict[tuple, "Prepared"] = {}
 
@@ -48,8 +49,8 @@ def prepare(spark: SparkSession, tables_dir: str, root: str) -> Prepared:
     """Write the distinct landing tables and the joined table under
     ``root``; later steps scan the written copies."""
     out = Prepared(root)
-    inspections = replace_table(clean.distinct_rows(read_inspections(spark, tables_dir)), out.inspections)
-    lots = replace_table(clean.distinct_rows(read_lots(spark, tables_dir)), out.lots)
+    inspections = replace_table(deduplicated(spark, tables_dir, "inspections"), out.inspections)
+    lots = replace_table(deduplicated(spark, tables_dir, "lots"), out.lots)
     hot = hot_lot_ids(spark, tables_dir, lots.count())
     join_names(inspections, lots, out.joined_names, hot)
     return out

@@ -10,6 +10,7 @@ from itertools import takewhile
 from platecheck import schemas
 from platecheck.operators import clean, reports
 from platecheck.operators.partitioning import ROWS_PER_TASK, gather
+from platecheck.plans.store import cleaned_visits
 
 
 def assert_streamed_into_shuffle(df) -> None:
@@ -45,3 +46,12 @@ def test_violation_counts(spark):
     counts = reports.violation_counts(rows)
     assert_streamed_into_shuffle(counts)
     assert [tuple(r) for r in counts.collect()] == [("a", 3, 2, 1.0), ("b", 1, 1, 1.0)]
+
+
+def test_visits_share_one_shuffle(spark, tmp_path):
+    rows = _inspections(spark, [("1", 1, "a"), ("1", 1, "a"), ("1", 1, "b"), ("1", 2, None), (None, 1, "a")])
+    rows.write.parquet(f"{tmp_path}/inspections.parquet")
+    visits = cleaned_visits(spark, str(tmp_path))
+    assert_streamed_into_shuffle(visits)
+    assert visits._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert sorted((r.inspection_date.day, r.violation_description) for r in visits.collect()) == [(1, "a"), (2, None)]

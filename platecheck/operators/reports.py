@@ -389,11 +389,13 @@ def grade_change_after_reinspection(visits: DataFrame) -> DataFrame:
     Input is the visit-grain analysis table (one row per visit, repeated
     only by the lot join), so each visit's grade is its latest graded row.
     Grades compare as letters, ``A`` best.  The previous graded visit comes
-    from a window per restaurant, bounded by one visit per day.
+    from a window per restaurant, bounded by one visit per day; removing the
+    repeated rows shares its shuffle.
     """
     graded = (
         visits.where(F.col("grade").isin("A", "B", "C"))
         .select("camis", "borough", "inspection_date", "inspection_year", "grade")
+        .repartition("camis")
         .distinct()
     )
     previous = F.lag("grade").over(Window.partitionBy("camis").orderBy("inspection_date"))

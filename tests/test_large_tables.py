@@ -48,6 +48,16 @@ def test_violation_counts(spark):
     assert [tuple(r) for r in counts.collect()] == [("a", 3, 2, 1.0), ("b", 1, 1, 1.0)]
 
 
+def test_grade_changes(spark):
+    visits = spark.createDataFrame(
+        [("1", "Bronx", dt.date(2020, 1, 1), 2020, "A"), ("1", "Bronx", dt.date(2020, 2, 1), 2020, "B")] * 2,
+        "camis string, borough string, inspection_date date, inspection_year int, grade string",
+    )
+    changes = reports.grade_change_after_reinspection(visits)
+    assert_streamed_into_shuffle(changes)
+    assert [tuple(r) for r in changes.collect()] == [("Bronx", 2020, "worsened", 1)]
+
+
 def test_visits_share_one_shuffle(spark, tmp_path):
     rows = _inspections(spark, [("1", 1, "a"), ("1", 1, "a"), ("1", 1, "b"), ("1", 2, None), (None, 1, "a")])
     rows.write.parquet(f"{tmp_path}/inspections.parquet")

@@ -420,11 +420,14 @@ def reinspection_interval_report(visits: DataFrame, poor_score: int = 28) -> Dat
 
     Input is the visit-grain analysis table (one row per visit, repeated
     only by the lot join).  The next visit comes from a window per
-    restaurant, bounded by one visit per day.
+    restaurant, bounded by one visit per day; removing the repeated rows
+    shares its shuffle.
     """
-    distinct_visits = visits.select(
-        "camis", "borough", "inspection_date", "inspection_year", "score"
-    ).distinct()
+    distinct_visits = (
+        visits.select("camis", "borough", "inspection_date", "inspection_year", "score")
+        .repartition("camis")
+        .distinct()
+    )
     following = F.lead("inspection_date").over(
         Window.partitionBy("camis").orderBy("inspection_date")
     )

@@ -58,6 +58,16 @@ def test_grade_changes(spark):
     assert [tuple(r) for r in changes.collect()] == [("Bronx", 2020, "worsened", 1)]
 
 
+def test_reinspection_intervals(spark):
+    visits = spark.createDataFrame(
+        [("1", "Bronx", dt.date(2020, 1, 1), 2020, 30), ("1", "Bronx", dt.date(2020, 1, 11), 2020, 5)] * 2,
+        "camis string, borough string, inspection_date date, inspection_year int, score int",
+    )
+    intervals = reports.reinspection_interval_report(visits)
+    assert_streamed_into_shuffle(intervals)
+    assert [tuple(r) for r in intervals.collect()] == [("Bronx", 2020, 1, 1, 10.0, 10.0)]
+
+
 def test_visits_share_one_shuffle(spark, tmp_path):
     rows = _inspections(spark, [("1", 1, "a"), ("1", 1, "a"), ("1", 1, "b"), ("1", 2, None), (None, 1, "a")])
     rows.write.parquet(f"{tmp_path}/inspections.parquet")

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platecheck.operators.partitioning import spread
 from platecheck.schemas import MESSAGES
 
 # Bounds of one micro-batch: large enough that a cluster has work on every
@@ -62,7 +63,7 @@ def file_topic_stream(
     stream; each new file is read once, in arrival order.  ``folder`` may be
     a path pattern.  Batches are bounded by files or by bytes.  A file that
     cannot be split arrives as one task; ``spread_to`` deals its rows out
-    round-robin over that many partitions before any parsing."""
+    over that many partitions before any parsing."""
     reader = spark.readStream.schema(MESSAGES)
     options = {
         "pathGlobFilter": file_pattern,
@@ -73,7 +74,7 @@ def file_topic_stream(
         if value:
             reader = reader.option(name, str(value))
     stream = reader.parquet(folder).select(*MESSAGE_COLUMNS)
-    return stream.repartition(spread_to) if spread_to else stream
+    return spread(stream, spread_to) if spread_to else stream
 
 
 def publish_kafka(records: DataFrame, topic: str, bootstrap_servers: str, **options: str) -> None:

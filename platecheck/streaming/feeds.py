@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from platecheck import schemas
+from platecheck.functions.columns import record_id
 from platecheck.operators import feed
 from platecheck.operators.messages import decode_inspections, decode_lots
 from platecheck.operators.partitioning import spread_for_parsing
@@ -114,7 +115,7 @@ def ingest_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
         read = elements.get(dataset) or 0
         published = topic_messages(spark, location, dataset).count()
         counts = running_counts(spark, location.landing(dataset)).first()
-        copies = table.groupBy(*table.columns).agg(F.count(F.lit(1)).alias("n"))
+        copies = table.groupBy(record_id(table.columns)).agg(F.count(F.lit(1)).alias("n"))
         total, distinct = copies.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
         rejected = counts.rejected if counts else 0
         rows.append((dataset, read, read - published, published, rejected, total, distinct))

@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from platecheck.operators.ordering import first_per_group
+from platecheck.operators.partitioning import spread
 
 BATCH_COLUMN = "batch_id"
 ATTEMPT_COLUMN = "attempt"
@@ -116,7 +117,8 @@ def read_batches(
         return spark.createDataFrame([], full).drop(ATTEMPT_COLUMN)
     valid = _valid_attempts(spark, folder, commit_root or folder)
     committed = spark.createDataFrame(valid, _COMMIT_SCHEMA)
-    return rows.join(committed, on=[BATCH_COLUMN, ATTEMPT_COLUMN], how="left_semi").drop(
+    # Without the hint, all rows of a batch would be shuffled to one task.
+    return rows.join(F.broadcast(committed), on=[BATCH_COLUMN, ATTEMPT_COLUMN], how="left_semi").drop(
         ATTEMPT_COLUMN
     )
 
@@ -148,7 +150,7 @@ def compact_batches(spark: SparkSession, folder: str, schema: T.StructType, comm
     parts = max(1, data_files(spark, folder)[1] // (2 * DATA_FILE_BYTES))
     last, attempt = valid[-1][0], uuid.uuid4().hex
     path = _attempt_path(folder, last, attempt)
-    rows.repartition(parts).write.parquet(path)
+    spread(rows, parts).write.parquet(path)
     _own_attempts.add(path)
     marker = spark.createDataFrame([(last, attempt)], _COMMIT_SCHEMA)
     marker.coalesce(1).write.mode("append").parquet(f"{folder}/{COMPACTIONS}")

@@ -9,8 +9,9 @@ from itertools import takewhile
 
 from platecheck import schemas
 from platecheck.operators import clean, reports
-from platecheck.operators.partitioning import ROWS_PER_TASK, gather
+from platecheck.operators.partitioning import ROWS_PER_TASK, gather, spread
 from platecheck.plans.store import cleaned_visits
+from platecheck.streaming.sinks import read_batches, write_batch
 
 
 def assert_streamed_into_shuffle(df) -> None:
@@ -75,3 +76,18 @@ def test_visits_share_one_shuffle(spark, tmp_path):
     assert_streamed_into_shuffle(visits)
     assert visits._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
     assert sorted((r.inspection_date.day, r.violation_description) for r in visits.collect()) == [(1, "a"), (2, None)]
+
+
+def test_spread_rows_are_not_sorted(spark):
+    rows = spark.range(1000).repartition(1)
+    dealt = spread(rows.selectExpr("id", "cast(id as string) value"), 4)
+    assert "RoundRobin" not in dealt._jdf.queryExecution().executedPlan().toString()
+    assert min(len(part) for part in dealt.rdd.glom().collect()) > 150
+
+
+def test_committed_rows_are_read_without_a_shuffle(spark, tmp_path):
+    folder = str(tmp_path / "table")
+    write_batch(spark.range(3), folder, 0)
+    rows = read_batches(spark, folder, schemas.columns_of("id bigint"))
+    assert "Exchange hashpartitioning" not in rows._jdf.queryExecution().executedPlan().toString()
+    assert rows.count() == 3

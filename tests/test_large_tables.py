@@ -91,3 +91,11 @@ def test_committed_rows_are_read_without_a_shuffle(spark, tmp_path):
     rows = read_batches(spark, folder, schemas.columns_of("id bigint"))
     assert "Exchange hashpartitioning" not in rows._jdf.queryExecution().executedPlan().toString()
     assert rows.count() == 3
+
+
+def test_new_inspections(spark):
+    delivered = _inspections(spark, [("1", 1, "a"), ("1", 1, "b"), ("1", 1, "b"), (None, 1, "a"), (None, 2, None)])
+    stored = _inspections(spark, [("1", 1, "a"), (None, 1, "a"), ("2", 1, "a")])
+    new = clean.new_inspections(delivered, stored, 8)
+    assert_streamed_into_shuffle(new)
+    assert sorted(map(str, new.collect())) == sorted(map(str, delivered.subtract(stored).collect()))

@@ -69,6 +69,7 @@ def join_names(
         lot_row_bound=distinct_lots.count(),
         hot_lot_ids=hot_lot_ids,
         max_broadcast_rows=max_broadcast_rows(distinct_lots.sparkSession),
+        inspection_rows=distinct_inspections.count(),
     )
     replace_table(joined, path)
 

@@ -8,7 +8,7 @@ import re
 from itertools import takewhile
 
 from platecheck import schemas
-from platecheck.operators import clean, reports
+from platecheck.operators import clean, enrich, reports
 from platecheck.operators.partitioning import ROWS_PER_TASK, gather, spread
 from platecheck.plans.store import cleaned_visits
 from platecheck.streaming.sinks import read_batches, write_batch
@@ -99,3 +99,11 @@ def test_new_inspections(spark):
     new = clean.new_inspections(delivered, stored, 8)
     assert_streamed_into_shuffle(new)
     assert sorted(map(str, new.collect())) == sorted(map(str, delivered.subtract(stored).collect()))
+
+
+def test_names_are_sorted_in_bounded_parts(spark):
+    rows = _inspections(spark, [("1", 1, "a"), ("1", 2, "a"), ("2", 1, "b")])
+    lots = spark.createDataFrame([{"bbl": 1, "assesstot": 5.0}], schemas.LOTS)
+    newest = enrich.latest_joined_per_name(rows, lots, lot_row_bound=1, inspection_rows=3)
+    assert_streamed_into_shuffle(newest)
+    assert [(r.camis, r.inspection_date.day) for r in newest.collect()] == [("1", 2)]

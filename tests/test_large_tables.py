@@ -35,6 +35,10 @@ def test_partitions_follow_the_number_of_rows(spark):
     assert gather(spark.range(10), "id", 100 * ROWS_PER_TASK).rdd.getNumPartitions() == 100
 
 
+def test_very_large_tables_are_shuffled_without_buffering(spark):
+    assert gather(spark.range(10), "id", 800 * ROWS_PER_TASK).rdd.getNumPartitions() == 200
+
+
 def test_distinct_inspections(spark):
     rows = _inspections(spark, [("1", 1, "a"), ("1", 1, "a"), ("1", 2, "a"), (None, 1, "a"), (None, 1, "a"), (None, 1, None)])
     distinct = clean.distinct_inspections(rows, 6)

@@ -20,6 +20,7 @@ from platecheck.functions.columns import (
     value_band,
 )
 from platecheck.operators.ordering import ascending, first_per_group
+from platecheck.operators.partitioning import gather
 
 RESTAURANT_KEYS = ["camis", "restaurant_name", "borough", "cuisine_description"]
 
@@ -186,11 +187,12 @@ def violation_counts(df: DataFrame, n: int | None = 30) -> DataFrame:
     ``violation_text`` for later ordering.
 
     Most restaurants have a text once, so rows are brought together by
-    restaurant before they are counted; the counts then add up."""
+    restaurant before they are counted, in parts of bounded size; the counts
+    then add up."""
     cited = df.where(F.col("violation_description").isNotNull()).select(
         "camis", F.col("violation_description").alias("violation_text"), "is_critical"
     )
-    restaurants = cited.repartition("camis").groupBy("camis", "violation_text").agg(
+    restaurants = gather(cited, "camis", df.count()).groupBy("camis", "violation_text").agg(
         F.count(F.lit(1)).alias("n"), F.count_if(_critical()).alias("critical")
     )
     counts = restaurants.groupBy("violation_text").agg(

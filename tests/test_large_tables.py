@@ -9,6 +9,7 @@ from itertools import takewhile
 
 from platecheck import schemas
 from platecheck.operators import clean, enrich, reports
+from platecheck.operators import partitioning
 from platecheck.operators.partitioning import ROWS_PER_TASK, gather, spread
 from platecheck.plans.store import cleaned_visits
 from platecheck.streaming.sinks import read_batches, write_batch
@@ -53,6 +54,13 @@ def test_violation_counts(spark):
     assert [tuple(r) for r in counts.collect()] == [("a", 3, 2, 1.0), ("b", 1, 1, 1.0)]
 
 
+def test_violation_counts_split_large_tables(spark, monkeypatch):
+    monkeypatch.setattr(partitioning, "ROWS_PER_TASK", 1)
+    rows = clean.clean_inspections(_inspections(spark, [(str(i), 1, "a") for i in range(70)]))
+    plan = reports.violation_counts(rows)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(camis#\d+, 70\), REPARTITION_BY_NUM", plan), plan
+
+
 def test_grade_changes(spark):
     visits = spark.createDataFrame(
         [("1", "Bronx", dt.date(2020, 1, 1), 2020, "A"), ("1", "Bronx", dt.date(2020, 2, 1), 2020, "B")] * 2,

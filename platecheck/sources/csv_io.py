@@ -30,12 +30,13 @@ def export_csv(
     """Write ``df`` as headered CSV under ``path``.  ``single_file`` suits
     small reports (rows then sorted by ``order`` inside the one partition,
     without a shuffle); large tables keep a file per partition or several, of
-    at most ``ROWS_PER_FILE`` rows."""
+    at most ``ROWS_PER_FILE`` rows, each compressed with gzip: as plain text
+    they take many times the room of the table itself."""
     out = df.coalesce(1) if single_file else df
     if single_file and order:
         out = out.sortWithinPartitions(*order)
-    rows = 0 if single_file else ROWS_PER_FILE
-    out.write.options(**_WRITE_OPTIONS, maxRecordsPerFile=rows).csv(path)
+    rows, compression = (0, "none") if single_file else (ROWS_PER_FILE, "gzip")
+    out.write.options(**_WRITE_OPTIONS, maxRecordsPerFile=rows, compression=compression).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

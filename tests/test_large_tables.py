@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+import tempfile
 from itertools import takewhile
 
 from platecheck import schemas
@@ -12,6 +13,7 @@ from platecheck.operators import clean, enrich, reports
 from platecheck.operators import partitioning
 from platecheck.operators.partitioning import ROWS_PER_TASK, gather, spread
 from platecheck.plans.store import cleaned_visits
+from platecheck.sources.csv_io import export_csv, read_csv
 from platecheck.streaming.sinks import read_batches, write_batch
 
 
@@ -61,6 +63,15 @@ def test_violation_counts_split_large_tables(spark, monkeypatch):
     assert re.search(r"hashpartitioning\(camis#\d+, 70\), REPARTITION_BY_NUM", plan), plan
 
 
+def test_large_exports_are_compressed(spark):
+    rows = spark.createDataFrame([("a, b",), ('say "hi"',), ("two\nlines",)], "violation_category string")
+    path = tempfile.mkdtemp(prefix="platecheck-csv-") + "/out"
+    export_csv(rows, path)
+    exported = read_csv(spark, path, rows.schema)
+    assert all(name.endswith(".csv.gz") for name in exported.inputFiles())
+    assert sorted(exported.collect()) == sorted(rows.collect())
+
+
 def test_grade_changes(spark):
     visits = spark.createDataFrame(
         [("1", "Bronx", dt.date(2020, 1, 1), 2020, "A"), ("1", "Bronx", dt.date(2020, 2, 1), 2020, "B")] * 2,

@@ -7,6 +7,9 @@ the round trip.  Reads declare their schema instead of inferring it.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -61,26 +64,22 @@ def compare_rows(written: DataFrame, read_back: DataFrame) -> DataFrame:
     """One row: rows written, rows read, and whether both hold the same
     multiset of rows (empty text equal to NULL).
 
-    Both sides are tagged and grouped by a SHA-256 of the row in one
-    aggregation, so the comparison costs a single shuffle of short rows and
-    only three numbers reach the driver.
+    The first four numbers of 32 bits in each row's SHA-256 are added up on one
+    side and taken away on the other.  Equal multisets leave zeros, others
+    practically never do, and no row is shuffled.
     """
     columns = written.columns
 
     def digests(df: DataFrame, side: int) -> DataFrame:
         row = F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
-        return empty_text_as_null(df).select(
-            F.unhex(F.sha2(row, 256)).alias("_row"), F.lit(side).alias("_side")
-        )
-
-    per_row = digests(written, 1).union(digests(read_back, -1)).groupBy("_row").agg(
-        F.count_if(F.col("_side") == 1).alias("_written"),
-        F.count_if(F.col("_side") == -1).alias("_read"),
-    )
-    return per_row.agg(
-        F.coalesce(F.sum("_written"), F.lit(0)).cast("bigint").alias("rows_written"),
-        F.coalesce(F.sum("_read"), F.lit(0)).cast("bigint").alias("rows_read"),
-        (F.count_if(F.col("_written") != F.col("_read")) == 0).alias("round_trip"),
+        return empty_text_as_null(df).select(F.sha2(row, 256).alias("_row"), F.lit(side).alias("_side"))
+
+    numbers = [F.conv(F.substring("_row", at, 8), 16, 10).cast("bigint") for at in range(1, 33, 8)]
+    left_over = [F.coalesce(F.sum(number * F.col("_side")), F.lit(0)) == 0 for number in numbers]
+    return digests(written, 1).union(digests(read_back, -1)).agg(
+        F.count_if(F.col("_side") == 1).alias("rows_written"),
+        F.count_if(F.col("_side") == -1).alias("rows_read"),
+        reduce(and_, left_over).alias("round_trip"),
     )
 
 

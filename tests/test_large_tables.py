@@ -13,7 +13,7 @@ from platecheck.operators import clean, enrich, reports
 from platecheck.operators import partitioning
 from platecheck.operators.partitioning import ROWS_PER_TASK, gather, spread
 from platecheck.plans.store import cleaned_visits
-from platecheck.sources.csv_io import export_csv, read_csv
+from platecheck.sources.csv_io import compare_rows, export_csv, read_csv
 from platecheck.streaming.sinks import read_batches, write_batch
 
 
@@ -72,6 +72,15 @@ def test_large_exports_are_compressed(spark):
     assert sorted(exported.collect()) == sorted(rows.collect())
 
 
+def test_comparing_exports_shuffles_no_rows(spark):
+    rows = spark.createDataFrame([("a", 1), ("a", 1), ("b", None)], "name string, n int")
+    compared = compare_rows(rows, rows.orderBy("name"))
+    assert "hashpartitioning" not in compared._jdf.queryExecution().executedPlan().toString()
+    assert tuple(compared.first()) == (3, 3, True)
+    assert tuple(compare_rows(rows, rows.distinct()).first()) == (3, 2, False)
+    assert tuple(compare_rows(rows.limit(0), rows.limit(0)).first()) == (0, 0, True)
+
+
 def test_grade_changes(spark):
     visits = spark.createDataFrame(
         [("1", "Bronx", dt.date(2020, 1, 1), 2020, "A"), ("1", "Bronx", dt.date(2020, 2, 1), 2020, "B")] * 2,

@@ -60,9 +60,14 @@ def quarantine(messages: DataFrame) -> DataFrame:
 def _decode(messages: DataFrame, keep: list[str] | None, fields: list[str], conversions: dict) -> DataFrame:
     """Extract ``fields`` of accepted messages as text in one JSON parse, then
     convert the typed ones.  Text fields keep the JSON value as text (a number
-    as written); a repeated field takes its last value."""
+    as written); a repeated field takes its last value.
+
+    The parsed object is exploded from an array of one: Spark would move later
+    filters on the fields to before the parse, and parse once more for each."""
     keep = MESSAGE_POSITION if keep is None else keep
-    parsed = accepted(messages).select(*keep, parsed_fields(F.col("value"), fields).alias("_parsed"))
+    parsed = accepted(messages).select(
+        *keep, F.explode(F.array(parsed_fields(F.col("value"), fields))).alias("_parsed")
+    )
     texts = {name: field_text(F.col("_parsed").getField(name)) for name in fields}
     return parsed.select(*keep, *[conversions.get(name, lambda text: text)(texts[name]).alias(name) for name in fields])
 

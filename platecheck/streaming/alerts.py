@@ -63,13 +63,14 @@ def _update(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> It
     before = json.loads(state.get[0]) if state.exists else []
     held = before
     for frame in frames:
-        held = replacements(held + frame.drop(columns="camis").values.tolist())
+        columns = [frame[name].tolist() for name in frame.columns if name != "camis"]
+        held = replacements(held + [list(record) for record in zip(*columns)])
     state.update((json.dumps(held),))
     old, new = alerts_of(before), alerts_of(held)
     changes = [(*key, *visit, *alert, False) for visit, alert in new.items() if old.get(visit) != alert]
     changes += [(*key, *visit, *alert, True) for visit, alert in old.items() if visit not in new]
-    columns = [part.split()[0] for part in _CHANGES.split(", ")]
-    yield pd.DataFrame(changes, columns=columns)
+    if changes:
+        yield pd.DataFrame(changes, columns=[part.split()[0] for part in _CHANGES.split(", ")])
 
 
 def start_grade_alerts(messages: DataFrame, location: ReportLocation) -> StreamingQuery:

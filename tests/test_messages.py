@@ -133,3 +133,11 @@ def test_fields_come_from_one_parse(spark):
     df = spark.createDataFrame([], "value binary, topic string, partition int, offset bigint")
     plan = ops.decode_inspections(df)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("from_json(StructField") == 1
+
+
+def test_filters_do_not_parse_again(spark):
+    messages = spark.createDataFrame([(b'{"camis": "1", "score": 5}', "t", 0, 0)], "value binary, topic string, partition int, offset bigint")
+    known = ops.decode_inspections(messages).where("camis IS NOT NULL AND score > 3 AND grade IS NULL")
+    plan = known._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(StructField(") == 1, plan
+    assert [(r.camis, r.score) for r in known.collect()] == [("1", 5)]

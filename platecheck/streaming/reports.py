@@ -16,6 +16,7 @@ from platecheck.functions.columns import record_id
 from platecheck.operators import clean, enrich
 from platecheck.operators.joins import HOT_KEY_SHARE, MAX_BROADCAST_ROWS, hot_keys
 from platecheck.operators.messages import decode_inspections, decode_lots
+from platecheck.operators.partitioning import gather
 from platecheck.schemas import INSPECTION_FIELDS, LOT_FIELDS, MESSAGE_POSITION
 from platecheck.streaming.sinks import BATCH_COLUMN, latest_per_key, read_batches, write_batch
 
@@ -131,11 +132,13 @@ def start_first_positions(messages: DataFrame, location: ReportLocation) -> Stre
 
 
 def deduplicated(spark: SparkSession, landing: ReportLocation, positions: ReportLocation) -> DataFrame:
-    """Every landed record with the position of its earliest message."""
+    """Every landed record with the position of its earliest message.  Both
+    are brought together by record in parts whose size is bounded."""
     landed = read_batches(spark, landing.output, schemas.INSPECTIONS).drop(BATCH_COLUMN)
-    first = latest_per_key(read_batches(spark, positions.output, FIRST_POSITIONS), ["record_id"])
-    landed = landed.withColumn("record_id", record_id(INSPECTION_FIELDS))
-    return landed.join(first, "record_id").drop("record_id")
+    rows = landed.count()
+    stored = gather(read_batches(spark, positions.output, FIRST_POSITIONS), "record_id", rows)
+    landed = gather(landed.withColumn("record_id", record_id(INSPECTION_FIELDS)), "record_id", rows)
+    return landed.join(latest_per_key(stored, ["record_id"]), "record_id").drop("record_id")
 
 
 # ---------------------------------------------------------- monthly trends

@@ -14,6 +14,7 @@ from platecheck.operators import partitioning
 from platecheck.operators.partitioning import ROWS_PER_TASK, gather, spread
 from platecheck.plans.store import cleaned_visits
 from platecheck.sources.csv_io import compare_rows, export_csv, read_csv
+from platecheck.streaming.reports import ReportLocation, deduplicated, record_id
 from platecheck.streaming.sinks import read_batches, write_batch
 
 
@@ -81,6 +82,20 @@ def test_comparing_exports_shuffles_no_rows(spark):
     assert tuple(compare_rows(rows.limit(0), rows.limit(0)).first()) == (0, 0, True)
 
 
+def test_first_positions_join_in_bounded_parts(spark, monkeypatch):
+    monkeypatch.setattr(partitioning, "ROWS_PER_TASK", 1)
+    root = tempfile.mkdtemp(prefix="platecheck-positions-")
+    landing, positions = ReportLocation(f"{root}/landing"), ReportLocation(f"{root}/positions")
+    rows = _inspections(spark, [(str(i), 1, "a") for i in range(30)])
+    write_batch(rows, landing.output, 0)
+    ids = rows.select(record_id(rows.columns).alias("record_id"))
+    write_batch(ids.selectExpr("record_id", "0 AS first_partition", "7L AS first_offset"), positions.output, 0)
+    joined = deduplicated(spark, landing, positions)
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"hashpartitioning\(record_id#\d+, 30\)", plan)) == 2, plan
+    assert {(r.camis, r.first_offset) for r in joined.collect()} == {(str(i), 7) for i in range(30)}
+
+
 def test_grade_changes(spark):
     visits = spark.createDataFrame(
         [("1", "Bronx", dt.date(2020, 1, 1), 2020, "A"), ("1", "Bronx", dt.date(2020, 2, 1), 2020, "B")] * 2,

@@ -50,6 +50,22 @@ def test_distinct_inspections(spark):
     assert sorted(map(str, distinct.collect())) == sorted(map(str, rows.distinct().collect()))
 
 
+def test_very_large_tables_are_taken_in_parts(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(partitioning, "ROWS_PER_TASK", 5)
+    monkeypatch.setattr(partitioning, "UNBUFFERED_PARTITIONS", 4)
+    rows = _inspections(spark, [(str(i % 30), 1 + i % 3, "ab"[i % 2]) for i in range(60)] + [(None, 1, "a")] * 2)
+    rows.write.parquet(f"{tmp_path}/inspections.parquet")
+    for whole, expected in (
+        (clean.distinct_inspections(rows, 60), rows.distinct()),
+        (cleaned_visits(spark, str(tmp_path)), clean.latest_per_visit(clean.clean_inspections(rows))),
+    ):
+        plan = whole._jdf.queryExecution().executedPlan().toString()
+        shuffles = [int(n) for n in re.findall(r"hashpartitioning\(camis#\d+, (\d+)\), REPARTITION_BY_NUM", plan)]
+        assert len(shuffles) > 2 and max(shuffles) <= 4, plan
+        assert whole.rdd.getNumPartitions() >= sum(shuffles)
+        assert sorted(map(str, whole.collect())) == sorted(map(str, expected.collect()))
+
+
 def test_violation_counts(spark):
     rows = clean.clean_inspections(_inspections(spark, [("1", 1, "a"), ("1", 2, "a"), ("2", 1, "a"), ("2", 1, "b"), ("3", 1, None)]))
     counts = reports.violation_counts(rows)

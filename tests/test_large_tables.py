@@ -66,6 +66,16 @@ def test_very_large_tables_are_taken_in_parts(spark, monkeypatch, tmp_path):
         assert sorted(map(str, whole.collect())) == sorted(map(str, expected.collect()))
 
 
+def test_only_the_newest_rows_of_a_name_are_matched_with_lots(spark):
+    rows = _inspections(spark, [("1", 1, "a"), ("1", 2, "b"), ("2", 2, "a"), (None, 1, "a")])
+    lots = spark.createDataFrame([{"bbl": 1, "assesstot": 5.0}], schemas.LOTS)
+    newest = enrich.latest_joined_per_name(rows, lots, lot_row_bound=1, max_broadcast_rows=0, inspection_rows=4)
+    assert [(r.camis, r.violation_description) for r in newest.collect()] == [("1", "b")]
+    plan = newest._jdf.queryExecution().optimizedPlan().toString()
+    below_joins = plan[plan.rindex("Join ") :]
+    assert re.search(r"windowspecdefinition\(dba#\d+, bbl#\d+L, ", below_joins), plan
+
+
 def test_violation_counts(spark):
     rows = clean.clean_inspections(_inspections(spark, [("1", 1, "a"), ("1", 2, "a"), ("2", 1, "a"), ("2", 1, "b"), ("3", 1, None)]))
     counts = reports.violation_counts(rows)

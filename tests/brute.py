@@ -7,6 +7,7 @@ import datetime as dt
 import json
 import math
 import re
+from decimal import ROUND_HALF_UP, Decimal
 
 INSPECTION_TEXT = [
     "camis", "dba", "boro", "zipcode", "cuisine_description", "critical_flag", "grade",
@@ -77,10 +78,11 @@ def _number(v):
 
 
 def _integer(v, bits: int):
-    x = _number(v)
-    if x is None:
+    if _number(v) is None:
         return None
-    n = int(math.floor(abs(x) + 0.5)) * (1 if x >= 0 else -1)
+    # From the number as written: a double is not exact above 2**53.
+    exact = Decimal(v.strip() if isinstance(v, str) else repr(v))
+    n = int(exact.to_integral_value(ROUND_HALF_UP))
     limit = 2 ** (bits - 1)
     return n if -limit <= n < limit else None
 
